@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package_code()
     return spark
 
 
@@ -67,3 +68,16 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         pieces.append(uuid.uuid4().hex)
     return os.path.join(*pieces) if "://" not in base else "/".join(pieces)
+
+
+def ship_package_code() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Workers then need no installed copy of the package (useful for local
+    runs and notebooks); a cluster deployment may instead install it or ship
+    it with ``--py-files``.
+    """
+    import shelfwise
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(shelfwise)
