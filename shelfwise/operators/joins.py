@@ -27,3 +27,20 @@ def dimension_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     if small_enough_to_broadcast(right, row_limit):
         right = F.broadcast(right)
     return left.join(right, on, how)
+
+
+def selective_key(needs, key, row_id) -> "F.Column":
+    """Join key that only lets rows needing a lookup match.
+
+    A row that needs the lookup keeps its key (prefixed ``k``); any other row
+    gets a unique key built from its row id (prefixed ``r``) that matches
+    nothing.  The whole table then passes through one join exchange, and rows
+    without a usable key spread evenly over partitions instead of all
+    hashing to the single partition of a null key.
+    """
+    return F.when(needs, F.concat(F.lit("k"), key)).otherwise(F.concat(F.lit("r"), row_id.cast("string")))
+
+
+def lookup_side_key(key) -> "F.Column":
+    """The right-side counterpart of ``selective_key``."""
+    return F.concat(F.lit("k"), key)

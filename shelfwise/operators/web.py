@@ -9,6 +9,7 @@ from shelfwise.functions.keys import normalize_key
 from shelfwise.functions.missing import web_missing
 from shelfwise.functions.text import strip_ws
 from shelfwise.functions.urls import normalize_url
+from shelfwise.operators.joins import lookup_side_key, selective_key
 
 # Prefix of the stand-in designation written for a barcode whose brand was found.
 DESIGNATION_PREFIX = "Produit "
@@ -75,23 +76,22 @@ def resolve_brand(hits_with_urls: DataFrame, brands: DataFrame, keys: DataFrame
     return out.withColumn("designation", synthesize_designation(F.col("brand")))
 
 
-def web_fill(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
+def web_fill(catalog: DataFrame, resolved: DataFrame, row_id_col: str = "row_id") -> DataFrame:
     """Write resolved brands (and ``Produit <brand>``) into missing cells; present cells never change.
 
-    Only rows that are pending (usable key, something missing) are shuffled
-    to meet the resolved keys; the rest bypass the join.  Values are written
-    as found, without title casing.  Adds ``designation_filled`` and
-    ``brand_filled``.
+    ``resolved`` holds at most one row per barcode.  Only pending rows (usable
+    key, something missing) can match (see ``selective_key``), so the stage is
+    one pass with one join exchange.  Values are written as found, without
+    title casing.  Adds ``designation_filled`` and ``brand_filled``.
     """
     staged = catalog.withColumns({"__key": normalize_key(F.col("ean")),
                                   "__bm": web_missing(F.col("brand")),
                                   "__dm": web_missing(F.col("designation"))})
-    staged = staged.withColumn("__pending", F.col("__key").isNotNull() & (F.col("__bm") | F.col("__dm")))
+    pending = F.col("__key").isNotNull() & (F.col("__bm") | F.col("__dm"))
+    staged = staged.withColumn("__jk", selective_key(pending, F.col("__key"), F.col(row_id_col)))
     found = (resolved.where(F.col("brand").isNotNull())
-             .select(F.col("ean").alias("__key"), F.col("brand").alias("__brand")))
-    matched = staged.where(F.col("__pending")).join(found, "__key", "left")
-    bypass = staged.where(~F.col("__pending")).withColumn("__brand", F.lit(None).cast("string"))
-    both = matched.unionByName(bypass)
+             .select(lookup_side_key(F.col("ean")).alias("__jk"), F.col("brand").alias("__brand")))
+    both = staged.join(found, "__jk", "left")
     b_fill = F.col("__bm") & F.col("__brand").isNotNull()
     d_fill = F.col("__dm") & F.col("__brand").isNotNull()
     return (both.withColumns({"brand_filled": b_fill, "designation_filled": d_fill})
@@ -99,7 +99,7 @@ def web_fill(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
                           "designation": F.when(F.col("designation_filled"),
                                                 synthesize_designation(F.col("__brand")))
                           .otherwise(F.col("designation"))})
-            .drop("__key", "__bm", "__dm", "__pending", "__brand"))
+            .drop("__key", "__bm", "__dm", "__jk", "__brand"))
 
 
 def web_stage_stats(pending: DataFrame, resolved: DataFrame, search_responses: DataFrame,
