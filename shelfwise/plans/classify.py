@@ -12,9 +12,27 @@ from shelfwise.functions.missing import CATEGORY_PLACEHOLDER
 from shelfwise.functions.text import lower_strip, strip_ws
 from shelfwise.operators import classify as C
 from shelfwise.operators.categories import decode_categories
+from shelfwise.plans.sql_fragments import strip
 from shelfwise.session import work_path
 from shelfwise.sources.tables import Tables, table_path
 
+# Reference SQL: labelled rows with text and all labels, labels stripped.
+TRAINING_ROWS_SQL = f"""
+SELECT row_id, designation, {strip('family')} AS family, {strip('subfamily')} AS subfamily,
+       {strip('segment')} AS segment
+FROM labelled_products
+WHERE designation IS NOT NULL AND family IS NOT NULL AND subfamily IS NOT NULL AND segment IS NOT NULL
+"""
+
+# Reference SQL: label vocabularies numbered in code-point order.
+LABEL_VOCABULARY_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+     p AS (SELECT DISTINCT 'family' AS level, family AS label FROM t
+           UNION SELECT DISTINCT 'subfamily', subfamily FROM t
+           UNION SELECT DISTINCT 'segment', segment FROM t)
+SELECT level, label, CAST(row_number() OVER (PARTITION BY level ORDER BY label) - 1 AS INTEGER) AS label_index FROM p
+"""
+
 # Probability a prediction needs before it is used, for the confidence-gated jobs.
 CONFIDENCE_THRESHOLD = 0.5
 # Probability the model needs before it contradicts a present family.

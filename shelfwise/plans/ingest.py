@@ -6,10 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.headers import (ensure_columns as ensure_op, header_collisions as collisions_op,
                                          normalize_headers as headers_op, split_by_header_check)
+from shelfwise.plans.sql_fragments import lower_strip, title
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read, write_table
 from shelfwise.sources.tables import Tables
 
+_ALIASES = ("('famille', 'Famille'), ('sous famille', 'Sous-famille'), ('sous-famille', 'Sous-famille'), "
+            "('segment', 'Segment'), ('désignation', 'Désignation'), ('marque', 'Marque'), "
+            "('contenant', 'Contenant'), ('ean', 'EAN'), ('codebarre', 'EAN')")
+
+# Reference SQL: canonical column name of every header cell.
+HEADER_NAMES_SQL = f"""
+WITH h AS (SELECT source_file, position, coalesce({lower_strip('header')}, '') AS h FROM sheet_headers),
+     a AS (SELECT * FROM (VALUES {_ALIASES}) AS t(alias, name))
+SELECT h.source_file, h.position, coalesce(a.name, {title('h.h')}) AS column_name, a.name IS NOT NULL AS recognized
+FROM h LEFT JOIN a ON a.alias = h.h
+"""
+
+# Reference SQL: column names occurring at least twice in one file.
+HEADER_COLLISIONS_SQL = f"""
+SELECT source_file, column_name, CAST(count(*) AS BIGINT) AS occurrences, list_sort(list(position)) AS positions
+FROM ({HEADER_NAMES_SQL}) n GROUP BY source_file, column_name HAVING count(*) >= 2
+"""
+
+# Reference SQL: absent columns replaced by defaults.
+ENSURED_COLUMNS_SQL = f"""
+WITH n AS ({HEADER_NAMES_SQL}),
+     f AS (SELECT source_file,
+                  bool_or(recognized AND column_name = 'EAN') AS has_ean,
+                  bool_or(recognized AND column_name = 'Désignation') AS has_designation,
+                  bool_or(recognized AND column_name = 'Marque') AS has_brand,
+                  bool_or(recognized AND column_name = 'Contenant') AS has_quantity
+           FROM n GROUP BY source_file)
+SELECT c.row_id,
+       CASE WHEN coalesce(f.has_ean, false) THEN c.ean ELSE '' END AS ean,
+       CASE WHEN coalesce(f.has_designation, false) THEN c.designation ELSE '' END AS designation,
+       CASE WHEN coalesce(f.has_brand, false) THEN c.brand ELSE '' END AS brand,
+       CASE WHEN coalesce(f.has_quantity, false) THEN c.quantity END AS quantity
+FROM catalog_rows c LEFT JOIN f ON f.source_file = c.source_file
+"""
+
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical column name of every raw header cell."""

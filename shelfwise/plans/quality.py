@@ -10,8 +10,33 @@ from shelfwise.functions.text import fold_text as fold_expr, title_case as title
 from shelfwise.operators.categories import canonicalize_missing as canonical_op, decode_categories as decode_op
 from shelfwise.operators.quality import REPORT_COLUMNS, completeness_profile as profile_op, \
     flag_empty_cells as flags_op
+from shelfwise.plans.sql_fragments import canonical, key, title
 from shelfwise.sources.tables import Tables
 
+# Reference SQL: category names joined per level; unknown codes give null.
+DECODED_CATEGORIES_SQL = """
+SELECT c.row_id, f.name AS family, s.name AS subfamily, g.name AS segment
+FROM catalog_rows c
+LEFT JOIN category_codes f ON f.level = 'famille' AND f.code = c.family
+LEFT JOIN category_codes s ON s.level = 'sous-famille' AND s.code = c.subfamily
+LEFT JOIN category_codes g ON g.level = 'segment' AND g.code = c.segment
+"""
+
+# Reference SQL: clean barcode key per row.
+BARCODE_KEYS_SQL = f"SELECT row_id, {key('ean')} AS key FROM catalog_rows"
+
+# Reference SQL: designation and brand title-cased.
+TITLE_CASED_SQL = f"SELECT row_id, {title('designation')} AS designation_title, {title('brand')} AS brand_title FROM catalog_rows"
+
+# Reference SQL: canonical lower-case cells with placeholders, categories decoded first.
+CANONICAL_CELLS_SQL = f"""
+WITH d AS ({DECODED_CATEGORIES_SQL.replace("SELECT c.row_id,", "SELECT c.row_id, c.designation, c.brand,")})
+SELECT row_id, {canonical('designation', 'inconnu')} AS designation, {canonical('brand', 'non cree')} AS brand,
+       {canonical('family', 'divers famille')} AS family, {canonical('subfamily', 'divers famille')} AS subfamily,
+       {canonical('segment', 'divers famille')} AS segment
+FROM d
+"""
+
 
 def decoded_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)

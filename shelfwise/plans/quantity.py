@@ -8,8 +8,69 @@ from pyspark.sql import functions as F
 from shelfwise.functions.quantity import clean_quantity_text as clean_expr, with_pack_size
 from shelfwise.operators.quality import fill_rate_report
 from shelfwise.operators.quantity import fill_quantity as fill_op, quantity_stage_stats as stats_op
+from shelfwise.plans.sql_fragments import WS, strip
 from shelfwise.sources.tables import Tables
 
+# Full-width ASCII forms and the ASCII characters NFKC maps them to.
+_FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
+_ASCII = ("".join(chr(c) for c in range(0x21, 0x7F)) + " ").replace("'", "''")
+_UNIT = "(kg|g|gr|ml|l|cl|dl)([^\\p{L}\\p{N}_]|$)"
+_VAL = "([0-9]+(?:\\.[0-9]+)?)"
+
+# Reference SQL: designations prepared for parsing (NFKC is emulated for
+# full-width forms, the only compatibility characters pack sizes use).
+CLEANED_DESIGNATIONS_SQL = f"""
+SELECT row_id, {strip(f"regexp_replace(replace(replace(lower(translate(designation, '{_FULL_WIDTH}', '{_ASCII}')), '×', 'x'), ',', '.'), '{WS}+', ' ', 'g')")} AS cleaned
+FROM catalog_rows WHERE designation IS NOT NULL
+"""
+
+# Reference SQL: pack shape, count, value and unit of every designation that has one.
+PACK_FORMATS_SQL = f"""
+WITH c AS ({CLEANED_DESIGNATIONS_SQL}),
+     m AS (SELECT row_id,
+                  regexp_extract(cleaned, '([0-9]+)\\s*x\\s*{_VAL}\\s*{_UNIT}', ['q', 'v', 'u']) AS a,
+                  regexp_extract(cleaned, '{_VAL}\\s*{_UNIT}\\s*x\\s*([0-9]+)', ['v', 'u', 'b', 'q']) AS b,
+                  regexp_extract(cleaned, '(^|[^0-9]){_VAL}\\s*{_UNIT}', ['p', 'v', 'u']) AS s
+           FROM c),
+     w AS (SELECT row_id,
+                  CASE WHEN a.u <> '' THEN 'count_x_value' WHEN b.u <> '' THEN 'value_x_count'
+                       WHEN s.u <> '' THEN 'single' END AS shape, a, b, s FROM m)
+SELECT row_id, shape,
+       CAST(CASE shape WHEN 'count_x_value' THEN a.q WHEN 'value_x_count' THEN b.q ELSE '1' END AS DOUBLE) AS pack_count,
+       CAST(CASE shape WHEN 'count_x_value' THEN a.v WHEN 'value_x_count' THEN b.v ELSE s.v END AS DOUBLE) AS value,
+       replace(CASE shape WHEN 'count_x_value' THEN a.u WHEN 'value_x_count' THEN b.u ELSE s.u END, 'gr', 'g') AS unit
+FROM w WHERE shape IS NOT NULL
+"""
+
+# Reference SQL: unit weight in kg of every parsed pack size.
+UNIT_WEIGHTS_SQL = f"""
+SELECT row_id, CASE WHEN unit IN ('g', 'ml') THEN value / 1000.0 WHEN unit IN ('kg', 'l') THEN value
+                    WHEN unit = 'cl' THEN (value * 10) / 1000.0 WHEN unit = 'dl' THEN (value * 100) / 1000.0
+               END AS unit_kg, pack_count
+FROM ({PACK_FORMATS_SQL})
+"""
+
+# Reference SQL: total pack weight per row, rounded half-even on the exact double.
+PACK_WEIGHTS_SQL = f"""
+SELECT c.row_id, CAST(printf('%.3f', u.pack_count * u.unit_kg) AS DOUBLE) AS kg
+FROM catalog_rows c LEFT JOIN ({UNIT_WEIGHTS_SQL}) u ON u.row_id = c.row_id
+"""
+
+# Reference SQL: quantities after the pack-size stage.
+FILLED_QUANTITIES_SQL = f"""
+SELECT c.row_id,
+       CASE WHEN c.quantity IS NULL OR {strip('c.quantity')} = '' THEN printf('%.3f', w.kg) ELSE c.quantity END
+           AS quantity,
+       (c.quantity IS NULL OR {strip('c.quantity')} = '') AND w.kg IS NOT NULL AS quantity_filled
+FROM catalog_rows c JOIN ({PACK_WEIGHTS_SQL}) w ON w.row_id = c.row_id
+"""
+
+# Reference SQL: pack-size stage counters.
+QUANTITY_COUNTERS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE quantity_filled) AS BIGINT)
+       AS contenants_filled FROM ({FILLED_QUANTITIES_SQL})
+"""
+
 
 def clean_quantity_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Designations prepared for pack-size parsing (non-null designations only)."""

@@ -12,6 +12,7 @@ from shelfwise.session import work_path
 from shelfwise.sources import pages as P
 from shelfwise.sources.responses import search_hits as hits_op
 from shelfwise.sources.sink import write_table
+from shelfwise.plans.sql_fragments import key, strip, web_missing
 from shelfwise.sources.tables import Tables
 
 # Result links considered per barcode.
@@ -19,6 +20,54 @@ TOP_LINKS = 3
 # Successful searches served per run when a budget applies.
 SEARCH_BUDGET = 100
 
+# Reference SQL: first 3 usable links of each barcode's latest successful search.
+SEARCH_HITS_SQL = f"""
+WITH r AS (SELECT {strip('ean')} AS ean, body,
+                  row_number() OVER (PARTITION BY {strip('ean')}
+                                     ORDER BY fetched_at DESC NULLS LAST, body DESC NULLS LAST) AS rn
+           FROM search_responses WHERE http_status = 200),
+     v AS (SELECT ean, body FROM r WHERE rn = 1 AND coalesce(json_valid(body), false)),
+     n AS (SELECT ean, body, least(coalesce(CASE WHEN json_type(body, '$.items') = 'ARRAY'
+                                                 THEN json_array_length(body, '$.items') END, 0), 3) AS k FROM v),
+     e AS (SELECT ean, body, unnest(range(0, CAST(k AS BIGINT))) AS j FROM n),
+     i AS (SELECT ean, CAST(j + 1 AS INTEGER) AS rank, json_extract(body, '$.items[' || j || ']') AS item FROM e)
+SELECT ean, rank, json_extract_string(item, '$.link') AS link FROM i
+WHERE json_type(item, '$.link') = 'VARCHAR' AND json_extract_string(item, '$.link') <> ''
+"""
+
+# Reference SQL: absolute URL of each hit.
+HIT_URLS_SQL = f"""
+SELECT ean, rank, CASE WHEN link = '' THEN ''
+                       WHEN regexp_matches(link, '^[A-Za-z][A-Za-z0-9+.\\-]*:') THEN link
+                       WHEN starts_with(link, '//') THEN 'https:' || link
+                       WHEN starts_with(link, '/') OR starts_with(link, '?') OR starts_with(link, '#')
+                            THEN 'https://' || link
+                       ELSE 'https:///' || link END AS url
+FROM ({SEARCH_HITS_SQL})
+"""
+
+# Reference SQL: rows with a usable key and a missing brand or designation.
+WEB_CANDIDATES_SQL = f"""
+SELECT row_id, k AS ean, bm AS brand_missing, dm AS designation_missing
+FROM (SELECT row_id, {key('ean')} AS k, {web_missing('brand')} AS bm, {web_missing('designation')} AS dm
+      FROM catalog_rows) WHERE k IS NOT NULL AND (bm OR dm)
+"""
+
+# Reference SQL: distinct pending keys with first row and row count.
+PENDING_KEYS_SQL = f"""
+SELECT ean, min(row_id) AS first_row_id, CAST(count(*) AS BIGINT) AS pending_rows
+FROM ({WEB_CANDIDATES_SQL}) GROUP BY ean
+"""
+
+# Reference SQL: the first 100 pending keys that have a successful search.
+BUDGET_KEYS_SQL = f"""
+WITH p AS ({PENDING_KEYS_SQL}),
+     s AS (SELECT DISTINCT {strip('ean')} AS ean FROM search_responses WHERE http_status = 200),
+     c AS (SELECT p.ean, p.first_row_id FROM p WHERE p.ean IN (SELECT ean FROM s)
+           ORDER BY first_row_id, ean LIMIT {SEARCH_BUDGET})
+SELECT ean, first_row_id, CAST(row_number() OVER (ORDER BY first_row_id, ean) AS INTEGER) AS served_order FROM c
+"""
+
 
 def search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked result links per barcode from stored searches."""
