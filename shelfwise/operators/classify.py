@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -100,16 +101,28 @@ def train_models(training: DataFrame, max_iter: int = 100, num_features: int = N
     vocab = label_vocabularies(training)
     data = _index_labels(with_terms(training.select("designation", *LEVELS)), vocab)
     featurizer = Pipeline(stages=feature_stages(num_features)).fit(data)
-    features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS]).persist()
+    features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS])
+    # Every L-BFGS step re-reads the features, so spread them over all task
+    # slots once (a small input may arrive as a single partition).
+    slots = training.sparkSession.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() < slots:
+        features = features.repartition(slots)
+    features = features.persist()
     try:
         n = features.count()
         stages = list(featurizer.stages)
-        for lvl in LEVELS:
+
+        def fit(lvl):
             lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
                                     probabilityCol=f"{lvl}_prob", rawPredictionCol=f"{lvl}_raw",
                                     family="multinomial", maxIter=max_iter, regParam=1.0 / max(n, 1),
                                     elasticNetParam=0.0, standardization=False, tol=1e-6)
-            stages.append(lr.fit(features))
+            return lr.fit(features)
+
+        # The three fits are independent: submit them as concurrent Spark jobs
+        # so each L-BFGS step of one level overlaps those of the others.
+        with ThreadPoolExecutor(max_workers=len(LEVELS)) as pool:
+            stages.extend(pool.map(fit, LEVELS))
         for lvl in LEVELS:
             stages.append(IndexToString(inputCol=f"{lvl}_pred", outputCol=f"{lvl}_label", labels=vocab[lvl]))
         return PipelineModel(stages=stages)
