@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.headers import (ensure_columns as ensure_op, header_collisions as collisions_op,
                                          normalize_headers as headers_op, split_by_header_check)
-from shelfwise.plans.sql_fragments import lower_strip, title
+from shelfwise.plans.sql_fragments import key, lower_strip, title
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read, write_table
 from shelfwise.sources.tables import Tables
@@ -46,6 +46,27 @@ SELECT c.row_id,
 FROM catalog_rows c LEFT JOIN f ON f.source_file = c.source_file
 """
 
+_CANONICAL = ("EAN", "Désignation", "Marque", "Contenant", "Famille", "Sous-famille", "Segment")
+_REQUIRED = ("EAN", "Désignation", "Marque", "Famille", "Sous-famille", "Segment")
+
+# Reference SQL: lines of files whose headers map each canonical name at most
+# once and every required one at least once, with a clean barcode key.
+INGESTED_CATALOG_SQL = f"""
+WITH n AS ({HEADER_NAMES_SQL}),
+     f AS (SELECT source_file, {", ".join(f"count(*) FILTER (WHERE recognized AND column_name = '{h}') AS c{i}"
+                                          for i, h in enumerate(_CANONICAL))}
+           FROM n GROUP BY source_file),
+     ok AS (SELECT source_file FROM f
+            WHERE {" AND ".join(f"c{i} <= 1" for i in range(len(_CANONICAL)))}
+              AND {" AND ".join(f"c{_CANONICAL.index(h)} >= 1" for h in _REQUIRED)})
+SELECT c.row_id, c.source_file, {key('c.ean')} AS ean, c.designation, c.brand, c.quantity, c.family,
+       c.subfamily, c.segment, c.unit_price
+FROM catalog_rows c JOIN ok ON ok.source_file = c.source_file
+"""
+
+# Reference SQL: the catalogue as written and read back.
+STORED_CATALOG_SQL = "SELECT * REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM catalog_rows"
+
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical column name of every raw header cell."""

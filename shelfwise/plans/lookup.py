@@ -54,6 +54,20 @@ SELECT row_id, {title("CASE WHEN designation_filled THEN n ELSE d END")} AS desi
 FROM f
 """
 
+# Reference SQL: lookup-stage counters (api_calls: candidate rows whose key has any stored answer).
+LOOKUP_COUNTERS_SQL = f"""
+WITH f AS ({LOOKUP_FILL_SQL}),
+     c AS (SELECT row_id, {key('ean')} AS k FROM catalog_rows),
+     r AS (SELECT DISTINCT {strip('ean')} AS ean FROM product_responses),
+     calls AS (SELECT count(*) AS n FROM ({LOOKUP_CANDIDATES_SQL}) l JOIN c USING (row_id)
+               WHERE c.k IN (SELECT ean FROM r))
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+       CAST(count(*) FILTER (WHERE designation_filled) AS BIGINT) AS designation_filled,
+       CAST(count(*) FILTER (WHERE brand_filled) AS BIGINT) AS brand_filled,
+       CAST((SELECT n FROM calls) AS BIGINT) AS api_calls
+FROM f
+"""
+
 
 def product_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decoded product-database record per barcode."""

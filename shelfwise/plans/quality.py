@@ -10,7 +10,7 @@ from shelfwise.functions.text import fold_text as fold_expr, title_case as title
 from shelfwise.operators.categories import canonicalize_missing as canonical_op, decode_categories as decode_op
 from shelfwise.operators.quality import REPORT_COLUMNS, completeness_profile as profile_op, \
     flag_empty_cells as flags_op
-from shelfwise.plans.sql_fragments import canonical, key, title
+from shelfwise.plans.sql_fragments import canonical, key, pct, report_empty, title
 from shelfwise.sources.tables import Tables
 
 # Reference SQL: category names joined per level; unknown codes give null.
@@ -37,6 +37,37 @@ SELECT row_id, {canonical('designation', 'inconnu')} AS designation, {canonical(
 FROM d
 """
 
+_KINDS = {"designation": "designation", "brand": "brand", "quantity": "quantity", "family": "category",
+          "subfamily": "category", "segment": "category"}
+
+# Reference SQL: per-cell emptiness of the six report columns, categories decoded first.
+_FLAGGED_SQL = f"""
+WITH d AS ({DECODED_CATEGORIES_SQL.replace("SELECT c.row_id,",
+                                           "SELECT c.row_id, c.source_file, c.designation, c.brand, c.quantity,")})
+SELECT row_id, source_file, {", ".join(f"{report_empty(c, k)} AS {c}_empty" for c, k in _KINDS.items())}
+FROM d
+"""
+EMPTY_FLAGS_SQL = f"SELECT row_id, {', '.join(f'{c}_empty' for c in _KINDS)} FROM ({_FLAGGED_SQL})"
+
+
+def _profile_sql(group: str) -> str:
+    keys = f"{group}, " if group else ""
+    parts = []
+    for c in _KINDS:
+        e = f"CAST(count(*) FILTER (WHERE {c}_empty) AS BIGINT)"
+        parts.append(f"""SELECT {keys}'{c}' AS column_name, true AS column_found, CAST(count(*) AS BIGINT) AS total_rows,
+       {e} AS empty_count, CAST(count(*) AS BIGINT) - {e} AS filled_count,
+       {pct(e, "count(*)")} AS empty_percentage, {pct(f"count(*) - {e}", "count(*)")} AS filled_percentage
+FROM ({_FLAGGED_SQL}){f" GROUP BY {group}" if group else ""}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL: empty and filled counts and shares per report column.
+COMPLETENESS_SQL = _profile_sql("")
+
+# Reference SQL: the same per delivered file.
+COMPLETENESS_BY_FILE_SQL = _profile_sql("source_file")
+
 
 def decoded_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)

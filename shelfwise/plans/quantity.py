@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.quantity import clean_quantity_text as clean_expr, with_pack_size
 from shelfwise.operators.quality import fill_rate_report
 from shelfwise.operators.quantity import fill_quantity as fill_op, quantity_stage_stats as stats_op
-from shelfwise.plans.sql_fragments import WS, strip
+from shelfwise.plans.sql_fragments import WS, pct, report_empty, strip
 from shelfwise.sources.tables import Tables
 
 # Full-width ASCII forms and the ASCII characters NFKC maps them to.
@@ -71,6 +71,16 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE quant
        AS contenants_filled FROM ({FILLED_QUANTITIES_SQL})
 """
 
+# Reference SQL: the fill-rate report row of the quantity column.
+QUANTITY_RECOVERY_SQL = f"""
+WITH b AS (SELECT row_id, {report_empty('quantity', 'quantity')} AS e FROM catalog_rows),
+     a AS (SELECT row_id, {report_empty('quantity', 'quantity')} AS e FROM ({FILLED_QUANTITIES_SQL})),
+     n AS (SELECT CAST(count(*) FILTER (WHERE b.e) AS BIGINT) AS eb, CAST(count(*) FILTER (WHERE a.e) AS BIGINT) AS ea,
+                  CAST(count(*) AS BIGINT) AS total_rows FROM b JOIN a USING (row_id))
+SELECT 'quantity' AS column_name, true AS column_found, eb AS empty_before, ea AS empty_after,
+       {pct('eb - ea', 'eb')} AS improvement_pct, eb - ea AS filled, total_rows FROM n
+"""
+
 
 def clean_quantity_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Designations prepared for pack-size parsing (non-null designations only)."""

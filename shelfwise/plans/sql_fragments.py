@@ -47,3 +47,38 @@ WEB_MISSING = "('', 'non cree', 'non créé', 'inconnu', '?', 'nan', 'none', 'nu
 
 def web_missing(expr: str) -> str:
     return f"({expr} IS NULL OR {lower_strip(expr)} IN {WEB_MISSING})"
+
+
+# Full-width ASCII forms (and the ideographic space) with the ASCII characters
+# their compatibility decomposition gives, for emulating NFKC/NFKD in SQL.
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000"
+ASCII_FORMS = ("".join(chr(c) for c in range(0x21, 0x7F)) + " ").replace("'", "''")
+
+
+def fold(expr: str) -> str:
+    """SQL: strip, lower-case, decompose accents, keep only ASCII (full-width forms mapped first)."""
+    mapped = f"translate({expr}, '{FULL_WIDTH}', '{ASCII_FORMS}')"
+    return f"regexp_replace(strip_accents(lower({strip(mapped)})), '[^\\x00-\\x7F]', '', 'g')"
+
+
+# Folded texts the completeness report reads as empty, per kind of column.
+REPORT_EMPTY = "('', 'nan', 'none', 'null', '?')"
+REPORT_EMPTY_EXTRA = {"designation": "('inconnu')", "brand": "('non cree', 'non creee')",
+                      "category": "('divers famille', 'divers')", "quantity": None}
+
+
+def report_empty(expr: str, kind: str) -> str:
+    """SQL: the completeness report's emptiness test of one cell."""
+    f = fold(expr)
+    test = f"({f} IS NULL OR {f} IN {REPORT_EMPTY}"
+    if REPORT_EMPTY_EXTRA[kind]:
+        test += f" OR {f} IN {REPORT_EMPTY_EXTRA[kind]}"
+    if kind == "category":
+        test += f" OR (regexp_full_match({f}, '\\+?[0-9]+') AND TRY_CAST({f} AS HUGEINT) = 9999)"
+    return test + ")"
+
+
+def pct(part: str, total: str, digits: int = 2) -> str:
+    """SQL: ``part / total * 100`` rounded half-even on the double, 0.0 when ``total`` is 0."""
+    return (f"CASE WHEN {total} = 0 THEN 0.0 ELSE "
+            f"CAST(printf('%.{digits}f', CAST({part} AS DOUBLE) / {total} * 100.0) AS DOUBLE) END")
