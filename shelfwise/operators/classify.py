@@ -136,7 +136,7 @@ def model_vocabularies(model: PipelineModel) -> dict[str, list[str]]:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def model_exists(path: str) -> bool:

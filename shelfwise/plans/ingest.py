@@ -101,6 +101,13 @@ def catalog_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def catalog_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the catalogue table (replacing an earlier write there) and read it back."""
-    out_dir = out_dir or work_path(spark, "catalog_sink")
-    return write_and_read(Tables(spark, tables_dir).catalog_rows, f"{out_dir}/catalog")
+    """Write the catalogue table and read it back.
+
+    A named ``out_dir`` is the caller's table location: writing there again
+    replaces the earlier table.  Without one, a fresh folder under the
+    session's checkpoint folder is used.
+    """
+    if out_dir is None:
+        return write_and_read(Tables(spark, tables_dir).catalog_rows,
+                              f"{work_path(spark, 'catalog_sink', unique=True)}/catalog")
+    return write_and_read(Tables(spark, tables_dir).catalog_rows, f"{out_dir}/catalog", replace=True)

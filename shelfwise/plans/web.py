@@ -11,7 +11,7 @@ from shelfwise.operators import web as W
 from shelfwise.session import work_path
 from shelfwise.sources import pages as P
 from shelfwise.sources.responses import search_hits as hits_op
-from shelfwise.sources.sink import write_table
+from shelfwise.sources.sink import write_and_read, write_table
 from shelfwise.plans.sql_fragments import key, strip, web_missing
 from shelfwise.sources.tables import Tables
 
@@ -193,10 +193,14 @@ def reuse_resolved(spark: SparkSession, tables_dir: str, results_dir: str | None
     time) is written to ``results_dir``.
     """
     t = Tables(spark, tables_dir)
+    run_dir = work_path(spark, "reuse_resolved", unique=True)
     pending = W.pending_keys(W.web_candidates(t.catalog_rows))
     answer, fresh = W.reuse_resolved(pending, t.prior_resolutions, lambda keys: resolved_brands(t, keys))
-    retained = fresh.join(W.searched_keys(t.search_responses), "ean", "left_semi")
+    # Resolve new keys once: both the results table and the answer read the stored rows.
+    stored = write_and_read(answer, f"{run_dir}/answer")
+    retained = (stored.where(~F.col("reused"))
+                .join(W.searched_keys(t.search_responses), "ean", "left_semi"))
     results = (t.prior_resolutions.select("ean", "brand", "designation")
                .unionByName(retained.select("ean", "brand", "designation")))
-    write_table(results, results_dir or work_path(spark, "resolutions", unique=True))
-    return answer
+    write_table(results, results_dir or f"{run_dir}/results")
+    return stored

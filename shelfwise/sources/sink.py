@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing whatever an earlier write left there.
-
-    No index column is added; column names, types, nulls and text are kept
-    as they are.  The write is one task per partition, so it scales with the
-    cluster; a failed task is retried without leaving partial output behind.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                replace: bool = False) -> None:
+    """Write ``df`` as a new table at ``path``.
+
+    An existing table there is an error unless the caller asks to ``replace``
+    it.  No index column is added; column names, types, nulls and text are
+    kept as they are.  The write is one task per partition, so it scales with
+    the cluster; a failed task is retried without leaving partial output
+    behind.
     """
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
@@ -30,11 +33,11 @@ def read_back(spark: SparkSession, path: str, like: DataFrame | None = None, fmt
     return reader.load(path)
 
 
-def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> DataFrame:
     """Write ``df`` and return the table read back from storage.
 
     Reading back cuts the lineage: later stages and reports start from the
     stored table instead of recomputing the plan that produced it.
     """
-    write_table(df, path, fmt)
+    write_table(df, path, fmt, replace=replace)
     return read_back(df.sparkSession, path, like=df, fmt=fmt)
