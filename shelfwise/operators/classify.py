@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.missing import CATEGORY_PLACEHOLDER, canonical_cell
 from shelfwise.functions.numbers import round_half_even
 from shelfwise.functions.text import lower_strip, strip_ws, title_case
+from shelfwise.sources.tables import spread_rows
 
 # Output level name -> catalogue / training column holding it.
 LEVELS = ("family", "subfamily", "segment")
@@ -102,12 +103,9 @@ def train_models(training: DataFrame, max_iter: int = 100, num_features: int = N
     data = _index_labels(with_terms(training.select("designation", *LEVELS)), vocab)
     featurizer = Pipeline(stages=feature_stages(num_features)).fit(data)
     features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS])
-    # Every L-BFGS step re-reads the features, so spread them over all task
-    # slots once (a small input may arrive as a single partition).
-    slots = training.sparkSession.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < slots:
-        features = features.repartition(slots)
-    features = features.persist()
+    # Every L-BFGS step re-reads the features, so they are spread over all
+    # task slots and kept in memory for the duration of the fits.
+    features = spread_rows(features).persist()
     try:
         n = features.count()
         stages = list(featurizer.stages)
