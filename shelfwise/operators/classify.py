@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from shelfwise.functions.missing import CATEGORY_PLACEHOLDER, canonical_cell
 from shelfwise.functions.numbers import round_half_even
 from shelfwise.functions.text import lower_strip, strip_ws, title_case
-from shelfwise.sources.tables import spread_rows
 
 # Output level name -> catalogue / training column holding it.
 LEVELS = ("family", "subfamily", "segment")
@@ -41,6 +40,9 @@ TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 # Hash buckets used to rank rows within a family without one task per family.
 SPLIT_BUCKETS = 1024
+# Fewest training rows per partition: below this, shipping each partition's
+# gradient costs more than computing it.
+MIN_ROWS_PER_TRAINING_PARTITION = 5000
 
 
 def text_terms(designation) -> F.Column:
@@ -93,6 +95,22 @@ def _index_labels(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
     return df
 
 
+def training_partitions(features: DataFrame, rows: int) -> DataFrame:
+    """Lay the training features out for the L-BFGS passes.
+
+    Each partition sends one dense gradient (classes x features doubles) per
+    iteration, so a partition must hold enough rows to be worth it: at least
+    ``MIN_ROWS_PER_TRAINING_PARTITION``, and never more partitions than task
+    slots (each step is one wave of tasks).
+    """
+    slots = features.sparkSession.sparkContext.defaultParallelism
+    want = max(1, min(slots, math.ceil(rows / MIN_ROWS_PER_TRAINING_PARTITION)))
+    have = features.rdd.getNumPartitions()
+    if have == want:
+        return features
+    return features.coalesce(want) if have > want else features.repartition(want)
+
+
 def train_models(training: DataFrame, max_iter: int = 100, num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit the three classifiers on shared features; returns one model holding labels and weights.
 
@@ -103,18 +121,18 @@ def train_models(training: DataFrame, max_iter: int = 100, num_features: int = N
     data = _index_labels(with_terms(training.select("designation", *LEVELS)), vocab)
     featurizer = Pipeline(stages=feature_stages(num_features)).fit(data)
     features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS])
-    # Every L-BFGS step re-reads the features, so they are spread over all
-    # task slots and kept in memory for the duration of the fits.
-    features = spread_rows(features).persist()
+    n = training.count()
+    features = training_partitions(features, n).persist()
+    depth = 2 if features.rdd.getNumPartitions() <= 256 else 3
     try:
-        n = features.count()
         stages = list(featurizer.stages)
 
         def fit(lvl):
             lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
                                     probabilityCol=f"{lvl}_prob", rawPredictionCol=f"{lvl}_raw",
                                     family="multinomial", maxIter=max_iter, regParam=1.0 / max(n, 1),
-                                    elasticNetParam=0.0, standardization=False, tol=1e-6)
+                                    elasticNetParam=0.0, standardization=False, tol=1e-6,
+                                    aggregationDepth=depth)
             return lr.fit(features)
 
         # The three fits are independent: submit them as concurrent Spark jobs
