@@ -10,7 +10,7 @@ from shelfwise.functions.text import fold_text as fold_expr, title_case as title
 from shelfwise.operators.categories import canonicalize_missing as canonical_op, decode_categories as decode_op
 from shelfwise.operators.quality import REPORT_COLUMNS, completeness_profile as profile_op, \
     flag_empty_cells as flags_op
-from shelfwise.plans.sql_fragments import canonical, key, pct, report_empty, title
+from shelfwise.plans.sql_fragments import canonical, fold, key, pct, report_empty, title
 from shelfwise.sources.tables import Tables
 
 # Reference SQL: category names joined per level; unknown codes give null.
@@ -22,6 +22,14 @@ LEFT JOIN category_codes s ON s.level = 'sous-famille' AND s.code = c.subfamily
 LEFT JOIN category_codes g ON g.level = 'segment' AND g.code = c.segment
 """
 
+# Reference SQL: designation and brand folded (compatibility forms emulated for
+# full-width characters, the only ones catalogue text carries).
+FOLDED_TEXT_SQL = f"""
+SELECT row_id, CASE WHEN designation IS NOT NULL THEN {fold('designation')} END AS designation_folded,
+       CASE WHEN brand IS NOT NULL THEN {fold('brand')} END AS brand_folded
+FROM catalog_rows
+"""
+
 # Reference SQL: clean barcode key per row.
 BARCODE_KEYS_SQL = f"SELECT row_id, {key('ean')} AS key FROM catalog_rows"
 

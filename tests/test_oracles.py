@@ -17,6 +17,7 @@ TABLES = ["catalog_rows", "sheet_headers", "category_codes", "labelled_products"
           "search_responses", "crawled_pages", "prior_resolutions"]
 
 CASES = {
+    "fold_text": (quality.fold_text, quality.FOLDED_TEXT_SQL),
     "title_case": (quality.title_case, quality.TITLE_CASED_SQL),
     "normalize_keys": (quality.normalize_keys, quality.BARCODE_KEYS_SQL),
     "decode_categories": (quality.decode_categories, quality.DECODED_CATEGORIES_SQL),
