@@ -55,8 +55,12 @@ def text_terms(designation) -> F.Column:
     return F.concat(tokens, F.filter(bigrams, lambda b: b.isNotNull()))
 
 
-def with_terms(df: DataFrame, text_col: str = "designation") -> DataFrame:
-    return df.withColumn("terms", text_terms(F.col(text_col)))
+def with_terms(df: DataFrame, text_col: str = "designation", only: F.Column | None = None) -> DataFrame:
+    """Add ``terms``; with ``only``, rows outside it get no terms (scoring them is then almost free)."""
+    terms = text_terms(F.col(text_col))
+    if only is not None:
+        terms = F.when(only, terms).otherwise(F.array().cast("array<string>"))
+    return df.withColumn("terms", terms)
 
 
 def feature_stages(num_features: int = NUM_FEATURES):
@@ -173,10 +177,14 @@ def load_or_train(path: str, training: DataFrame | None, max_iter: int = 100) ->
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "designation",
-            probabilities: bool = True) -> DataFrame:
+            probabilities: bool = True, only: F.Column | None = None) -> DataFrame:
     """Add ``<level>_label`` (top prediction); with ``probabilities`` also ``<level>_confidence``
-    (its probability) and ``<level>_probs`` (all class probabilities, in label-index order)."""
-    scored = model.transform(with_terms(df, text_col))
+    (its probability) and ``<level>_probs`` (all class probabilities, in label-index order).
+
+    With ``only``, rows outside that condition are scored on no text; their
+    labels are meaningless and must be ignored by the caller.
+    """
+    scored = model.transform(with_terms(df, text_col, only))
     drops = ["terms", "tf", "features"] + [f"{lvl}_{s}" for lvl in LEVELS for s in ("raw", "pred", "prob")]
     if probabilities:
         scored = (scored.withColumns({f"{lvl}_probs": vector_to_array(f"{lvl}_prob") for lvl in LEVELS})
@@ -197,15 +205,16 @@ def classify_candidates(decoded: DataFrame) -> DataFrame:
 def classify_fill(decoded: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Overwrite all three levels of missing-family rows with the top predictions, then title-case.
 
-    Scoring is a map-only pass (hashed features, three sparse dot products
-    per row), so every row is scored in the same pass and only candidates
-    take the predictions; no branch re-reads the input.  With no model the
-    input is returned unchanged (``predicted`` false).  Adds ``predicted``.
+    Scoring is a map-only pass in which only candidates carry text: the
+    other rows pass through the models with no terms, which costs only the
+    intercepts, so no branch re-reads the input and no work is spent on
+    rows that keep their categories.  With no model the input is returned
+    unchanged (``predicted`` false).  Adds ``predicted``.
     """
     if model is None:
         return decoded.withColumn("predicted", F.lit(False))
     canon = canonical_categories(decoded).withColumn("predicted", F.col("family") == CATEGORY_PLACEHOLDER)
-    scored = predict(model, canon, probabilities=False)
+    scored = predict(model, canon, probabilities=False, only=F.col("predicted"))
     return (scored.withColumns({lvl: title_case(F.when(F.col("predicted"), F.col(f"{lvl}_label"))
                                                 .otherwise(F.col(lvl))) for lvl in LEVELS})
             .select(*canon.columns))
