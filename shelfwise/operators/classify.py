@@ -258,22 +258,24 @@ def consistent_paths(scored: DataFrame, paths: list[tuple[str, str, str]],
 
     Every row scores the same fixed list of paths, a dense (rows x paths)
     product that numpy evaluates per Arrow batch; no row is paired with paths
-    through a join.  Ties go to the first path in code-point order.
+    through a join.  The path list travels with the function, not inside the
+    query plan.  Ties go to the first path in code-point order.
     """
     pos = {lvl: {label: i for i, label in enumerate(vocab[lvl])} for lvl in LEVELS}
     index = [np.array([pos[lvl][p[k]] for p in paths], dtype=np.int64) for k, lvl in enumerate(LEVELS)]
+    names = [np.array([p[k] for p in paths], dtype=object) for k in range(len(LEVELS))]
+    out_type = T.StructType([T.StructField(lvl, T.StringType()) for lvl in LEVELS])
 
-    @F.pandas_udf(T.IntegerType())
-    def best_path(pf: pd.Series, ps: pd.Series, pg: pd.Series) -> pd.Series:
+    @F.pandas_udf(out_type)
+    def best_path(pf: pd.Series, ps: pd.Series, pg: pd.Series) -> pd.DataFrame:
         if len(pf) == 0:
-            return pd.Series([], dtype="int32")
+            return pd.DataFrame({lvl: pd.Series([], dtype=object) for lvl in LEVELS})
         f, s_, g = (np.stack(col.to_numpy()) for col in (pf, ps, pg))
-        scores = f[:, index[0]] * s_[:, index[1]] * g[:, index[2]]
-        return pd.Series(np.argmax(scores, axis=1).astype("int32") + 1)
+        best = np.argmax(f[:, index[0]] * s_[:, index[1]] * g[:, index[2]], axis=1)
+        return pd.DataFrame({lvl: names[k][best] for k, lvl in enumerate(LEVELS)})
 
-    labels = {lvl: F.array(*[F.lit(p[k]) for p in paths]) for k, lvl in enumerate(LEVELS)}
     return (scored.withColumn("__best", best_path("family_probs", "subfamily_probs", "segment_probs"))
-            .select("row_id", *[F.element_at(labels[lvl], F.col("__best")).alias(lvl) for lvl in LEVELS]))
+            .select("row_id", *[F.col(f"__best.{lvl}").alias(lvl) for lvl in LEVELS]))
 
 
 def stratified_split(training: DataFrame, fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED,

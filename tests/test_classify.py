@@ -99,6 +99,17 @@ def test_consistent_paths_are_training_paths(spark, small, model):
     rows = out.collect()
     assert len(rows) == cands.count()
     assert all((r.family, r.subfamily, r.segment) in seen for r in rows)
+    # Brute force: score every path of every row in plain Python.
+    vocab = C.model_vocabularies(model[1])
+    pos = {lvl: {label: i for i, label in enumerate(vocab[lvl])} for lvl in C.LEVELS}
+    chosen = {r.row_id: (r.family, r.subfamily, r.segment) for r in rows}
+    for r in C.predict(model[1], cands).collect():
+        def score(p):
+            return (r.family_probs[pos["family"][p[0]]] * r.subfamily_probs[pos["subfamily"][p[1]]]
+                    * r.segment_probs[pos["segment"][p[2]]])
+        best = max(score(p) for p in paths)
+        expected = min(p for p in paths if score(p) == best)
+        assert chosen[r.row_id] == expected
 
 
 def test_probabilities_sum_to_one(spark, small, model):
