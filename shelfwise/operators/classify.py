@@ -160,7 +160,24 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def model_exists(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "metadata")) if "://" not in path else False
+    """Whether a saved model is at ``path`` (any file system Hadoop can reach)."""
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    meta = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/metadata")
+    return bool(meta.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(meta))
+
+
+# Models loaded by this process, by path.  A saved model is never rewritten
+# in place (saving refuses an existing path), so a loaded copy stays valid.
+_LOADED: dict[str, PipelineModel] = {}
+
+
+def load_model(path: str, fresh: bool = False) -> PipelineModel:
+    """The saved model at ``path``; ``fresh`` always reads it from storage."""
+    if fresh or path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def load_or_train(path: str, training: DataFrame | None, max_iter: int = 100) -> PipelineModel | None:
@@ -169,11 +186,11 @@ def load_or_train(path: str, training: DataFrame | None, max_iter: int = 100) ->
     Without a saved model and without training data there is no model (None).
     """
     if model_exists(path):
-        return PipelineModel.load(path)
+        return load_model(path)
     if training is None or training.limit(1).count() == 0:
         return None
     save_model(train_models(training, max_iter), path)
-    return PipelineModel.load(path)
+    return load_model(path, fresh=True)
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "designation",

@@ -108,7 +108,10 @@ def classify_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the saved (trained only if absent) and reloaded models for the rows that need them."""
-    model = _model(spark, tables_dir)
+    path = model_path(spark, tables_dir)
+    model = _model(spark, tables_dir, path)
+    if model is not None:
+        model = C.load_model(path, fresh=True)
     cands = C.classify_candidates(_decoded(Tables(spark, tables_dir))).select("row_id", "designation")
     if model is None:
         return cands.select("row_id", *[F.lit(None).cast("string").alias(lvl) for lvl in C.LEVELS]).limit(0)
