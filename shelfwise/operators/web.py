@@ -61,8 +61,8 @@ def hit_urls(hits: DataFrame) -> DataFrame:
 def resolve_brand(hits_with_urls: DataFrame, brands: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Per barcode, the brand of the best-ranked hit whose page yields a non-blank brand.
 
-    ``keys`` (one ``ean`` per row) lists the barcodes to answer for; a key
-    without such a hit gets null brand and rank.  Hits meet pages on the exact
+    ``keys`` (one ``ean`` per row, other columns kept) lists the barcodes to
+    answer for; a key without such a hit gets null brand and rank.  Hits meet pages on the exact
     URL; only the small ``(url, brand)`` result of parsing is joined, never
     HTML.  The per-key choice is ``min`` over ``(rank, brand)``, a partial
     aggregate.
@@ -72,49 +72,57 @@ def resolve_brand(hits_with_urls: DataFrame, brands: DataFrame, keys: DataFrame
     found = (hits.join(usable, "url")
              .groupBy("ean").agg(F.min(F.struct("rank", "brand")).alias("best"))
              .select("ean", "best.brand", "best.rank"))
-    out = found if keys is None else keys.select("ean").join(found, "ean", "left")
+    out = found if keys is None else keys.join(found, "ean", "left")
     return out.withColumn("designation", synthesize_designation(F.col("brand")))
 
 
-def web_fill(catalog: DataFrame, resolved: DataFrame, row_id_col: str = "row_id") -> DataFrame:
+def web_fill(catalog: DataFrame, resolved: DataFrame, row_id_col: str = "row_id",
+             keep_keys: bool = False) -> DataFrame:
     """Write resolved brands (and ``Produit <brand>``) into missing cells; present cells never change.
 
     ``resolved`` holds at most one row per barcode.  Only pending rows (usable
     key, something missing) can match (see ``selective_key``), so the stage is
     one pass with one join exchange.  Values are written as found, without
-    title casing.  Adds ``designation_filled`` and ``brand_filled``.
+    title casing.  Adds ``designation_filled`` and ``brand_filled``; with
+    ``keep_keys`` also ``web_key``, ``web_pending``, ``web_found`` and (if
+    ``resolved`` has it) ``web_searched``, for counting keys afterwards.
     """
     staged = catalog.withColumns({"__key": normalize_key(F.col("ean")),
                                   "__bm": web_missing(F.col("brand")),
                                   "__dm": web_missing(F.col("designation"))})
     pending = F.col("__key").isNotNull() & (F.col("__bm") | F.col("__dm"))
     staged = staged.withColumn("__jk", selective_key(pending, F.col("__key"), F.col(row_id_col)))
-    found = (resolved.where(F.col("brand").isNotNull())
-             .select(lookup_side_key(F.col("ean")).alias("__jk"), F.col("brand").alias("__brand")))
+    extra = [F.col("searched").alias("__searched")] if keep_keys and "searched" in resolved.columns else []
+    found = resolved if keep_keys else resolved.where(F.col("brand").isNotNull())
+    found = found.select(lookup_side_key(F.col("ean")).alias("__jk"), F.col("brand").alias("__brand"), *extra)
     both = staged.join(found, "__jk", "left")
     b_fill = F.col("__bm") & F.col("__brand").isNotNull()
     d_fill = F.col("__dm") & F.col("__brand").isNotNull()
-    return (both.withColumns({"brand_filled": b_fill, "designation_filled": d_fill})
+    out = (both.withColumns({"brand_filled": b_fill, "designation_filled": d_fill})
             .withColumns({"brand": F.when(F.col("brand_filled"), F.col("__brand")).otherwise(F.col("brand")),
                           "designation": F.when(F.col("designation_filled"),
                                                 synthesize_designation(F.col("__brand")))
-                          .otherwise(F.col("designation"))})
-            .drop("__key", "__bm", "__dm", "__jk", "__brand"))
+                          .otherwise(F.col("designation"))}))
+    if keep_keys:
+        out = out.withColumns({"web_key": F.col("__key"), "web_pending": pending,
+                               "web_found": F.col("__brand").isNotNull()})
+        if extra:
+            out = out.withColumn("web_searched", F.coalesce(F.col("__searched"), F.lit(False)))
+    return out.drop("__key", "__bm", "__dm", "__jk", "__brand", "__searched")
 
 
-def web_stage_stats(pending: DataFrame, resolved: DataFrame, search_responses: DataFrame,
-                    filled: DataFrame) -> DataFrame:
+def web_stage_stats(filled: DataFrame) -> DataFrame:
     """Keys considered and failed, successful searches, and cells written.
 
-    Key-level and row-level flags are stacked into one table and counted in a
-    single aggregation, so no join between the two counts is needed.
+    ``filled`` is ``web_fill(..., keep_keys=True)`` over resolutions that
+    carry ``searched``.  Row flags are counted directly; pending rows are
+    first reduced to one row per key (a partial aggregate).  Both parts are
+    stacked and counted in one aggregation, and both read the same join, so
+    the catalogue is scanned once.
     """
-    searched = searched_keys(search_responses).withColumn("__searched", F.lit(True))
-    per_key = (pending.select("ean")
-               .join(resolved.select("ean", "brand"), "ean", "left")
-               .join(searched, "ean", "left")
-               .select(F.lit(True).alias("is_key"), F.col("brand").isNull().alias("failed"),
-                       F.coalesce(F.col("__searched"), F.lit(False)).alias("searched"),
+    per_key = (filled.where(F.col("web_pending")).groupBy("web_key")
+               .agg(F.max("web_found").alias("found"), F.max("web_searched").alias("searched"))
+               .select(F.lit(True).alias("is_key"), (~F.col("found")).alias("failed"), "searched",
                        F.lit(False).alias("brand_filled"), F.lit(False).alias("designation_filled")))
     per_row = filled.select(F.lit(False).alias("is_key"), F.lit(False).alias("failed"),
                             F.lit(False).alias("searched"), "brand_filled", "designation_filled")

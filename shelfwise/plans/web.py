@@ -125,11 +125,20 @@ def resolved_brands(t: Tables, keys: DataFrame) -> DataFrame:
     return W.resolve_brand(_hit_urls(t), B.page_brands(P.page_parse(t.crawled_pages)), keys)
 
 
+def all_resolutions(t: Tables) -> DataFrame:
+    """Resolution of every searched barcode, with ``searched`` (it has a successful search).
+
+    A barcode's answer does not depend on which catalogue rows are pending,
+    so the stored responses alone are enough and the catalogue is not read.
+    """
+    keys = (t.search_responses.groupBy(strip_ws(F.col("ean")).alias("ean"))
+            .agg(F.bool_or(F.col("http_status") == 200).alias("searched")))
+    return resolved_brands(t, keys)
+
+
 def resolve_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per searched barcode, the brand of its best-ranked hit whose page yields one."""
-    t = Tables(spark, tables_dir)
-    keys = t.search_responses.select(strip_ws(F.col("ean")).alias("ean")).distinct()
-    return resolved_brands(t, keys).select("ean", "brand", "rank", "designation")
+    return all_resolutions(Tables(spark, tables_dir)).select("ean", "brand", "rank", "designation")
 
 
 def synthesize_designation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +176,9 @@ _FILL_COLUMNS = ["row_id", "designation", "brand", "designation_filled", "brand_
 
 
 def web_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Brands and designations after the web stage (no search budget)."""
+    """Brands and designations after the web stage (no search budget); one catalogue pass."""
     t = Tables(spark, tables_dir)
-    return web_fill_catalog(t, t.catalog_rows)[0].select(*_FILL_COLUMNS)
+    return W.web_fill(t.catalog_rows, all_resolutions(t)).select(*_FILL_COLUMNS)
 
 
 def budgeted_web_fill(spark: SparkSession, tables_dir: str, budget: int = SEARCH_BUDGET) -> DataFrame:
@@ -181,8 +190,7 @@ def budgeted_web_fill(spark: SparkSession, tables_dir: str, budget: int = SEARCH
 def web_stage_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counters of the web stage (no budget)."""
     t = Tables(spark, tables_dir)
-    filled, pending, resolved = web_fill_catalog(t, t.catalog_rows)
-    return W.web_stage_stats(pending, resolved, t.search_responses, filled)
+    return W.web_stage_stats(W.web_fill(t.catalog_rows, all_resolutions(t), keep_keys=True))
 
 
 def reuse_resolved(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
