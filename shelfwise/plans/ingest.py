@@ -9,7 +9,7 @@ from shelfwise.operators.headers import (ensure_columns as ensure_op, header_col
 from shelfwise.plans.sql_fragments import key, lower_strip, title
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read, write_table
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import Tables, scan_catalog, table_path
 
 _ALIASES = ("('famille', 'Famille'), ('sous famille', 'Sous-famille'), ('sous-famille', 'Sous-famille'), "
             "('segment', 'Segment'), ('désignation', 'Désignation'), ('marque', 'Marque'), "
@@ -111,3 +111,8 @@ def catalog_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         return write_and_read(Tables(spark, tables_dir).catalog_rows,
                               f"{work_path(spark, 'catalog_sink', unique=True)}/catalog")
     return write_and_read(Tables(spark, tables_dir).catalog_rows, f"{out_dir}/catalog", replace=True)
+
+
+def catalog_scan(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Typed scan of the delivered catalogue lines (parquet or CSV) with the declared schema."""
+    return scan_catalog(spark, table_path(tables_dir, "catalog_rows"), fmt)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.tables import CSV_OPTIONS
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 replace: bool = False) -> None:
@@ -17,7 +19,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """
     writer = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -29,7 +31,7 @@ def read_back(spark: SparkSession, path: str, like: DataFrame | None = None, fmt
     if like is not None:
         reader = reader.schema(like.schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(path)
 
 

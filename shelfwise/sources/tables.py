@@ -89,3 +89,31 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+# CSV settings under which every catalogue value survives a write and a read:
+# white space kept, line breaks inside quoted cells, null written as the
+# conventional \N so that it stays distinct from "", timestamps with
+# microseconds.  (A cell holding the text \N itself would read back as null.)
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "multiLine": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def scan_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Typed scan of delivered catalogue files (one file or a folder of them).
+
+    Parquet and CSV are read with the declared ``catalog_rows`` schema, so no
+    file is sampled to infer types and a drifted file fails loudly; files are
+    split across tasks by the reader.
+    """
+    reader = spark.read.schema(SCHEMAS["catalog_rows"]).format(fmt)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return spread_rows(reader.load(path))

@@ -30,6 +30,7 @@ CASES = {
     "ensure_columns": (ingest.ensure_columns, ingest.ENSURED_COLUMNS_SQL),
     "catalog_ingest": (ingest.catalog_ingest, ingest.INGESTED_CATALOG_SQL),
     "catalog_sink": (ingest.catalog_sink, ingest.STORED_CATALOG_SQL),
+    "catalog_scan": (ingest.catalog_scan, ingest.STORED_CATALOG_SQL),
     "clean_quantity_text": (quantity.clean_quantity_text, quantity.CLEANED_DESIGNATIONS_SQL),
     "parse_pack_format": (quantity.parse_pack_format, quantity.PACK_FORMATS_SQL),
     "convert_to_kg": (quantity.convert_to_kg, quantity.UNIT_WEIGHTS_SQL),

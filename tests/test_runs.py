@@ -24,6 +24,16 @@ def test_sink_round_trip_and_overwrite(spark, tmp_path):
     assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
 
 
+def test_csv_round_trip_is_exact(spark, tmp_path):
+    from shelfwise.sources.sink import write_table
+    from shelfwise.sources.tables import scan_catalog
+    cat = Tables(spark, data_dir("odd")).catalog_rows
+    write_table(cat, str(tmp_path / "csv"), fmt="csv")
+    back = scan_catalog(spark, str(tmp_path / "csv"), fmt="csv")
+    assert back.schema == cat.schema
+    assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
+
+
 def test_ingest_quarantines_bad_files(spark, tables, tmp_path):
     headers = [("good", 1, "EAN"), ("good", 2, "Désignation"), ("good", 3, "Marque"), ("good", 4, "Famille"),
                ("good", 5, "Sous famille"), ("good", 6, "Segment"),
