@@ -119,3 +119,17 @@ def test_web_fill_never_changes_present_cells(spark):
             assert r.brand == cat[r.row_id].brand
         if not r.designation_filled:
             assert r.designation == cat[r.row_id].designation
+
+
+def test_command_line_run(tmp_path):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = str(tmp_path / "cli")
+    done = subprocess.run([sys.executable, "-m", "shelfwise", data_dir("sf0.001"), out,
+                           "--model-dir", str(tmp_path / "model")],
+                          cwd=root, capture_output=True, text=True, timeout=600,
+                          env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[2] pyspark-shell"})
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "quantity" in done.stdout
+    assert {"catalog", "report", "resolutions"} <= set(os.listdir(out))
