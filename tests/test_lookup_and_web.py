@@ -120,3 +120,23 @@ def test_reuse_resolved_keeps_prior_misses(spark, tables):
                           SCHEMAS["prior_resolutions"]).write.parquet(os.path.join(folder, "prior_resolutions.parquet"))
     got = {r.ean: (r.brand, r.designation, r.reused) for r in W.reuse_resolved(spark, folder).collect()}
     assert got == {"0001": (None, None, True), "0003": ("Kador", "Produit Kador", False)}
+
+
+def test_reuse_resolved_results_table(spark, tables, tmp_path):
+    folder = tables(
+        catalog_rows=[catalog_row(1, ean="0001", brand=None), catalog_row(2, ean="0002", brand=None),
+                      catalog_row(3, ean="0003", brand=None), catalog_row(4, ean="0004", brand=None)],
+        search_responses=[("0001", T0, 200, _search("https://b.example/p/2")),
+                          ("0002", T0, 200, _search("https://none.example/p")),
+                          ("0003", T0, 429, None)],
+        crawled_pages=[("https://b.example/p/2", T0, 200, _page_with_brand("Lulu"))])
+    import os
+    from shelfwise.sources.tables import SCHEMAS
+    spark.createDataFrame([("0004", T0, "Old", "Produit Old"), ("0999", T0, None, None)],
+                          SCHEMAS["prior_resolutions"]).write.parquet(os.path.join(folder, "prior_resolutions.parquet"))
+    out = str(tmp_path / "results")
+    answer = {r.ean: (r.brand, r.reused) for r in W.reuse_resolved(spark, folder, results_dir=out).collect()}
+    assert answer == {"0001": ("Lulu", False), "0002": (None, False), "0003": (None, False), "0004": ("Old", True)}
+    stored = {r.ean: r.brand for r in spark.read.parquet(out).collect()}
+    # Prior rows stay; new hits and new misses are kept; the failed search (0003) is left out to be retried.
+    assert stored == {"0004": "Old", "0999": None, "0001": "Lulu", "0002": None}
