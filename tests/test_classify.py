@@ -117,3 +117,16 @@ def test_probabilities_sum_to_one(spark, small, model):
     for r in C.predict(model[1], cands).collect():
         for lvl in C.LEVELS:
             assert abs(float(np.sum(r[f"{lvl}_probs"])) - 1.0) < 1e-6
+
+
+def test_held_out_accuracy_beats_majority_class(spark, small):
+    from shelfwise.plans import classify as PC
+    got = {r.level: r for r in PC.evaluate_accuracy(spark, data_dir("sf0.001")).collect()}
+    tr = C.training_rows(small.labelled_products)
+    test = C.stratified_split(tr).where(F.col("split") == "test")
+    n = test.count()
+    assert n == math.ceil(0.2 * tr.count())
+    for lvl in C.LEVELS:
+        majority = test.groupBy(lvl).count().agg(F.max("count")).first()[0] / n
+        assert got[lvl].test_rows == n
+        assert got[lvl].accuracy > majority
