@@ -118,3 +118,31 @@ def test_extract_quantity_matches_python_rule(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "row_id int, designation string")
     got = [r.kg for r in with_pack_size(df, "designation", "kg").orderBy("row_id").collect()]
     assert got == [_pack_kg(v) for v in values]
+
+
+def _url(link):
+    from urllib.parse import urljoin
+    if link is None:
+        return None
+    if link == "":
+        return ""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.\-]*:", link):
+        return link
+    if link.startswith("//"):
+        return "https:" + link
+    return urljoin("https://", link)
+
+
+LINKS = st.one_of(
+    st.none(), st.just(""),
+    st.from_regex(r"\A(https?|ftp|mailto):[a-z/.?=&]{0,12}\Z"),
+    st.from_regex(r"\A//[a-z]{1,6}\.example/[a-z0-9/]{0,8}\Z"),
+    st.from_regex(r"\A(/|\?|#|\./|\.\./)?[a-z0-9/._?=#-]{0,12}\Z"),
+)
+
+
+@SETTINGS
+@given(st.lists(LINKS, min_size=1, max_size=60))
+def test_normalize_url(spark, values):
+    from shelfwise.functions.urls import normalize_url
+    assert _apply(spark, values, normalize_url) == [_url(v) for v in values]
