@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,30 @@ def token_code(token: str) -> int:
     return zlib.crc32(token.encode("utf-8", "surrogatepass"))
 
 
+def word_code(word: bytes) -> int:
+    """64-bit code of a word, the same on every machine."""
+    from xxhash import xxh3_64_intdigest
+
+    return xxh3_64_intdigest(word)
+
+
+def shingles(text: str | None, codes: Remembered, words: int = 5) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the runs of ``words`` words between white space.
+
+    A shorter text is one shingle; an empty, blank or null one has none.  ``codes`` remembers ``word_code``.
+    """
+    found = (text or "").encode("utf-8", "replace").split()
+    single = np.fromiter(map(codes.__getitem__, found), np.uint64, len(found))
+    n = min(words, len(single))
+    if not n:
+        return single
+    mixed = np.full(len(single) - n + 1, n, np.uint64)
+    for i in range(n):
+        mixed = (mixed ^ single[i:len(single) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed)
+
+
 def fold_of(ids: Column, folds: int) -> Column:
     """The part of 0 to ``folds`` - 1 that an id belongs to: crc32 of its text, modulo ``folds``."""
     return F.crc32(ids.cast("string").cast("binary")) % folds

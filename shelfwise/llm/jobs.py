@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import quality, toxicity
-from shelfwise.llm.common import fold_of
+from shelfwise.llm import decontamination, mixing, packing, quality, toxicity
+from shelfwise.llm.common import fold_of, stored
+from shelfwise.session import work_path
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -31,3 +34,25 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"),
                         quality.quality(F.col("text"), model, spark).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    return mixing.mix(stored(spark, docs, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Store the token ids of all documents, then read back where each one's are, how many, and their checksum."""
+    path = work_path(spark, "llm", "tokens", unique=True)
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packing.write(read(spark, tables_dir, "documents"), path, tokenizer)
+    return packing.read(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                                            F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and test item found in it; documents without any test item have no row."""
+    found = decontamination.items_found(spark, F.col("text"), read(spark, tables_dir, "benchmark"))
+    return (read(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
+            .select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.errors"))
