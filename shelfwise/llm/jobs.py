@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, mixing, packing, quality, toxicity
+from shelfwise.llm import decontamination, mixing, packing, quality, suffixes, toxicity, windows
 from shelfwise.llm.common import fold_of, stored
 from shelfwise.session import work_path
 
@@ -56,3 +56,15 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.items_found(spark, F.col("text"), read(spark, tables_dir, "benchmark"))
     return (read(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
             .select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.errors"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without the 35-word passages that occur more than once."""
+    cut = windows.without_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_later_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without the 50-byte strings that an earlier document has."""
+    cut = suffixes.first_copies(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
