@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, mixing, packing, quality, suffixes, toxicity, windows
+from shelfwise.llm import decontamination, mixing, packing, quality, similarity, suffixes, toxicity, windows
 from shelfwise.llm.common import fold_of, stored
 from shelfwise.session import work_path
 
@@ -39,7 +39,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    return mixing.mix(stored(spark, docs, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
+    sizes = stored(spark, docs, "sizes")
+    return mixing.take(sizes, mixing.mixing_plan(sizes)).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -47,6 +48,11 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer: str | None = No
     path = work_path(spark, "llm", "tokens", unique=True)
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packing.write(read(spark, tables_dir, "documents"), path, tokenizer)
+    return token_index(spark, path)
+
+
+def token_index(spark: SparkSession, path: str) -> DataFrame:
+    """Where each stored document's ids start, how many there are, and their checksum."""
     return packing.read(spark, path).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                                             F.crc32("ids").alias("ids_crc32"))
 
@@ -68,3 +74,9 @@ def without_later_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without the 50-byte strings that an earlier document has."""
     cut = suffixes.first_copies(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of similar texts that each document belongs to, and how many others are similar to it."""
+    docs = read(spark, tables_dir, "documents").where("doc_id is not null").select(F.col("doc_id").alias("key"), "text")
+    return similarity.similar(spark, docs).select(F.col("key").alias("doc_id"), F.col("class_key").alias("class_id"), "n_links")

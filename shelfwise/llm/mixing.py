@@ -76,18 +76,24 @@ def source_cuts(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
             .select("of", "rounds", F.col("key").alias("cut_key"), ((F.col("rest") - F.col("start")) / F.col("size")).alias("cut_share")))
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``taken`` to rows of doc_id, source and size.
+def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """One row per source: its size, its target and where its order of keys is cut.
 
-    ``taken`` is how much of the document the mix takes, repeats counted: at most ``most`` times its
-    size, rounded up to whole rounds.  The taken words of a source add up to its target, rounded down;
-    where several rows share the id and size at the cut, they share what is left.  Documents of size
-    0 and null give nothing.  The same rows give the same mix in every run.
+    ``docs`` has doc_id, source and size; null sizes count as 0.
+    """
+    targets = source_targets(docs.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size")), weights, share, most)
+    return (targets.join(source_cuts(docs, targets, seed), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+            .withColumnRenamed("source", "of"))
+
+
+def take(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``taken`` to ``docs`` (doc_id, source, size and others) by a ``mixing_plan``.
+
+    ``taken`` is how much of the document the mix takes, repeats counted: at most the target's rounds,
+    rounded up, times its size.  The taken amounts of a source add up to its target, rounded down; where
+    several rows share the id and size at the cut, they share what is left.  Documents of size 0 or null
+    give nothing.  The same rows give the same mix in every run.
     """
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share, most)
-    plan = targets.join(source_cuts(docs, targets, seed), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    plan = plan.withColumnRenamed("source", "of")
     key = mixing_key(seed)
     more = F.when(key < F.col("cut_key"), F.col("size")).when(key == F.col("cut_key"), F.round(F.col("size") * F.col("cut_share"))).otherwise(0)
     return (docs.join(plan, F.col("source").eqNullSafe(F.col("of")))
