@@ -66,10 +66,16 @@ def fold_of(ids: Column, folds: int) -> Column:
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared work folder and read it back.
 
-    This cuts the lineage at a place that outlives any executor.
+    This cuts the lineage at a place that outlives any executor, so the shuffle files behind it are
+    deleted once it is written.
     """
-    path = work_path(spark, "llm", name, unique=True)
-    df.write.parquet(path)
+    path, cleanup = work_path(spark, "llm", name, unique=True), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

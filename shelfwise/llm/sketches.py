@@ -54,12 +54,12 @@ def _read(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), ">u8").astype(np.uint64)
 
 
-@F.pandas_udf(T.StringType())
-def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Fingerprint of each whole text: its kept hashes in ascending order; null counts as empty."""
-    codes = Remembered(word_code)
-    for texts in batches:
-        yield texts.map(lambda t: _write(kept(shingles(t, codes))), na_action=None).astype(object)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def fingerprints(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+    """Fingerprints of the whole texts in one or more columns: the kept hashes in ascending order; null counts as empty."""
+    codes = Remembered(word_code, 200_000)
+    for columns in batches:
+        yield pd.Series([[_write(kept(shingles(t, codes))) for t in row] for row in zip(*columns, strict=True)], dtype=object)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -33,10 +33,10 @@ def expand(packed: list[bytes], kind: type) -> np.ndarray:
         np.ascontiguousarray(np.frombuffer(zstandard.decompress(x), np.uint8).reshape(size, -1).T).view(kind).ravel() for x in packed])
 
 
-def groups_for(docs: DataFrame) -> int:
-    """A power of two that grows with the amount of text."""
+def groups_for(docs: DataFrame, group_chars: int = GROUP_CHARS) -> int:
+    """A power of two that grows with the amount of text, so that a group has about ``group_chars`` characters."""
     chars = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    return 1 << max(4, (chars // GROUP_CHARS).bit_length())
+    return 1 << max(4, (chars // group_chars).bit_length())
 
 
 def places(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, parts: int) -> pd.DataFrame:

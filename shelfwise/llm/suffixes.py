@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import spans
+from shelfwise.llm.common import stored
 
 LENGTH = 50
 #: Bytes of the short strings whose least hash names the group.
 SEED = 16
 BLOCK_BYTES = 1 << 21
+#: Characters of text whose pieces one group gets: pieces that travel together compress better.
+GROUP_CHARS = 1 << 24
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -90,7 +93,7 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has key and text.  Equal pieces of a block of texts are sent once, for the first document,
     so a passage of very many documents is no heavier than another.
     """
-    groups = spans.groups_for(docs)
+    groups = spans.groups_for(docs, GROUP_CHARS)
     shift = np.uint64(64 - (groups - 1).bit_length())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,4 +179,5 @@ def first_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Null ids count as the last.  Rows that repeat an id are copies and lose nothing to each other.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return spans.cut_out(docs, key, later_copies(docs.select(key.alias("key"), "text"), length), words=False)
+    found = stored(docs.sparkSession, later_copies(docs.select(key.alias("key"), "text"), length), "copies")
+    return spans.cut_out(docs, key, found, words=False)

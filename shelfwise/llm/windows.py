@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import spans
-from shelfwise.llm.common import Remembered, word_code
+from shelfwise.llm.common import Remembered, stored, word_code
 
 WINDOW = 35
 BLOCK_WORDS = 1 << 20
@@ -108,4 +108,5 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     than the window lose none.  Repeated rows are copies of each other.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
-    return spans.cut_out(docs, key, repeated(docs.select(key.alias("key"), "text"), window), words=True)
+    found = stored(docs.sparkSession, repeated(docs.select(key.alias("key"), "text"), window), "repeated")
+    return spans.cut_out(docs, key, found, words=True)
