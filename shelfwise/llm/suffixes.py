@@ -27,7 +27,9 @@ LENGTH = 50
 SEED = 16
 BLOCK_BYTES = 1 << 21
 #: Characters of text whose pieces one group gets: pieces that travel together compress better.
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 23
+#: Places that are compared at once.
+SLICE = 1 << 19
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -87,6 +89,26 @@ def pieces(texts: list[tuple[int, int, bytes]], length: int = LENGTH) -> pd.Data
                          "size": np.diff(np.append(new, len(places))) + length - 1, "seed": seeds[new] * _C})
 
 
+def matches(data: bytes, doc: np.ndarray, start: np.ndarray, at: np.ndarray, size: np.ndarray,
+            length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and size of each stretch of the pieces ``data[at:at + size]`` that an earlier document has."""
+    text = np.frombuffer(b"".join([data[a:a + s] for a, s in zip(at.tolist(), size.tolist(), strict=True)]), np.uint8)
+    n = size - length + 1
+    of = np.repeat(np.arange(len(doc)), n)
+    within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    place = (np.cumsum(size) - size)[of] + within
+    # Most places match nothing: hashes rule those out before any text is sorted.
+    hashes = rolling(text, place, length)
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    maybe = np.sort(order[np.append(same, False) | np.append(False, same)])
+    covered = maybe[has_earlier(text, place[maybe], doc[of[maybe]], length)] if len(maybe) else maybe
+    new = np.append(True, (covered[1:] != covered[:-1] + 1) | (of[covered[1:]] != of[covered[:-1]]))[:len(covered)]
+    begin = covered[new]
+    sizes = np.diff(np.append(np.flatnonzero(new), len(covered))) + length - 1
+    return doc[of[begin]], start[of[begin]] + within[begin], sizes
+
+
 def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes (key, starts, ends) covered by strings of ``length`` bytes that also start in a document of smaller key.
 
@@ -142,31 +164,24 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return known
         doc, start, size, seed = (spans.expand(list(rows[n][new]), k) for n, k in (
             ("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("seeds", np.uint32)))
-        data = np.frombuffer(b"".join(zstandard.decompress(x) for x in rows["texts"][new]), np.uint8)
+        data = b"".join(zstandard.decompress(x) for x in rows["texts"][new])
         size = size.astype(np.int64)
         at = np.cumsum(size) - size
         # Only pieces whose seed another document has too can hold a match.
         order = np.lexsort((doc, seed))
         first = np.append(True, seed[order][1:] != seed[order][:-1])
-        run = np.cumsum(first) - 1
         last = np.append(np.flatnonzero(first)[1:], len(order)) - 1
-        shared = np.zeros(len(doc), bool)
-        shared[order] = (doc[order][first] != doc[order][last])[run]
-        doc, start, size, at = doc[shared], start[shared], size[shared], at[shared]
-        n = size - length + 1
-        of = np.repeat(np.arange(len(doc)), n)
-        within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-        place = at[of] + within
-        # Most of their places still match nothing: hashes rule those out before any sorting of text.
-        hashes = rolling(data, place, length)
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        maybe = np.sort(order[np.append(same, False) | np.append(False, same)]) if len(order) else order
-        covered = maybe[has_earlier(data, place[maybe], doc[of[maybe]], length)]
-        runs = np.append(True, (covered[1:] != covered[:-1] + 1) | (of[covered[1:]] != of[covered[:-1]]))[:len(covered)]
-        begin = covered[runs]
-        sizes = np.diff(np.append(np.flatnonzero(runs), len(covered))) + length - 1
-        return pd.concat([spans.places(doc[of[begin]], start[of[begin]] + within[begin], sizes[:len(begin)], groups), known])
+        run = np.cumsum(first) - 1
+        shared = (doc[order][first] != doc[order][last])[run]
+        order, run = order[shared], run[shared]
+        # Pieces of one seed stay together; seeds are compared a slice at a time, to bound the memory.
+        done = np.cumsum(size[order] - length + 1) // SLICE
+        new_run = np.flatnonzero(np.append(True, run[1:] != run[:-1])[:len(run)])
+        cuts = new_run[1:][done[new_run[1:]] != done[new_run[:-1]]]
+        found = [matches(data, doc[x], start[x], at[x], size[x], length) for x in np.split(order, cuts) if len(x)]
+        if not found:
+            return known
+        return pd.concat([spans.places(*map(np.concatenate, zip(*found, strict=True)), groups), known])
 
     sent = docs.select("key", "text").mapInPandas(cut, f"{spans.PLACES}, seeds binary, texts binary")
     return spans.united(sent.groupBy("part").applyInPandas(compare, spans.PLACES))
