@@ -29,7 +29,7 @@ BLOCK_BYTES = 1 << 21
 #: Characters of text whose pieces one group gets: pieces that travel together compress better.
 GROUP_CHARS = 1 << 23
 #: Places that are compared at once.
-SLICE = 1 << 19
+SLICE = 1 << 18
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -70,49 +70,59 @@ def least_seeds(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return x
 
 
-def pieces(texts: list[tuple[int, int, bytes]], length: int = LENGTH) -> pd.DataFrame:
-    """Cut ``texts`` (document, offset, bytes) where the named group changes: doc, start, at, size, seed, data offset."""
-    sizes = np.array([len(t) for _, _, t in texts])
-    ends = np.cumsum(sizes)
-    data = np.frombuffer(b"".join(t for _, _, t in texts), np.uint8)
-    seeds = least_seeds(data, length)
-    whole = np.ones(len(data), bool)
-    for k in range(1, length):
-        whole[ends - k] = False
-    places = np.flatnonzero(whole[:len(seeds)])
-    seeds = seeds[places]
-    new = np.flatnonzero(np.append(True, (seeds[1:] != seeds[:-1]) | (places[1:] != places[:-1] + 1)))
-    at = places[new]
-    of = np.searchsorted(ends, at, side="right")
-    return pd.DataFrame({"doc": np.array([d for d, _, _ in texts], np.int64)[of],
-                         "start": at - (ends - sizes)[of] + np.array([o for _, o, _ in texts])[of], "at": at,
-                         "size": np.diff(np.append(new, len(places))) + length - 1, "seed": seeds[new] * _C})
-
-
-def matches(data: bytes, doc: np.ndarray, start: np.ndarray, at: np.ndarray, size: np.ndarray,
+def stretches(places: np.ndarray, texts: np.ndarray, length: int, seeds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where ascending ``places`` stop following each other in one text with one seed: first of each stretch, bytes it covers."""
+    new = (places[1:] != places[:-1] + 1) | (texts[1:] != texts[:-1])
+    if seeds is not None:
+        new |= seeds[1:] != seeds[:-1]
+    first = np.flatnonzero(np.append(True, new)[:len(places)])
+    return first, np.diff(np.append(first, len(places))) + length - 1
+
+
+def in_later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same hash."""
+    order = np.argsort(hashes)
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
+    later = np.zeros(len(hashes), bool)
+    if len(order):
+        later[order] = docs[order] > np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return later
+
+
+def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray, size: np.ndarray,
             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, start and size of each stretch of the pieces ``data[at:at + size]`` that an earlier document has."""
-    text = np.frombuffer(b"".join([data[a:a + s] for a, s in zip(at.tolist(), size.tolist(), strict=True)]), np.uint8)
     n = size - length + 1
     of = np.repeat(np.arange(len(doc)), n)
-    within = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-    place = (np.cumsum(size) - size)[of] + within
-    # Most places match nothing: hashes rule those out before any text is sorted.
-    hashes = rolling(text, place, length)
+    place = np.arange(len(of)) + np.repeat(at - (np.cumsum(n) - n), n)
+    # Most places match nothing: hashes, a slice of pieces at a time, rule those out before any text is sorted.
+    hashes = np.concatenate([rolling(data[at[x[0]]:at[x[-1]] + size[x[-1]]], place[a:b] - at[x[0]], length)
+                             for x, a, b in slices(np.cumsum(n) - n, len(of))])
     order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    maybe = np.sort(order[np.append(same, False) | np.append(False, same)])
-    covered = maybe[has_earlier(text, place[maybe], doc[of[maybe]], length)] if len(maybe) else maybe
-    new = np.append(True, (covered[1:] != covered[:-1] + 1) | (of[covered[1:]] != of[covered[:-1]]))[:len(covered)]
-    begin = covered[new]
-    sizes = np.diff(np.append(np.flatnonzero(new), len(covered))) + length - 1
-    return doc[of[begin]], start[of[begin]] + within[begin], sizes
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    first = np.flatnonzero(new)
+    often = np.repeat(np.diff(np.append(first, len(order))) > 1, np.diff(np.append(first, len(order))))
+    order, new = order[often], new[often]
+    # Equal strings have equal hashes, so each slice of hashes can be sorted alone.
+    covered = [x[has_earlier(data, place[x], doc[of[x]], length)] for x in
+               (order[a:b] for _, a, b in slices(np.flatnonzero(new), len(order)))]
+    covered = np.sort(np.concatenate([np.empty(0, np.int64), *covered]))
+    begin, sizes = stretches(place[covered], of[covered], length)
+    begin = covered[begin]
+    return doc[of[begin]], start[of[begin]] + place[begin] - at[of[begin]], sizes
+
+
+def slices(starts: np.ndarray, end: int) -> list[tuple[np.ndarray, int, int]]:
+    """Cut groups that begin at ``starts`` into slices of about ``SLICE`` members: the groups, first member, end."""
+    cuts = np.flatnonzero(np.diff(starts // SLICE)) + 1
+    groups = [x for x in np.split(np.arange(len(starts)), cuts) if len(x)]
+    return [(x, int(starts[x[0]]), int(starts[x[-1] + 1]) if x[-1] + 1 < len(starts) else end) for x in groups]
 
 
 def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes (key, starts, ends) covered by strings of ``length`` bytes that also start in a document of smaller key.
 
-    ``docs`` has key and text.  Equal pieces of a block of texts are sent once, for the first document,
+    ``docs`` has key and text.  What a block of texts has more than once is sent for its first document only,
     so a passage of very many documents is no heavier than another.
     """
     groups = spans.groups_for(docs, GROUP_CHARS)
@@ -124,15 +134,24 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         block, held = [], 0
 
         def rows(block):
-            found, data = pieces(block, length), b"".join(t for _, _, t in block)
-            doc, start, at, size, seed = (found[n].to_numpy() for n in ("doc", "start", "at", "size", "seed"))
-            text = rolling(np.frombuffer(data, np.uint8), at, size)
-            order = np.lexsort((doc, text))
-            new = np.append(True, text[order][1:] != text[order][:-1])
-            later = np.empty(len(doc), bool)
-            later[order] = doc[order] > doc[order][new][np.cumsum(new) - 1]
-            yield spans.places(doc[later], start[later], size[later], groups).assign(seeds=None, texts=None)
-            sent = np.flatnonzero(~later)
+            data = b"".join(t for _, _, t in block)
+            text, ends = np.frombuffer(data, np.uint8), np.cumsum([len(t) for _, _, t in block])
+            whole = np.ones(len(text), bool)  # strings that don't run into the next text
+            for k in range(1, length):
+                whole[ends - k] = False
+            places = np.flatnonzero(whole[:len(text) - length + 1])
+            of = np.searchsorted(ends, places, side="right")
+            docs = np.array([d for d, _, _ in block], np.int64)
+            offsets = np.array([o for _, o, _ in block]) - np.append(0, ends[:-1])
+            later = in_later(rolling(text, places, length), docs[of])
+            first, sizes = stretches(places[later], of[later], length)
+            at, by = places[later][first], of[later][first]
+            yield spans.places(docs[by], at + offsets[by], sizes, groups).assign(seeds=None, texts=None)
+            places, of = places[~later], of[~later]
+            seed = least_seeds(text, length)[places]
+            first, size = stretches(places, of, length, seed)
+            at, by, seed = places[first], of[first], seed[first] * _C
+            doc, start, sent = docs[by], at + offsets[by], np.arange(len(at))
             sent = sent[np.argsort((seed[sent] >> shift).astype(np.int32), kind="stable")]
             there, first = np.unique(seed[sent] >> shift, return_index=True)
             # With the group's own bits, three more bytes of the seed tell the few seeds of a group apart.
@@ -164,24 +183,18 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             return known
         doc, start, size, seed = (spans.expand(list(rows[n][new]), k) for n, k in (
             ("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("seeds", np.uint32)))
-        data = b"".join(zstandard.decompress(x) for x in rows["texts"][new])
+        data = np.frombuffer(b"".join(zstandard.decompress(x) for x in rows["texts"][new]), np.uint8)
         size = size.astype(np.int64)
         at = np.cumsum(size) - size
         # Only pieces whose seed another document has too can hold a match.
         order = np.lexsort((doc, seed))
         first = np.append(True, seed[order][1:] != seed[order][:-1])
         last = np.append(np.flatnonzero(first)[1:], len(order)) - 1
-        run = np.cumsum(first) - 1
-        shared = (doc[order][first] != doc[order][last])[run]
-        order, run = order[shared], run[shared]
-        # Pieces of one seed stay together; seeds are compared a slice at a time, to bound the memory.
-        done = np.cumsum(size[order] - length + 1) // SLICE
-        new_run = np.flatnonzero(np.append(True, run[1:] != run[:-1])[:len(run)])
-        cuts = new_run[1:][done[new_run[1:]] != done[new_run[:-1]]]
-        found = [matches(data, doc[x], start[x], at[x], size[x], length) for x in np.split(order, cuts) if len(x)]
-        if not found:
+        shared = np.sort(order[(doc[order][first] != doc[order][last])[np.cumsum(first) - 1]])
+        if not len(shared):
             return known
-        return pd.concat([spans.places(*map(np.concatenate, zip(*found, strict=True)), groups), known])
+        found = matches(data, *(x[shared] for x in (doc, start, at, size)), length)
+        return pd.concat([spans.places(*found, groups), known])
 
     sent = docs.select("key", "text").mapInPandas(cut, f"{spans.PLACES}, seeds binary, texts binary")
     return spans.united(sent.groupBy("part").applyInPandas(compare, spans.PLACES))
