@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strip_ws
 
-_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+$"
+_EXPONENT = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d{1,9})$"
+
+
+def _integer(s: Column) -> Column:
+    """Digits of the integer that a number in exponent form denotes, or null; no width is assumed."""
+    sign, whole, decimals, exponent = (F.regexp_extract(s, _EXPONENT, i) for i in range(1, 5))
+    decimals = F.regexp_replace(decimals, "0+$", "")
+    digits, shift = F.concat(whole, decimals), exponent.try_cast("int") - F.length(decimals)
+    kept = F.greatest(F.length(digits) + shift, F.lit(0))
+    moved = (F.when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), shift)))
+             .when(F.substring(digits, kept + 1, F.length(digits)).rlike("^0*$"), F.substring(digits, F.lit(1), kept)))
+    plain = F.regexp_replace(moved, "^0+", "")
+    return F.when(plain == "", "0").when(sign != "-", plain)
 
 
 def normalize_key(col: Column) -> Column:
@@ -20,8 +32,6 @@ def normalize_key(col: Column) -> Column:
     Leading zeros still present are kept.
     """
     s = strip_ws(col)
-    exact = s.try_cast("decimal(28,8)")
-    from_exponent = F.when(exact % 1 == 0, exact.cast("decimal(20,0)").cast("string"))
     plain = F.regexp_replace(s, r"\.0$", "")
-    key = F.when(s.rlike(_EXPONENT), from_exponent).otherwise(plain)
+    key = F.when(s.rlike(_EXPONENT) & s.rlike(r"^[+-]?\.?\d"), _integer(s)).otherwise(plain)
     return F.when(key == "", F.lit(None).cast("string")).otherwise(key)

@@ -29,72 +29,47 @@ TITLE_BRAND_PATTERN = (rf"(?iU)(?:marque|brand){WS_CLASS}*[:\x{{ff1a}}]{WS_CLASS
 SOURCES = ("jsonld", "meta", "microdata", "title")
 
 
-def _brand_value(value):
-    if isinstance(value, dict):
-        for key in BRAND_NAME_KEYS:
-            if value.get(key):
-                return value.get(key)
+def stated_brand(node: dict) -> str | None:
+    """The brand that a product or offer itself states, stripped; None if the node states none or is something else."""
+    types = node["@type"] if isinstance(node.get("@type"), list) else [node.get("@type")]
+    if not {t.lower() for t in types if isinstance(t, str)}.intersection(BRAND_NODE_TYPES):
         return None
-    if isinstance(value, str):
-        return value
-    return None
-
+    stated = []
+    for key in BRAND_KEYS:
+        value = node.get(key)
+        stated += map(value.get, BRAND_NAME_KEYS) if isinstance(value, dict) else [value] if isinstance(value, str) else []
+    return next((str(name).strip() for name in stated if name), None)
 
-def _node_types(node: dict) -> list[str]:
-    types = node.get("@type")
-    if isinstance(types, str):
-        return [types.lower()]
-    if isinstance(types, list):
-        return [t.lower() for t in types if isinstance(t, str)]
-    return []
 
+def first_brand(value) -> str | None:
+    """First brand in a parsed JSON-LD value, in document order, however deeply it is nested.
 
-def jsonld_brand(node):
-    """First brand of a Product or Offer node in a parsed JSON-LD value, depth first.
-
-    Returns the stripped name, ``''`` when a qualifying node names a blank
-    brand (which ends the search below that node, not among its siblings),
-    or None.
+    A node that states a blank brand is passed over with all that it holds.
     """
-    if isinstance(node, list):
-        for element in node:
-            name = jsonld_brand(element)
-            if name:
-                return name
-        return None
-    if not isinstance(node, dict):
-        return None
-    if any(t in BRAND_NODE_TYPES for t in _node_types(node)):
-        for key in BRAND_KEYS:
-            if key in node:
-                name = _brand_value(node[key])
-                if name:
-                    return str(name).strip()
-    for value in node.values():
-        if isinstance(value, (dict, list)):
-            name = jsonld_brand(value)
-            if name:
-                return name
+    waiting = [value]
+    while waiting:
+        node = waiting.pop()
+        inner = []
+        if isinstance(node, list):
+            inner = node
+        elif isinstance(node, dict):
+            brand = stated_brand(node)
+            if brand:
+                return brand
+            inner = node.values() if brand is None else []
+        waiting.extend(reversed([x for x in inner if isinstance(x, (dict, list))]))
     return None
 
 
 def brand_from_blocks(blocks) -> str | None:
     """Brand of a page from its JSON-LD blocks, tried in page order; invalid blocks are skipped."""
-    if blocks is None:
-        return None
-    for text in blocks:
+    for text in blocks if blocks is not None else ():
         try:
-            data = json.loads(text or "")
-        except (ValueError, RecursionError):
+            name = first_brand(json.loads(text or ""))
+        except (ValueError, RecursionError):  # the JSON parser's own depth limit
             continue
-        if not data:
-            continue
-        try:
-            name = jsonld_brand(data)
-        except RecursionError:
-            name = None
         if name:
-            return name.strip() or None
+            return name
     return None
 
 

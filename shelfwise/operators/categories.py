@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.missing import (BRAND_PLACEHOLDER, CATEGORY_PLACEHOLDER, DESIGNATION_PLACEHOLDER,
                                          canonical_cell)
-from shelfwise.operators.joins import dimension_join
 
 # Catalogue column -> taxonomy level holding its codes.
 CATEGORY_LEVELS = {"family": "famille", "subfamily": "sous-famille", "segment": "segment"}
@@ -29,7 +28,7 @@ def decode_categories(catalog: DataFrame, taxonomy: DataFrame, levels: dict[str,
     For every numeric column of ``levels`` the code is truncated to an integer
     and looked up in the taxonomy rows of its level; an unknown code (9999
     included) becomes null and null stays null.  Text columns are left alone.
-    Each level is a small broadcast dimension, so the catalogue never shuffles.
+    The taxonomy is small, so the optimizer can send it to every task.
     """
     levels = levels or CATEGORY_LEVELS
     if validate:
@@ -41,8 +40,8 @@ def decode_categories(catalog: DataFrame, taxonomy: DataFrame, levels: dict[str,
             continue
         names = (taxonomy.where(F.col("level") == level)
                  .select(F.col("code").alias("__code"), F.col("name").alias("__name")))
-        out = (out.withColumn("__code", F.col(column).cast("double").cast("long"))
-               .transform(lambda d: dimension_join(d, names, "__code", "left"))
+        out = (out.withColumn("__code", F.col(column).cast("long"))
+               .join(names, "__code", "left")
                .withColumn(column, F.col("__name"))
                .drop("__code", "__name"))
     return out

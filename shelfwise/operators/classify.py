@@ -40,9 +40,8 @@ TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 # Hash buckets used to rank rows within a family without one task per family.
 SPLIT_BUCKETS = 1024
-# Fewest training rows per partition: below this, shipping each partition's
-# gradient costs more than computing it.
-MIN_ROWS_PER_TRAINING_PARTITION = 5000
+# Category paths that a row is scored against at once.
+PATHS_AT_ONCE = 256
 
 
 def text_terms(designation) -> F.Column:
@@ -99,23 +98,7 @@ def _index_labels(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
     return df
 
 
-def training_partitions(features: DataFrame, rows: int) -> DataFrame:
-    """Lay the training features out for the L-BFGS passes.
-
-    Each partition sends one dense gradient (classes x features doubles) per
-    iteration, so a partition must hold enough rows to be worth it: at least
-    ``MIN_ROWS_PER_TRAINING_PARTITION``, and never more partitions than task
-    slots (each step is one wave of tasks).
-    """
-    slots = features.sparkSession.sparkContext.defaultParallelism
-    want = max(1, min(slots, math.ceil(rows / MIN_ROWS_PER_TRAINING_PARTITION)))
-    have = features.rdd.getNumPartitions()
-    if have == want:
-        return features
-    return features.coalesce(want) if have > want else features.repartition(want)
-
-
-def train_models(training: DataFrame, max_iter: int = 100, num_features: int = NUM_FEATURES) -> PipelineModel:
+def train_models(training: DataFrame, max_iter: int = 1000, num_features: int = NUM_FEATURES) -> PipelineModel:
     """Fit the three classifiers on shared features; returns one model holding labels and weights.
 
     ``regParam = 1/n`` with standardization off matches an L2 penalty of
@@ -126,28 +109,22 @@ def train_models(training: DataFrame, max_iter: int = 100, num_features: int = N
     featurizer = Pipeline(stages=feature_stages(num_features)).fit(data)
     features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS])
     n = training.count()
-    features = training_partitions(features, n).persist()
-    depth = 2 if features.rdd.getNumPartitions() <= 256 else 3
-    try:
-        stages = list(featurizer.stages)
-
-        def fit(lvl):
-            lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
-                                    probabilityCol=f"{lvl}_prob", rawPredictionCol=f"{lvl}_raw",
-                                    family="multinomial", maxIter=max_iter, regParam=1.0 / max(n, 1),
-                                    elasticNetParam=0.0, standardization=False, tol=1e-6,
-                                    aggregationDepth=depth)
-            return lr.fit(features)
-
-        # The three fits are independent: submit them as concurrent Spark jobs
-        # so each L-BFGS step of one level overlaps those of the others.
-        with ThreadPoolExecutor(max_workers=len(LEVELS)) as pool:
-            stages.extend(pool.map(fit, LEVELS))
-        for lvl in LEVELS:
-            stages.append(IndexToString(inputCol=f"{lvl}_pred", outputCol=f"{lvl}_label", labels=vocab[lvl]))
-        return PipelineModel(stages=stages)
-    finally:
-        features.unpersist()
+    stages = list(featurizer.stages)
+
+    def fit(lvl):
+        lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
+                                probabilityCol=f"{lvl}_prob", rawPredictionCol=f"{lvl}_raw",
+                                family="multinomial", maxIter=max_iter, regParam=1.0 / max(n, 1),
+                                elasticNetParam=0.0, standardization=False, tol=1e-4)
+        return lr.fit(features)
+
+    # The three fits are independent: submit them as concurrent Spark jobs
+    # so each L-BFGS step of one level overlaps those of the others.
+    with ThreadPoolExecutor(max_workers=len(LEVELS)) as pool:
+        stages.extend(pool.map(fit, LEVELS))
+    for lvl in LEVELS:
+        stages.append(IndexToString(inputCol=f"{lvl}_pred", outputCol=f"{lvl}_label", labels=vocab[lvl]))
+    return PipelineModel(stages=stages)
 
 
 def model_vocabularies(model: PipelineModel) -> dict[str, list[str]]:
@@ -256,30 +233,22 @@ def confident_labels(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("row_id", F.explode(F.array(*entries)).alias("e")).select("row_id", "e.*")
 
 
-def distinct_paths(training: DataFrame, max_paths: int = 200_000) -> list[tuple[str, str, str]]:
-    """Distinct (family, subfamily, segment) label triples of the training rows, in code-point order.
-
-    The list is bounded by the label vocabularies; it is checked against
-    ``max_paths`` before it is shipped to executors.
-    """
-    triples = training.select(*LEVELS).distinct()
-    rows = triples.limit(max_paths + 1).collect()
-    if len(rows) > max_paths:
-        raise ValueError(f"more than {max_paths} distinct category paths")
-    return sorted((r.family, r.subfamily, r.segment) for r in rows)
+def distinct_paths(training: DataFrame) -> list[tuple[str, str, str]]:
+    """Distinct (family, subfamily, segment) label triples of the training rows, in code-point order."""
+    return sorted((r.family, r.subfamily, r.segment) for r in training.select(*LEVELS).distinct().toLocalIterator())
 
 
 def consistent_paths(scored: DataFrame, paths: list[tuple[str, str, str]],
                      vocab: dict[str, list[str]]) -> DataFrame:
     """Per row, the training path with the highest product of its three level probabilities.
 
-    Every row scores the same fixed list of paths, a dense (rows x paths)
-    product that numpy evaluates per Arrow batch; no row is paired with paths
-    through a join.  The path list travels with the function, not inside the
-    query plan.  Ties go to the first path in code-point order.
+    Every row scores the same list of paths, ``PATHS_AT_ONCE`` at a time with the
+    best so far kept, so memory doesn't grow with the list; no row is paired with
+    paths through a join.  A label that the model doesn't know has probability 0.
+    Ties go to the first path in code-point order.
     """
     pos = {lvl: {label: i for i, label in enumerate(vocab[lvl])} for lvl in LEVELS}
-    index = [np.array([pos[lvl][p[k]] for p in paths], dtype=np.int64) for k, lvl in enumerate(LEVELS)]
+    index = [np.array([pos[lvl].get(p[k], -1) for p in paths], dtype=np.int64) for k, lvl in enumerate(LEVELS)]
     names = [np.array([p[k] for p in paths], dtype=object) for k in range(len(LEVELS))]
     out_type = T.StructType([T.StructField(lvl, T.StringType()) for lvl in LEVELS])
 
@@ -287,8 +256,15 @@ def consistent_paths(scored: DataFrame, paths: list[tuple[str, str, str]],
     def best_path(pf: pd.Series, ps: pd.Series, pg: pd.Series) -> pd.DataFrame:
         if len(pf) == 0:
             return pd.DataFrame({lvl: pd.Series([], dtype=object) for lvl in LEVELS})
-        f, s_, g = (np.stack(col.to_numpy()) for col in (pf, ps, pg))
-        best = np.argmax(f[:, index[0]] * s_[:, index[1]] * g[:, index[2]], axis=1)
+        # The last column stands for labels that the model doesn't know.
+        f, s_, g = (np.pad(np.stack(col.to_numpy()), ((0, 0), (0, 1))) for col in (pf, ps, pg))
+        best, top, rows = np.zeros(len(f), np.int64), np.full(len(f), -1.0), np.arange(len(f))
+        for start in range(0, len(paths), PATHS_AT_ONCE):
+            a, b, c = (x[start:start + PATHS_AT_ONCE] for x in index)
+            scores = f[:, a] * s_[:, b] * g[:, c]
+            here = scores.argmax(axis=1)
+            better = scores[rows, here] > top
+            best[better], top[better] = here[better] + start, scores[rows, here][better]
         return pd.DataFrame({lvl: names[k][best] for k, lvl in enumerate(LEVELS)})
 
     return (scored.withColumn("__best", best_path("family_probs", "subfamily_probs", "segment_probs"))

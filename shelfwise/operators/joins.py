@@ -2,33 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough_to_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count at most ``row_limit + 1`` rows of ``df`` to prove a broadcast bound."""
-    return df.limit(row_limit + 1).count() <= row_limit
-
-
-def dimension_join(left: DataFrame, right: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``left`` to a dimension (a taxonomy, a label vocabulary).
-
-    The dimension is broadcast only after a bounded count proves it holds at
-    most ``row_limit`` rows; otherwise the plan is left to the optimizer.
-    Data-sized lookups (responses, pages) use plain joins instead: adaptive
-    execution measures their shuffled size at run time and broadcasts them
-    only when they are actually small, and splits hot keys otherwise.
-    """
-    if small_enough_to_broadcast(right, row_limit):
-        right = F.broadcast(right)
-    return left.join(right, on, how)
-
-
 def selective_key(needs, key, row_id) -> "F.Column":
     """Join key that only lets rows needing a lookup match.
 

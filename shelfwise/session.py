@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,12 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "shelfwise",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "shelfwise",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra_conf or {})}.items():
+    own = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for key, value in {**RECOMMENDED_CONF, **own, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -61,13 +60,7 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     With ``unique`` a fresh sub-folder is used, so concurrent runs never
     overwrite each other.
     """
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    pieces = [base, "shelfwise", *parts]
-    if unique:
-        pieces.append(uuid.uuid4().hex)
-    return os.path.join(*pieces) if "://" not in base else "/".join(pieces)
+    return "/".join([checkpoint_dir(spark), "shelfwise", *parts, *([uuid.uuid4().hex] if unique else [])])
 
 
 def ship_package_code() -> None:

@@ -1,28 +1,54 @@
 """Decoders of stored service answers: product-database records and web-search results.
 
-Bodies are parsed with Spark's VARIANT functions, which keep JSON value types:
-a field counts only when it has the expected JSON type (a numeric
-``product_name`` is not a name).  Invalid or truncated JSON decodes to null and
-never fails a job.
+Bodies are parsed strictly, one Arrow batch at a time, and only the wanted fields are returned.  A field
+counts only when it has the expected JSON type (a numeric ``product_name`` is not a name).  Invalid or
+truncated JSON decodes to null and never fails a job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.text import strip_ws
 
-_NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+def _parsed(body: str | None) -> dict:
+    """The object that a body holds; empty for other values and anything that is not valid JSON."""
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        value = json.loads(body or "", parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return {}
+    return value if isinstance(value, dict) else {}
+
+
+def _text(value) -> str | None:
+    return value if isinstance(value, str) else None
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+@F.pandas_udf(T.StructType().add("found", "boolean").add("product_name", "string").add("brands", "string"))
+def _product(bodies: pd.Series) -> pd.DataFrame:
+    rows = []
+    for answer in map(_parsed, bodies):
+        status, product = answer.get("status"), answer.get("product")
+        found = not isinstance(status, bool) and status == 1
+        product = product if found and isinstance(product, dict) else {}
+        rows.append((found, _text(product.get("product_name")), _text(product.get("brands"))))
+    return pd.DataFrame(rows, columns=["found", "product_name", "brands"])
 
 
-def _json_string(v: Column, path: str) -> Column:
-    """The value at ``path`` when it is a JSON string, else null."""
-    return F.when(_json_type(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _links(bodies: pd.Series) -> pd.Series:
+    """The link of every result, null where it is absent or no text."""
+    items = [a.get("items") for a in map(_parsed, bodies)]
+    return pd.Series([[_text(i.get("link")) if isinstance(i, dict) else None for i in x] if isinstance(x, list) else [] for x in items],
+                     dtype=object)
 
 
 def latest_per_key(responses: DataFrame, key: str, order: tuple[str, ...] = ("fetched_at", "body")) -> DataFrame:
@@ -45,15 +71,7 @@ def product_records(responses: DataFrame) -> DataFrame:
     (brands are not split on commas), else null.
     """
     latest = latest_per_key(responses.select(strip_ws(F.col("ean")).alias("ean"), "fetched_at", "body"), "ean")
-    v = F.col("v")
-    status_type = _json_type(v, "$.status")
-    status_is_one = ((status_type.rlike(_NUMBER_TYPES) & (F.try_variant_get(v, "$.status", "double") == 1.0))
-                     | ((status_type == "BOOLEAN") & F.try_variant_get(v, "$.status", "boolean")))
-    found = F.coalesce(status_is_one, F.lit(False))
-    return (latest.withColumn("v", F.try_parse_json("body"))
-            .select("ean", found.alias("found"),
-                    F.when(found, _json_string(v, "$.product.product_name")).alias("product_name"),
-                    F.when(found, _json_string(v, "$.product.brands")).alias("brands")))
+    return latest.select("ean", _product("body").alias("p")).select("ean", "p.*")
 
 
 def clamp_num(num: int) -> int:
@@ -72,8 +90,6 @@ def search_hits(responses: DataFrame, num: int = 3) -> DataFrame:
     ok = responses.where(F.col("http_status") == 200).select(
         strip_ws(F.col("ean")).alias("ean"), "fetched_at", "body")
     latest = latest_per_key(ok, "ean")
-    items = F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>")
-    return (latest.select("ean", F.posexplode(F.slice(F.coalesce(items, F.array()), 1, num)).alias("pos", "item"))
-            .select("ean", (F.col("pos") + 1).cast("int").alias("rank"),
-                    _json_string(F.col("item"), "$.link").alias("link"))
+    return (latest.select("ean", F.posexplode(F.slice(_links("body"), 1, num)).alias("pos", "link"))
+            .select("ean", (F.col("pos") + 1).cast("int").alias("rank"), "link")
             .where(F.col("link").isNotNull() & (F.col("link") != "")))

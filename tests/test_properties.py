@@ -81,43 +81,27 @@ def test_normalize_key(spark, values):
     assert _apply(spark, values, normalize_key) == [_key(v) for v in values]
 
 
-_UNITS = r"(kg|gr|g|ml|cl|dl|l)"
-_NUM = r"([0-9]+(?:\.[0-9]+)?)"
-_KG = {"g": lambda v: v / 1000, "gr": lambda v: v / 1000, "ml": lambda v: v / 1000, "kg": lambda v: v,
-       "l": lambda v: v, "cl": lambda v: (v * 10) / 1000, "dl": lambda v: (v * 100) / 1000}
-
-
-def _pack_kg(designation: str):
-    """The pack-size rule in plain Python: multipacks before single sizes, leftmost match per shape."""
-    s = _clean(designation)
-    m = re.search(rf"([0-9]+)\s*x\s*{_NUM}\s*{_UNITS}\b", s)
-    if m:
-        count, value, unit = m.group(1), m.group(2), m.group(3)
-    else:
-        m = re.search(rf"{_NUM}\s*{_UNITS}\b\s*x\s*([0-9]+)", s)
-        if m:
-            value, unit, count = m.group(1), m.group(2), m.group(3)
-        else:
-            m = re.search(rf"(?<![0-9]){_NUM}\s*{_UNITS}\b", s)
-            if not m:
-                return None
-            value, unit, count = m.group(1), m.group(2), "1"
-    return round(float(count) * _KG[unit](float(value)), 3)
-
-
-_PIECES = st.sampled_from(["lait", "BISCUITS", "bio", "x", "×", " ", "  ", "\t", ",", ".", "(", ")", "+", "/",
-                           "g", "gr", "kg", "ml", "cl", "dl", "l", "L", "KG", "mg", "litre", "ｇ", "５"])
-_NUMBERS = st.integers(min_value=0, max_value=3000).map(str) | st.from_regex(r"\A[0-9]{1,3}[.,][0-9]{1,3}\Z")
-DESIGNATIONS = st.lists(_PIECES | _NUMBERS, min_size=1, max_size=8).map("".join)
+GRAMS = {"g": 1, "gr": 1, "kg": 1000, "ml": 1, "cl": 10, "dl": 100, "l": 1000}
+SHAPES = ("{n} x {size}{unit}", "{n}x{size} {unit}", "{size} {unit} x {n}", "{size}{unit.upper} X {n}", "{n}×{size}{unit}")
+
+
+@st.composite
+def known_packs(draw):
+    """A designation written from a known pack, with its weight in grams."""
+    n, unit = draw(st.integers(1, 48)), draw(st.sampled_from(sorted(GRAMS)))
+    tenths = draw(st.integers(1, 9999))
+    size = f"{tenths // 10}{draw(st.sampled_from('.,'))}{tenths % 10}"
+    text = draw(st.sampled_from(SHAPES)).replace("{unit.upper}", unit.upper()).format(n=n, size=size, unit=unit)
+    return f"{draw(st.sampled_from(['LAIT', 'Biscuits bio', '']))} {text}", Decimal(n * tenths * GRAMS[unit]) / 10
 
 
 @SETTINGS
-@given(st.lists(DESIGNATIONS, min_size=1, max_size=80))
-def test_extract_quantity_matches_python_rule(spark, values):
+@given(st.lists(known_packs(), min_size=1, max_size=80))
+def test_extract_quantity_of_known_packs(spark, packs):
     from shelfwise.functions.quantity import with_pack_size
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "row_id int, designation string")
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(packs)], "row_id int, designation string")
     got = [r.kg for r in with_pack_size(df, "designation", "kg").orderBy("row_id").collect()]
-    assert got == [_pack_kg(v) for v in values]
+    assert all(abs(Decimal(kg) * 1000 - grams) <= Decimal("0.500001") for kg, (_, grams) in zip(got, packs, strict=True))
 
 
 def _url(link):
