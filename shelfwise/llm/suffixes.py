@@ -79,9 +79,16 @@ def stretches(places: np.ndarray, texts: np.ndarray, length: int, seeds: np.ndar
     return first, np.diff(np.append(first, len(places))) + length - 1
 
 
+def maybe_repeated(hashes: np.ndarray, bits: int = 23) -> np.ndarray:
+    """Places of hashes whose first bits another one has too: all repeated ones, and few of the others."""
+    slots = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return np.flatnonzero(np.bincount(slots, minlength=1 << bits)[slots] > 1)
+
+
 def in_later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether a smaller document has the same hash."""
-    order = np.argsort(hashes)
+    order = maybe_repeated(hashes)
+    order = order[np.argsort(hashes[order])]
     new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
     later = np.zeros(len(hashes), bool)
     if len(order):
@@ -98,8 +105,9 @@ def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray
     # Most places match nothing: hashes, a slice of pieces at a time, rule those out before any text is sorted.
     hashes = np.concatenate([rolling(data[at[x[0]]:at[x[-1]] + size[x[-1]]], place[a:b] - at[x[0]], length)
                              for x, a, b in slices(np.cumsum(n) - n, len(of))])
-    order = np.argsort(hashes)
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    order = maybe_repeated(hashes)
+    order = order[np.argsort(hashes[order])]
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
     first = np.flatnonzero(new)
     often = np.repeat(np.diff(np.append(first, len(order))) > 1, np.diff(np.append(first, len(order))))
     order, new = order[often], new[often]
