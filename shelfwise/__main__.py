@@ -4,8 +4,9 @@
     python -m shelfwise TABLES_DIR OUT_DIR            # local session
 
 Writes the enriched catalogue to OUT_DIR/catalog, the completeness report to
-OUT_DIR/report and, unless --fresh-web is given, the updated web
-resolutions to OUT_DIR/resolutions; then prints the report.  OUT_DIR must
+OUT_DIR/report, lines of files with unusable headers to OUT_DIR/quarantine and,
+unless --fresh-web is given, the web results to OUT_DIR/resolutions or to the lasting
+table that --results-dir names; then prints the report.  OUT_DIR must
 not hold an earlier run.
 """
 
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model-dir", help="saved classifiers to use (trained and saved there if absent)")
     parser.add_argument("--fresh-web", action="store_true",
                         help="resolve every barcode from the stored responses instead of reusing earlier results")
+    parser.add_argument("--results-dir", help="lasting table of web results that each run reads and extends")
     args = parser.parse_args(argv)
 
     builder = SparkSession.builder.appName("shelfwise")
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = builder.getOrCreate()
     ship_package_code()
     _, report = enrich.run(spark, args.tables_dir, out_dir=args.out_dir, reuse_prior=not args.fresh_web,
-                           model_dir=args.model_dir)
+                           model_dir=args.model_dir, results_dir=args.results_dir)
     report.show(truncate=False)
 
 

@@ -45,10 +45,11 @@ def report_empty(col: Column, kind: str) -> Column:
     for categories an integer text equal to 9999 (``09999`` too) is empty.
     """
     folded = fold_text(col.cast("string"))
-    return let(folded, lambda f: _report_empty_folded(f, kind))
+    return let(folded, lambda f: folded_empty(f, kind))
 
 
-def _report_empty_folded(folded: Column, kind: str) -> Column:
+def folded_empty(folded: Column, kind: str) -> Column:
+    """``report_empty`` for text that is already folded."""
     empty = folded.isNull() | folded.isin(*REPORT_EMPTY_TOKENS)
     extra = REPORT_EMPTY_BY_KIND[kind]
     if extra:

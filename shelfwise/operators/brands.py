@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.text import WS_CLASS, strip_ws
 from shelfwise.functions.urls import url_host
+from shelfwise.sources.pages import parse_batches, usable_pages
 
 # JSON-LD node types (lower case) whose brand or manufacturer names the product's brand.
 BRAND_NODE_TYPES = ("product", "offer")
@@ -102,16 +104,26 @@ def brand_from_title(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("brand", _nonblank(raw))
 
 
-def page_brands(parsed: DataFrame) -> DataFrame:
-    """One brand per page: the first source that answers, with the source's name."""
+def _brand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for parts in parse_batches(batches):
+        yield parts.assign(jsonld=parts["jsonld"].map(brand_from_blocks).astype(object))
+
+
+def page_brands(crawl: DataFrame) -> DataFrame:
+    """One brand per usable crawled page: the first source that answers, with the source's name.
+
+    Pages are parsed and their JSON-LD searched in the same pass, so only short texts leave it.
+    """
+    parts = usable_pages(crawl).select("url", "html").mapInPandas(
+        _brand_batches, "url string, jsonld string, title string, meta_brand array<string>, microdata_brand string")
     cols = {
-        "jsonld": _jsonld_brand_udf(F.col("jsonld")),
+        "jsonld": F.col("jsonld"),
         "meta": F.try_element_at(F.filter(F.transform(F.col("meta_brand"), _nonblank), lambda v: v.isNotNull()),
                                  F.lit(1)),
         "microdata": _nonblank(F.col("microdata_brand")),
         "title": _nonblank(F.regexp_extract(F.col("title"), TITLE_BRAND_PATTERN, 1)),
     }
-    staged = parsed.select("url", *[c.alias(f"b_{n}") for n, c in cols.items()])
+    staged = parts.select("url", *[c.alias(f"b_{n}") for n, c in cols.items()])
     brand = F.coalesce(*[F.col(f"b_{n}") for n in SOURCES])
     source = F.coalesce(*[F.when(F.col(f"b_{n}").isNotNull(), F.lit(n)) for n in SOURCES])
     return staged.select("url", brand.alias("brand"), source.alias("source"))

@@ -10,23 +10,26 @@ one ``PipelineModel``.
 from __future__ import annotations
 
 import math
-import os
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.missing import CATEGORY_PLACEHOLDER, canonical_cell
 from shelfwise.functions.numbers import round_half_even
 from shelfwise.functions.text import lower_strip, strip_ws, title_case
+from shelfwise.sources.sink import table_exists, write_table
 
 # Output level name -> catalogue / training column holding it.
 LEVELS = ("family", "subfamily", "segment")
@@ -54,26 +57,38 @@ def text_terms(designation) -> F.Column:
     return F.concat(tokens, F.filter(bigrams, lambda b: b.isNotNull()))
 
 
-def with_terms(df: DataFrame, text_col: str = "designation", only: F.Column | None = None) -> DataFrame:
-    """Add ``terms``; with ``only``, rows outside it get no terms (scoring them is then almost free)."""
-    terms = text_terms(F.col(text_col))
-    if only is not None:
-        terms = F.when(only, terms).otherwise(F.array().cast("array<string>"))
-    return df.withColumn("terms", terms)
+def text_trigrams(designation) -> F.Column:
+    """Runs of three characters of a designation, lower-cased with Latin accents folded."""
+    folded = F.translate(F.lower(F.coalesce(designation, F.lit(""))), _ACCENTED, _PLAIN)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(folded) - 2, F.lit(1)))
+    return F.filter(F.transform(starts, lambda i: F.substring(folded, i, F.lit(3))), lambda g: g != "")
+
+
+def _hashed(df: DataFrame, terms: F.Column, num_features: int) -> DataFrame:
+    """Hashed term counts scaled to unit Euclidean length (all-zero for text without terms)."""
+    stages = [HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+              Normalizer(inputCol="tf", outputCol="features", p=2.0)]
+    return PipelineModel(stages=stages).transform(df.withColumn("terms", terms)).drop("terms", "tf")
+
+
+def hashed_words(df: DataFrame, text_col: str) -> DataFrame:
+    """Encoder over words and word pairs."""
+    return _hashed(df, text_terms(F.col(text_col)), NUM_FEATURES)
+
 
+def hashed_trigrams(df: DataFrame, text_col: str) -> DataFrame:
+    """Encoder over runs of three characters."""
+    return _hashed(df, text_trigrams(F.col(text_col)), NUM_FEATURES)
 
-def feature_stages(num_features: int = NUM_FEATURES):
-    """Hashed term counts scaled to unit Euclidean length (all-zero for text without tokens)."""
-    return [HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-            Normalizer(inputCol="tf", outputCol="features", p=2.0)]
 
+# An encoder adds the vector column ``features`` to a table, made from the text column that it is
+# given and nothing else.  Null text must give a vector too.
+Encoder = Callable[[DataFrame, str], DataFrame]
 
-def embed_text(df: DataFrame, text_col: str = "designation", num_features: int = NUM_FEATURES) -> DataFrame:
-    """Unit-length dense float features of ``text_col`` (same dimension for every row)."""
-    model = PipelineModel(stages=feature_stages(num_features))
-    return (model.transform(with_terms(df, text_col))
-            .withColumn("features", vector_to_array("features", "float32"))
-            .drop("terms", "tf"))
+
+def embed_text(df: DataFrame, text_col: str = "designation", encoder: Encoder = hashed_words) -> DataFrame:
+    """Dense float ``features`` of ``text_col`` by the chosen encoder (same dimension for every row)."""
+    return encoder(df, text_col).withColumn("features", vector_to_array("features", "float32"))
 
 
 def training_rows(labelled: DataFrame) -> DataFrame:
@@ -98,18 +113,16 @@ def _index_labels(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
     return df
 
 
-def train_models(training: DataFrame, max_iter: int = 1000, num_features: int = NUM_FEATURES) -> PipelineModel:
+def train_models(training: DataFrame, max_iter: int = 1000, encoder: Encoder = hashed_words) -> PipelineModel:
     """Fit the three classifiers on shared features; returns one model holding labels and weights.
 
     ``regParam = 1/n`` with standardization off matches an L2 penalty of
     ``C = 1`` on the summed log-loss.
     """
     vocab = label_vocabularies(training)
-    data = _index_labels(with_terms(training.select("designation", *LEVELS)), vocab)
-    featurizer = Pipeline(stages=feature_stages(num_features)).fit(data)
-    features = featurizer.transform(data).select("features", *[f"{lvl}_idx" for lvl in LEVELS])
+    features = (encoder(_index_labels(training.select("designation", *LEVELS), vocab), "designation")
+                .select("features", *[f"{lvl}_idx" for lvl in LEVELS]))
     n = training.count()
-    stages = list(featurizer.stages)
 
     def fit(lvl):
         lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
@@ -121,7 +134,7 @@ def train_models(training: DataFrame, max_iter: int = 1000, num_features: int =
     # The three fits are independent: submit them as concurrent Spark jobs
     # so each L-BFGS step of one level overlaps those of the others.
     with ThreadPoolExecutor(max_workers=len(LEVELS)) as pool:
-        stages.extend(pool.map(fit, LEVELS))
+        stages = list(pool.map(fit, LEVELS))
     for lvl in LEVELS:
         stages.append(IndexToString(inputCol=f"{lvl}_pred", outputCol=f"{lvl}_label", labels=vocab[lvl]))
     return PipelineModel(stages=stages)
@@ -133,53 +146,61 @@ def model_vocabularies(model: PipelineModel) -> dict[str, list[str]]:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().save(path)
+    """Save ``model`` as a new version under ``path``.
+
+    A version counts only once it is listed as complete, which happens last,
+    so an interrupted save is never taken for a model.
+    """
+    version = uuid.uuid4().hex
+    model.write().save(f"{path}/versions/{version}")
+    listed = SparkSession.getActiveSession().range(1).select(F.lit(version).alias("version"))
+    write_table(listed, f"{path}/complete", append=True)
 
 
 def model_exists(path: str) -> bool:
-    """Whether a saved model is at ``path`` (any file system Hadoop can reach)."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    jvm = spark.sparkContext._jvm
-    meta = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/metadata")
-    return bool(meta.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(meta))
+    """Whether a completely saved model is at ``path``."""
+    return table_exists(SparkSession.getActiveSession(), f"{path}/complete")
 
 
-# Models loaded by this process, by path.  A saved model is never rewritten
-# in place (saving refuses an existing path), so a loaded copy stays valid.
+# Models loaded by this process, by path.  A saved version is never rewritten,
+# so a loaded copy stays valid.
 _LOADED: dict[str, PipelineModel] = {}
 
 
 def load_model(path: str, fresh: bool = False) -> PipelineModel:
     """The saved model at ``path``; ``fresh`` always reads it from storage."""
     if fresh or path not in _LOADED:
-        _LOADED[path] = PipelineModel.load(path)
+        versions = SparkSession.getActiveSession().read.schema("version string").parquet(f"{path}/complete")
+        _LOADED[path] = PipelineModel.load(f"{path}/versions/{versions.agg(F.min('version')).first()[0]}")
     return _LOADED[path]
 
 
-def load_or_train(path: str, training: DataFrame | None, max_iter: int = 100) -> PipelineModel | None:
+def load_or_train(path: str, training: DataFrame | None, max_iter: int = 1000,
+                  encoder: Encoder = hashed_words) -> PipelineModel | None:
     """The saved model at ``path``; trained and saved first only if none exists.
 
     Without a saved model and without training data there is no model (None).
+    Predictions need the encoder that the model was trained with.
     """
     if model_exists(path):
         return load_model(path)
     if training is None or training.limit(1).count() == 0:
         return None
-    save_model(train_models(training, max_iter), path)
+    save_model(train_models(training, max_iter, encoder), path)
     return load_model(path, fresh=True)
 
 
-def predict(model: PipelineModel, df: DataFrame, text_col: str = "designation",
-            probabilities: bool = True, only: F.Column | None = None) -> DataFrame:
+def predict(model: PipelineModel, df: DataFrame, text_col: str = "designation", probabilities: bool = True,
+            only: F.Column | None = None, encoder: Encoder = hashed_words) -> DataFrame:
     """Add ``<level>_label`` (top prediction); with ``probabilities`` also ``<level>_confidence``
     (its probability) and ``<level>_probs`` (all class probabilities, in label-index order).
 
     With ``only``, rows outside that condition are scored on no text; their
     labels are meaningless and must be ignored by the caller.
     """
-    scored = model.transform(with_terms(df, text_col, only))
-    drops = ["terms", "tf", "features"] + [f"{lvl}_{s}" for lvl in LEVELS for s in ("raw", "pred", "prob")]
+    text = F.col(text_col) if only is None else F.when(only, F.col(text_col))
+    scored = model.transform(encoder(df.withColumn("__text", text), "__text"))
+    drops = ["__text", "features"] + [f"{lvl}_{s}" for lvl in LEVELS for s in ("raw", "pred", "prob")]
     if probabilities:
         scored = (scored.withColumns({f"{lvl}_probs": vector_to_array(f"{lvl}_prob") for lvl in LEVELS})
                   .withColumns({f"{lvl}_confidence": F.array_max(F.col(f"{lvl}_probs")) for lvl in LEVELS}))
@@ -305,13 +326,19 @@ def stratified_split(training: DataFrame, fraction: float = TEST_FRACTION, seed:
             .drop("__h", "__b", "__n", "__before", "__quota", "__r", "__pos"))
 
 
-def evaluate_accuracy(training: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Hold-out accuracy per level after retraining on the stratified 80% part."""
-    split = stratified_split(training)
-    model = train_models(split.where(F.col("split") == "train"), max_iter)
-    test = predict(model, split.where(F.col("split") == "test"))
+def evaluate_accuracy(split: DataFrame, max_iter: int = 1000, encoder: Encoder = hashed_words) -> DataFrame:
+    """Accuracy per level on the ``test`` rows of ``split`` after training on its ``train`` rows."""
+    model = train_models(split.where(F.col("split") == "train"), max_iter, encoder)
+    test = predict(model, split.where(F.col("split") == "test"), encoder=encoder)
     aggs = [F.avg((F.col(f"{lvl}_label") == F.col(lvl)).cast("double")).alias(lvl) for lvl in LEVELS]
     acc = test.agg(F.count(F.lit(1)).alias("test_rows"), *aggs)
     entries = [F.struct(F.lit(lvl).alias("level"), round_half_even(F.col(lvl), 4).alias("accuracy"))
                for lvl in LEVELS]
     return acc.select(F.explode(F.array(*entries)).alias("e"), "test_rows").select("e.*", "test_rows")
+
+
+def compare_encoders(split: DataFrame, encoders: dict[str, Encoder], max_iter: int = 1000) -> DataFrame:
+    """``evaluate_accuracy`` of each named encoder on the same split."""
+    parts = [evaluate_accuracy(split, max_iter, encoder).select(F.lit(name).alias("encoder"), "*")
+             for name, encoder in encoders.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -68,8 +68,7 @@ def resolve_brand(hits_with_urls: DataFrame, brands: DataFrame, keys: DataFrame
     aggregate.
     """
     usable = brands.where(F.col("brand").isNotNull() & (strip_ws(F.col("brand")) != "")).select("url", "brand")
-    hits = hits_with_urls if keys is None else hits_with_urls.join(keys.select("ean"), "ean", "left_semi")
-    found = (hits.join(usable, "url")
+    found = (hits_with_urls.join(usable, "url")
              .groupBy("ean").agg(F.min(F.struct("rank", "brand")).alias("best"))
              .select("ean", "best.brand", "best.rank"))
     out = found if keys is None else keys.join(found, "ean", "left")
@@ -133,18 +132,3 @@ def web_stage_stats(filled: DataFrame) -> DataFrame:
         F.count_if(F.col("brand_filled")).alias("marque_filled_cells"),
         F.count_if(F.col("designation_filled")).alias("designation_filled_cells"),
         F.lit(0).cast("bigint").alias("skipped_already_filled"))
-
-
-def reuse_resolved(pending: DataFrame, prior: DataFrame, resolve_new) -> tuple[DataFrame, DataFrame]:
-    """Reuse an earlier run's barcode results; resolve only keys it never saw.
-
-    ``resolve_new(keys)`` resolves a DataFrame of new keys.  Returns the
-    per-pending-key answer (``reused`` flags remembered keys, misses included)
-    and the newly resolved rows.
-    """
-    keys = pending.select("ean")
-    prior_rows = prior.select("ean", "brand", "designation")
-    remembered = keys.join(prior_rows, "ean", "inner").withColumn("reused", F.lit(True))
-    new_keys = keys.join(prior_rows.select("ean"), "ean", "left_anti")
-    fresh = resolve_new(new_keys).select("ean", "brand", "designation").withColumn("reused", F.lit(False))
-    return remembered.unionByName(fresh), fresh

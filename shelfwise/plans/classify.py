@@ -14,6 +14,7 @@ from shelfwise.operators import classify as C
 from shelfwise.operators.categories import decode_categories
 from shelfwise.plans.sql_fragments import strip
 from shelfwise.session import work_path
+from shelfwise.sources.sink import write_and_read
 from shelfwise.sources.tables import Tables, table_path
 
 # Reference SQL: labelled rows with text and all labels, labels stripped.
@@ -97,7 +98,22 @@ def train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out accuracy per level after retraining on the stratified 80% part."""
-    return C.evaluate_accuracy(_training(Tables(spark, tables_dir)))
+    return C.evaluate_accuracy(_split(spark, tables_dir))
+
+
+# Encoders that compare_encoders judges unless the caller names others.
+ENCODERS = {"words": C.hashed_words, "trigrams": C.hashed_trigrams}
+
+
+def compare_encoders(spark: SparkSession, tables_dir: str, encoders: dict[str, C.Encoder] | None = None) -> DataFrame:
+    """Hold-out accuracy per text encoder and level, all trained and judged on the same split."""
+    return C.compare_encoders(_split(spark, tables_dir), encoders or ENCODERS)
+
+
+def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The split of the training rows as stored, since training reads it many times."""
+    split = C.stratified_split(_training(Tables(spark, tables_dir)))
+    return write_and_read(split, work_path(spark, "split", unique=True))
 
 
 def classify_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

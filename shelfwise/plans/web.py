@@ -11,9 +11,9 @@ from shelfwise.operators import web as W
 from shelfwise.session import work_path
 from shelfwise.sources import pages as P
 from shelfwise.sources.responses import search_hits as hits_op
-from shelfwise.sources.sink import write_and_read, write_table
+from shelfwise.sources.sink import table_exists, write_and_read, write_table
 from shelfwise.plans.sql_fragments import key, strip, web_missing
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import SCHEMAS, Tables
 
 # Result links considered per barcode.
 TOP_LINKS = 3
@@ -112,7 +112,7 @@ def brand_from_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One brand per usable page and the part of the page it came from."""
-    return B.page_brands(page_parse(spark, tables_dir))
+    return B.page_brands(Tables(spark, tables_dir).crawled_pages)
 
 
 def page_brand_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,8 +121,13 @@ def page_brand_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolved_brands(t: Tables, keys: DataFrame) -> DataFrame:
-    """Brand, rank and stand-in designation for each of ``keys``."""
-    return W.resolve_brand(_hit_urls(t), B.page_brands(P.page_parse(t.crawled_pages)), keys)
+    """Brand, rank and stand-in designation for each of ``keys``.
+
+    The links of these keys are stored first, so only the pages that they lead to are parsed.
+    """
+    hits = hits_op(t.search_responses, TOP_LINKS).join(keys.select("ean"), "ean", "left_semi")
+    wanted = write_and_read(W.hit_urls(hits), work_path(t.spark, "wanted_links", unique=True))
+    return W.resolve_brand(wanted, B.page_brands(P.page_scan(t.crawled_pages, wanted)), keys)
 
 
 def all_resolutions(t: Tables) -> DataFrame:
@@ -130,10 +135,12 @@ def all_resolutions(t: Tables) -> DataFrame:
 
     A barcode's answer does not depend on which catalogue rows are pending,
     so the stored responses alone are enough and the catalogue is not read.
+    Most crawled pages are wanted here, so all are parsed where they lie and
+    only their brands are joined.
     """
     keys = (t.search_responses.groupBy(strip_ws(F.col("ean")).alias("ean"))
             .agg(F.bool_or(F.col("http_status") == 200).alias("searched")))
-    return resolved_brands(t, keys)
+    return W.resolve_brand(_hit_urls(t), B.page_brands(t.crawled_pages), keys)
 
 
 def resolve_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,22 +200,61 @@ def web_stage_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.web_stage_stats(W.web_fill(t.catalog_rows, all_resolutions(t), keep_keys=True))
 
 
+def resolve_unseen(t: Tables, keys: DataFrame, results_dir: str) -> DataFrame:
+    """Resolve those of ``keys`` that the results table at ``results_dir`` lacks, and append them to it.
+
+    A new table starts with ``prior_resolutions``.  Misses are kept too, but not
+    barcodes without a successful search, so that a later run tries them again.
+    Stored rows and files stay as they are.  Returns what this run resolved, the
+    barcodes to try again included.
+    """
+    if not table_exists(t.spark, results_dir):
+        write_table(t.prior_resolutions, results_dir, append=True)
+    unseen = keys.select("ean").join(results_table(t.spark, results_dir), "ean", "left_anti")
+    unseen = write_and_read(unseen, work_path(t.spark, "unseen_barcodes", unique=True))
+    fresh = write_and_read(
+        resolved_brands(t, unseen).select("ean", F.current_timestamp().alias("resolved_at"), "brand", "designation"),
+        work_path(t.spark, "new_resolutions", unique=True))
+    write_table(fresh.join(W.searched_keys(t.search_responses), "ean", "left_semi"), results_dir, append=True)
+    return fresh
+
+
+def results_table(spark: SparkSession, results_dir: str) -> DataFrame:
+    """The results of all runs so far: ean, resolved_at, brand and designation."""
+    return spark.read.schema(SCHEMAS["prior_resolutions"]).parquet(results_dir)
+
+
+def _pending(t: Tables) -> DataFrame:
+    pending = W.pending_keys(W.web_candidates(t.catalog_rows)).select("ean")
+    return write_and_read(pending, work_path(t.spark, "pending_barcodes", unique=True))
+
+
 def reuse_resolved(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Incremental resolution: reuse earlier barcode results, resolve only unseen pending keys.
+    """Brand of each pending barcode: remembered from earlier runs (``reused``) or resolved now.
+
+    ``results_dir`` names the lasting results table (see ``resolve_unseen``); without it, this
+    run starts its own.
+    """
+    t = Tables(spark, tables_dir)
+    results_dir = results_dir or work_path(spark, "resolutions", unique=True)
+    keys = _pending(t)
+    fresh = resolve_unseen(t, keys, results_dir)
+    remembered = (results_table(spark, results_dir).join(keys, "ean", "left_semi")
+                  .join(fresh.select("ean"), "ean", "left_anti"))
+    return (remembered.select("ean", "brand", "designation", F.lit(True).alias("reused"))
+            .unionByName(fresh.select("ean", "brand", "designation", F.lit(False).alias("reused"))))
+
+
+def resolution_memory(spark: SparkSession, tables_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The lasting results table after two runs over the same inputs; the second one adds nothing.
 
-    The results table (earlier rows plus newly resolved ones, misses
-    included, except keys whose search failed so they are retried next
-    time) is written to ``results_dir``.
+    ``added`` tells the rows of these runs from those of ``prior_resolutions``.
     """
     t = Tables(spark, tables_dir)
-    run_dir = work_path(spark, "reuse_resolved", unique=True)
-    pending = W.pending_keys(W.web_candidates(t.catalog_rows))
-    answer, fresh = W.reuse_resolved(pending, t.prior_resolutions, lambda keys: resolved_brands(t, keys))
-    # Resolve new keys once: both the results table and the answer read the stored rows.
-    stored = write_and_read(answer, f"{run_dir}/answer")
-    retained = (stored.where(~F.col("reused"))
-                .join(W.searched_keys(t.search_responses), "ean", "left_semi"))
-    results = (t.prior_resolutions.select("ean", "brand", "designation")
-               .unionByName(retained.select("ean", "brand", "designation")))
-    write_table(results, results_dir or f"{run_dir}/results")
-    return stored
+    results_dir = results_dir or work_path(spark, "resolutions", unique=True)
+    keys = _pending(t)
+    for _ in range(2):
+        resolve_unseen(t, keys, results_dir)
+    earlier = t.prior_resolutions.select("ean", F.lit(False).alias("added"))
+    return (results_table(spark, results_dir).join(earlier, "ean", "left")
+            .select("ean", "resolved_at", "brand", "designation", F.coalesce("added", F.lit(True)).alias("added")))

@@ -156,7 +156,7 @@ def parse_page(html: str) -> dict:
                 "microdata_brand": None}
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         parts = [parse_page(h) for h in pdf["html"]]
         yield pd.DataFrame({
@@ -181,4 +181,4 @@ def page_scan(crawl: DataFrame, urls: DataFrame) -> DataFrame:
 
 def page_parse(crawl: DataFrame) -> DataFrame:
     """Parse every usable page once into JSON-LD blocks, title, brand meta values and brand microdata."""
-    return usable_pages(crawl).select("url", "html").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return usable_pages(crawl).select("url", "html").mapInPandas(parse_batches, PARSED_SCHEMA)

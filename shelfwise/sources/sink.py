@@ -1,4 +1,4 @@
-"""Table output: write, replacing earlier output, then read back what was written."""
+"""Table output: write, replacing or extending earlier output, then read back what was written."""
 
 from __future__ import annotations
 
@@ -7,17 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.tables import CSV_OPTIONS
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left a table at ``path`` (on any file system Hadoop can reach)."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return bool(mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                replace: bool = False) -> None:
+                replace: bool = False, append: bool = False) -> None:
     """Write ``df`` as a new table at ``path``.
 
     An existing table there is an error unless the caller asks to ``replace``
-    it.  No index column is added; column names, types, nulls and text are
-    kept as they are.  The write is one task per partition, so it scales with
-    the cluster; a failed task is retried without leaving partial output
-    behind.
+    it or to ``append`` to it, which leaves its files as they are.  No index
+    column is added; column names, types, nulls and text are kept as they are.
+    The write is one task per partition, so it scales with the cluster; a
+    failed task is retried without leaving partial output behind.
     """
-    writer = df.write.mode("overwrite" if replace else "errorifexists").format(fmt)
+    mode = "overwrite" if replace else "append" if append else "errorifexists"
+    writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     if partition_by:

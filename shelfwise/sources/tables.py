@@ -45,37 +45,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Fixed-size dimension tables: read as they are and broadcast where joined.
-DIMENSIONS = ("category_codes",)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than there are task slots.
-
-    A small delivery may be one file with one row group, which Spark reads as
-    a single partition: every per-row step (pack-size parsing, page parsing,
-    scoring) would then run in one task.  Such a table is redistributed
-    round-robin over all slots once.  A large input already spans more
-    partitions than slots and is left exactly as scanned, so the plan at
-    scale is unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``) with its declared schema.
-
-    Row tables are spread over all task slots when they arrive in fewer
-    partitions (see ``spread_rows``); dimension tables are not.
-    """
+    """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``) with its declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(folder, name))
-    return df if name in DIMENSIONS else spread_rows(df)
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:
@@ -110,10 +85,11 @@ def scan_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """Typed scan of delivered catalogue files (one file or a folder of them).
 
     Parquet and CSV are read with the declared ``catalog_rows`` schema, so no
-    file is sampled to infer types and a drifted file fails loudly; files are
-    split across tasks by the reader.
+    file is sampled to infer types and a drifted file fails loudly.  Parquet
+    files are split across tasks; a CSV file is one task, since its cells may
+    hold line breaks.
     """
     reader = spark.read.schema(SCHEMAS["catalog_rows"]).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    return spread_rows(reader.load(path))
+    return reader.load(path)

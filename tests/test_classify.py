@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -130,3 +131,27 @@ def test_held_out_accuracy_beats_majority_class(spark, small):
         majority = test.groupBy(lvl).count().agg(F.max("count")).first()[0] / n
         assert got[lvl].test_rows == n
         assert got[lvl].accuracy > majority
+
+
+def test_interrupted_save_is_no_model(spark, small, tmp_path):
+    path = str(tmp_path / "m")
+    # What a job leaves that is killed while it saves: metadata without all stages.
+    (tmp_path / "m" / "versions" / "half" / "metadata").mkdir(parents=True)
+    assert not C.model_exists(path) and C.load_or_train(path, None) is None
+    assert C.load_or_train(path, C.training_rows(small.labelled_products).limit(50), max_iter=2) is not None
+
+
+def test_training_takes_another_encoder(spark, small):
+    def letters(df, text_col):
+        """Counts of five letters."""
+        counts = [F.length(F.regexp_replace(F.coalesce(F.lower(text_col), F.lit("")), f"[^{c}]", "")).cast("double")
+                  for c in "aeiou"]
+        return df.withColumn("features", array_to_vector(F.array(*counts)))
+
+    training = C.training_rows(small.labelled_products)
+    assert {len(r.features) for r in C.embed_text(training, encoder=letters).collect()} == {5}
+    split = C.stratified_split(training)
+    rows = C.compare_encoders(split, {"letters": letters, "words": C.hashed_words}, max_iter=30).collect()
+    assert {(r.encoder, r.level) for r in rows} == {(e, lvl) for e in ("letters", "words") for lvl in C.LEVELS}
+    accuracy = {(r.encoder, r.level): r.accuracy for r in rows}
+    assert accuracy["words", "family"] > accuracy["letters", "family"]

@@ -44,3 +44,10 @@ def test_scan_reads_only_needed_columns(spark, job, columns):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     read = {f.split(":")[0] for s in schemas for f in s.split(",")}
     assert read == columns
+
+
+@pytest.mark.parametrize("job", [web.resolve_brand, web.web_fill, web.budgeted_web_fill], ids=lambda j: j.__name__)
+def test_pages_are_parsed_in_one_pass(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"MapInPandas", plan)) == 1
+    assert len(re.findall(r"ArrowEvalPython \[_resolve_relative", plan)) <= 1

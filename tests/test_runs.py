@@ -86,7 +86,7 @@ def test_results_ignore_partitioning(spark, tables):
 @pytest.fixture(scope="module")
 def whole_run(spark, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("run"))
-    return enrich.run(spark, data_dir("sf0.001"), out_dir=out, reuse_prior=False,
+    return enrich.run(spark, data_dir("sf0.001"), out_dir=out, reuse_prior=False, check_headers=False,
                       model_dir=os.path.join(out, "model"))
 
 
@@ -111,6 +111,16 @@ def test_whole_run_report_matches_stage_reports(spark, whole_run):
         assert r.column_found is True
 
 
+def test_whole_run_sets_lines_with_unusable_headers_aside(spark, tmp_path):
+    out = str(tmp_path / "run")
+    stored, _ = enrich.run(spark, data_dir("odd"), out_dir=out, model_dir=str(tmp_path / "model"))
+    accepted = {r.row_id for r in ingest.catalog_ingest(spark, data_dir("odd")).collect()}
+    aside = {r.row_id for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert {r.row_id for r in stored.collect()} == accepted
+    assert not aside & accepted
+    assert aside | accepted == {r.row_id for r in Tables(spark, data_dir("odd")).catalog_rows.collect()}
+
+
 def test_web_fill_never_changes_present_cells(spark):
     folder = data_dir("odd")
     cat = {r.row_id: r for r in Tables(spark, folder).catalog_rows.collect()}
