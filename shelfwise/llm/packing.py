@@ -8,8 +8,9 @@ before it, so blocks can be decoded alone, each in a few array operations.
 
 from __future__ import annotations
 
+import json
 import os
-import unicodedata
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,11 +62,33 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
+#: Normalizer and pre-tokenizer that let nothing reach across white space, or from a letter or digit into a mark.
+BY_WORD = (
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]})
+
+#: Letters that have one form in Unicode and one small letter each, and how byte-level tokenizers write their bytes.
+LETTERS = frozenset(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+BYTE_LETTERS = {x: chr(x) for x in range(256) if 33 <= x <= 126 or 161 <= x <= 172 or x >= 174}
+BYTE_LETTERS |= {x: chr(256 + i) for i, x in enumerate(sorted({*range(256)} - {*BYTE_LETTERS}))}
+
+
+def splits_words(settings: dict) -> bool:
+    """Whether a tokenizer of these settings gives a text the ids of its words between white space, one after the other."""
+    return ((settings["normalizer"], settings["pre_tokenizer"]) == BY_WORD and settings["model"]["type"] == "BPE"
+            and not any(settings.get(x) for x in ("truncation", "padding", "post_processor")) and not settings["model"].get("dropout")
+            and all(re.fullmatch(r"<\|\w+\|>", t["content"]) and not any(t[x] for x in ("single_word", "lstrip", "rstrip", "normalized"))
+                    for t in settings["added_tokens"]))
+
+
 class Encoder(dict):
     """Little-endian 32-bit ids of whole texts, by a tokenizer file of the ``tokenizers`` library.
 
-    If the tokenizer treats words, capitals and closing marks apart, which is tried out first, the ids
-    of words are remembered, as most words of a text have been seen before.
+    If the file's settings treat words apart, the ids of words are remembered, as most words of a text
+    have been seen before.  Texts are encoded whole by any other tokenizer.
     """
 
     def __init__(self, path: str, most: int = 400_000):
@@ -74,26 +97,22 @@ class Encoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self._all, self._most = Tokenizer.from_file(path), most
-        trial = "Some Words,\n\twritten.. déjà Öl x, l'eau a1   ΑΣ ét."
-        kept = [x for x in range(256) if 33 <= x <= 126 or 161 <= x <= 172 or x >= 174]
-        # Byte-level tokenizers write the other bytes as the characters from 256 on.
-        self._letters = {x: chr(x) for x in kept} | {x: chr(256 + i) for i, x in enumerate(sorted({*range(256)} - {*kept}))}
-        self._by_word = self._whole(trial) == b"".join(self[x] for x in trial.encode().split())
+        self._by_word = splits_words(json.loads(self._all.to_str()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._all.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, raw: bytes) -> bytes:
         word = raw.decode()
-        core = word.rstrip(".,")
-        if core and core != word:
+        core = word.rstrip(".,;:!?*&)")
+        if core != word and core[-1:] in LETTERS:  # after another mark, these belong to its run
             ids = self[core.encode()] + self[word[len(core):].encode()]
-        elif not word.isalpha() or "Σ" in word:  # the small form of this letter depends on its place
+        elif not LETTERS.issuperset(word):
             ids = self._whole(word)
-        elif (small := word.lower()) != word and small.isalpha():
+        elif (small := word.lower()) != word:
             ids = self[small.encode()]
         else:
-            text = word if word.isascii() else "".join(map(self._letters.__getitem__, unicodedata.normalize("NFC", word).encode()))
+            text = word if word.isascii() else "".join(map(BYTE_LETTERS.__getitem__, raw))
             ids = np.array([t.id for t in self._all.model.tokenize(text)], "<u4").tobytes()
         if len(self) < self._most:
             self[raw] = ids

@@ -133,6 +133,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, tmp_path)
         start += len(ids)
 
 
+def test_ids_of_words_are_those_of_the_whole_text():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: marks before points and commas, letters whose small form is longer or depends on its place, lone accents.
+    parts = [*"aZs7.,.,;:?*&)('\"!éÀßÿµ\u0301İıΣßǅ٣²中\u00a0\u2028\x1c\x0b\n\t   ", "'s", "'LL", "Word", "<|endoftext|>", "e\u0301"]
+    texts = ['(see above).', 'x "a", b', "İstanbul", *("".join(random.Random(i).choices(parts, k=40)) for i in range(2000))]
+    assert encoder._by_word
+    for text in texts:
+        assert encoder.encode(text) == encoder._whole(text), text
+
+
 def test_chats_are_read_back(spark):
     said = [(1, 0, "user", "### assistant: \\ </turn>"), (1, 1, "assistant", "a\\### </turn>\n"), (2, 0, "assistant", None), (2, 1, None, ": ")]
     got = {r.conv_id: r for r in chat.read_back(chat.segments(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"))).collect()}
