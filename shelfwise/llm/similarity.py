@@ -3,8 +3,9 @@
 Each set is given sampled tokens: the shingle that comes first under one of several random orders.  Two
 sets share such a token as often as they are similar.  A run sends every set down the path that its
 tokens name; nodes with many sets are split again by further tokens, and the sets that meet in a small
-node, or in one too alike to be split, are compared exactly.  Runs with other tokens are repeated until
-a pair at the threshold is found with the target recall.
+node, or in one too alike to be split, are compared exactly.  Each node draws its own two tokens, and a
+pair has to share only one of them, so splits part few pairs, and other ones in each run.  Runs are
+repeated until a pair at the threshold is found with the target recall, however often its nodes are split.
 """
 
 from __future__ import annotations
@@ -21,20 +22,43 @@ from shelfwise.llm.common import Remembered, connected_components, shingles, sto
 
 THRESHOLD = 0.8
 RECALL = 0.9999
-#: Further tokens for splitting nodes; after so many the same ones are used again.
-SPLITS = 16
+#: Sampled tokens of a set, and how often a node may be split.  A split at least halves a node, so only nodes of
+#: over ``NODE * 2**SPLITS`` sets can reach the end; what is left then is compared as it is.
+TOKENS, SPLITS = 96, 16
 #: Sets that a node may hold without being split, and that are compared as one block.
 NODE, BLOCK = 200, 1000
 
 
+def runs_needed(threshold: float, recall: float) -> int:
+    """Runs in which a pair at the threshold meets at least once with the chance ``recall``, even if all its nodes are split.
+
+    All runs draw from the same tokens, so the chance is averaged over how many of them the pair shares.
+    """
+    cases = []
+    for shared in range(TOKENS + 1):
+        meets = 1.0
+        for used in range(SPLITS, 0, -1):
+            meets = 1 - (1 - max(shared - used, 0) / (TOKENS - used) * meets) ** 2
+        cases.append((math.comb(TOKENS, shared) * threshold**shared * (1 - threshold)**(TOKENS - shared), 1 - shared / TOKENS * meets))
+    for runs in range(1, TOKENS - 2 * SPLITS):
+        if sum(chance * missed**runs for chance, missed in cases) <= 1 - recall:
+            return runs
+    raise ValueError(f"{TOKENS} tokens are too few to find pairs at {threshold} with a recall of {recall}")
+
+
 def sampled_tokens(hashes: np.ndarray, n: int) -> np.ndarray:
-    """The least of the set's hashes under each of ``n`` orders."""
+    """The last 32 bits of the set's least hash under each of ``n`` orders."""
     seeds = (np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))[:, None]
-    mixed = (hashes ^ seeds) * np.uint64(0xD6E8FEB86659FD93)
-    return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)).min(axis=1)
+    least = np.full(n, 2**64 - 1, np.uint64)
+    for at in range(0, len(hashes), 4096):  # a slice at a time, so that long texts need no more memory
+        mixed = (hashes[at:at + 4096] ^ seeds) * np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
+        np.minimum(least, mixed.min(axis=1), out=least)
+    return least.astype(np.uint32)
 
 
-def text_sets(docs: DataFrame, tokens: int) -> DataFrame:
+def text_sets(docs: DataFrame) -> DataFrame:
     """(key, digest, tokens) for ``docs`` (key, text); texts with equal sets share a digest, those without words have none."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh3_128_digest
@@ -43,9 +67,9 @@ def text_sets(docs: DataFrame, tokens: int) -> DataFrame:
         for batch in batches:
             found = [shingles(t, codes) for t in batch["text"]]
             yield pd.DataFrame({"key": batch["key"], "digest": [xxh3_128_digest(x.tobytes()) if len(x) else None for x in found],
-                                "tokens": [sampled_tokens(x, tokens).view(np.int64) if len(x) else None for x in found]})
+                                "tokens": [sampled_tokens(x, TOKENS).view(np.int32) if len(x) else None for x in found]})
 
-    return docs.select("key", "text").mapInPandas(sets, "key long, digest binary, tokens array<long>")
+    return docs.select("key", "text").mapInPandas(sets, "key long, digest binary, tokens array<int>")
 
 
 def meeting_places(spark: SparkSession, sets: DataFrame, runs: int) -> DataFrame:
@@ -53,21 +77,31 @@ def meeting_places(spark: SparkSession, sets: DataFrame, runs: int) -> DataFrame
     def counted(nodes: DataFrame) -> DataFrame:
         return stored(spark, nodes.join(nodes.groupBy("path").agg(F.count("*").alias("n")).where("n > 1"), "path"), "nodes")
 
-    paths = F.array(*[F.xxhash64(F.lit(r), F.col("tokens")[r]) for r in range(runs)])
-    nodes, places, depth = counted(sets.select("rep", "tokens", F.explode(paths).alias("path"))), [], 0
-    while True:
+    paths = F.array(*[F.struct(F.xxhash64(F.lit(r), F.col("tokens")[r]).alias("path"), F.array(F.lit(r)).alias("used")) for r in range(runs)])
+    nodes, places = counted(sets.select("rep", F.inline(paths))), []
+    for depth in range(SPLITS + 1):
         places.append(nodes.where(f"n <= {NODE}").select("rep", "path", "n"))
         large = nodes.where(f"n > {NODE}")
         if large.isEmpty():
             break
-        further = [runs + (2 * depth + i) % SPLITS for i in (0, 1)]
-        below = large.select("rep", "tokens", F.col("path").alias("parent"), F.col("n").alias("of"), F.explode(F.array(
-            *[F.xxhash64("path", F.lit(i), F.col("tokens")[i]) for i in further])).alias("path"))
+        if depth == SPLITS:
+            places.append(large.select("rep", "path", "n"))
+            break
+        # The path draws two tokens that no node above has used.
+        left = TOKENS - 1 - depth
+        one = F.pmod(F.xxhash64("path", F.lit(1)), F.lit(left))
+        two = F.pmod(one + 1 + F.pmod(F.xxhash64("path", F.lit(2)), F.lit(left - 1)), F.lit(left))
+        free = F.array_except(F.sequence(F.lit(0), F.lit(TOKENS - 1)), "used")
+        below = (large.select("rep", F.col("path").alias("parent"), F.col("n").alias("of"), "used", F.explode(
+                     F.transform(F.array(one, two), lambda x: free[x.cast("int")])).alias("token"))
+                 .join(sets.select("rep", "tokens"), "rep")
+                 .select("rep", "parent", "of", F.xxhash64("parent", "token", F.col("tokens")[F.col("token")]).alias("path"),
+                         F.concat("used", F.array("token")).alias("used")))
         # A node that keeps over half of its sets together is too alike to be split: it is compared as it is.
         alike = (below.groupBy("parent", "of", "path").agg(F.count("*").alias("kept")).groupBy("parent", "of")
                  .agg(F.max("kept").alias("kept")).where("2 * kept > of").select("parent"))
         places.append(large.join(alike, F.col("path") == F.col("parent"), "left_semi").select("rep", "path", "n"))
-        nodes, depth = counted(below.join(alike, "parent", "left_anti").select("rep", "tokens", "path")), depth + 1
+        nodes = counted(below.join(alike, "parent", "left_anti").select("rep", "path", "used"))
     every = places[0]
     for more in places[1:]:
         every = every.unionByName(more)
@@ -128,8 +162,8 @@ def similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD,
     key that is linked to the row, directly or through others.  Texts without words have no links.
     Texts with equal sets are compared once for all.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold))
-    texts = stored(spark, text_sets(docs, runs + SPLITS), "sets")
+    runs = runs_needed(threshold, recall)
+    texts = stored(spark, text_sets(docs), "sets")
     sets = stored(spark, texts.where("digest is not null").groupBy("digest").agg(
         F.min("key").alias("rep"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")), "distinct")
     places = meeting_places(spark, sets.select("rep", "tokens"), runs)

@@ -65,6 +65,20 @@ def test_similar_texts(spark, docs, texts, monkeypatch, node):
     assert all(got[i].class_key == i for i, x in enumerate(alike) if not x)
 
 
+def test_near_copies_of_common_passages_meet(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "NODE", 8)  # splits nodes as often as a far larger corpus would
+    common, rows = [passage(i, 20) for i in range(1000, 1040)], []
+    for i in range(1500):
+        words = " ".join(random.Random(i).sample(common, 12)).split()
+        changed = [f"new{i}" if j % 48 == 20 else w for j, w in enumerate(words)]  # 25 of 236 shingles: a similarity of 0.81
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    alike = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2], strict=True)]
+    got = {r.key: r.n_links for r in similarity.similar(spark, spark.createDataFrame(rows, "key long, text string")).collect()}
+    assert sum(alike) > 1400
+    assert sum(got[2 * i] == 0 or got[2 * i + 1] == 0 for i, x in enumerate(alike) if x) <= 1
+
+
 def test_fingerprints_estimate_containment(spark):
     long, other = passage(5, 4000), passage(6, 4000)
     part = " ".join(long.split()[1000:1800])
