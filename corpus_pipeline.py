@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, jobs, mixing, packing, similarity, toxicity
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import keyed, stored
 from shelfwise.session import work_path
 
 
@@ -24,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each class of similar ones, that with the least doc_id.
-
-    Documents without an id are all kept; rows that share an id are kept or dropped together.
-    """
-    classes = similarity.similar(spark, docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("key"), "text"))
-    spare = stored(spark, classes.groupBy("key").agg(F.min("class_key").alias("least")).where("least < key").select("key"), "spare")
-    return docs.join(spare, docs["doc_id"] == spare["key"], "left_anti")
+    """One row of each class of similar texts: that with the least doc_id, or any if none has one."""
+    rows = keyed(docs)
+    linked = similarity.similar(spark, rows.select("key", "row.text")).where("n_links > 0")
+    linked = stored(spark, linked.join(rows.select("key", "row.doc_id"), "key"), "linked")
+    first = linked.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    spare = stored(spark, linked.select("key").join(first, "key", "left_anti"), "spare")
+    return rows.join(spare, "key", "left_anti").select("row.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

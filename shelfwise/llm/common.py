@@ -79,6 +79,11 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as (key, row): a number for each row, whatever ids it has, stored so that every later step sees the same."""
+    return stored(docs.sparkSession, docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed")
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named by its least node.
 

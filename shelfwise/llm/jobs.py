@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, mixing, packing, quality, similarity, suffixes, toxicity, windows
-from shelfwise.llm.common import fold_of, stored
+from shelfwise.llm.common import fold_of, keyed, stored
 from shelfwise.session import work_path
 
 
@@ -77,6 +77,14 @@ def without_later_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The class of similar texts that each document belongs to, and how many others are similar to it."""
-    docs = read(spark, tables_dir, "documents").where("doc_id is not null").select(F.col("doc_id").alias("key"), "text")
-    return similarity.similar(spark, docs).select(F.col("key").alias("doc_id"), F.col("class_key").alias("class_id"), "n_links")
+    """The class of similar texts that each document belongs to, and how many others are similar to it.
+
+    A class is named by its least doc_id, or by null if none of its documents has one.
+    """
+    docs = keyed(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = similarity.similar(spark, docs.select("key", "row.text")).join(docs.select("key", "row.doc_id"), "key")
+    found = stored(spark, found, "classes")
+    # Only linked rows need the name of their class looked up.
+    names = found.where("n_links > 0").groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
+    return (found.where("n_links > 0").join(names, "class_key").select("doc_id", "class_id", "n_links")
+            .unionByName(found.where("n_links = 0").select("doc_id", F.col("doc_id").alias("class_id"), "n_links")))

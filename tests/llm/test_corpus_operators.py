@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, decontamination, mixing, packing, quality, similarity, sketches, suffixes, toxicity, windows
+import corpus_pipeline
+from shelfwise.llm import chat, decontamination, jobs, mixing, packing, quality, similarity, sketches, suffixes, toxicity, windows
 
 WORDS = [f"word{i}" for i in range(400)]
 DOCS = "doc_id long, text string, key string, size string"
@@ -65,6 +66,17 @@ def test_similar_texts(spark, docs, texts, monkeypatch, node):
     assert all(got[i].class_key == i for i, x in enumerate(alike) if not x)
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, tmp_path):
+    a, b, c = (passage(i, 80) for i in (1, 2, 3))
+    rows = [(None, a), (None, a), (7, b), (7, b), (7, c), (None, c), (3, c), (None, passage(4, 80)), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_similar(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(None, a), (7, b), (3, c), rows[7], rows[8]], key=str)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = [tuple(r) for r in jobs.similar_documents(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([(None, None, 1)] * 2 + [(7, 7, 1)] * 2 + [(7, 3, 2), (None, 3, 2), (3, 3, 2), (None, None, 0), (9, 9, 0)], key=str)
+
+
 def test_near_copies_of_common_passages_meet(spark, monkeypatch):
     monkeypatch.setattr(similarity, "NODE", 8)  # splits nodes as often as a far larger corpus would
     common, rows = [passage(i, 20) for i in range(1000, 1040)], []
