@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters of text whose places one group of rows holds, on average.
@@ -65,8 +65,8 @@ def united(found: DataFrame) -> DataFrame:
     return found.groupBy("part").applyInPandas(unite, "key long, starts array<int>, ends array<int>")
 
 
-def cut_out(docs: DataFrame, key: Column, spans: DataFrame, words: bool) -> DataFrame:
-    """Add ``n_units``, ``n_removed``, ``n_spans`` and ``kept`` to ``docs`` (doc_id, text).
+def cut_out(docs: DataFrame, spans: DataFrame, words: bool) -> DataFrame:
+    """Add ``n_units``, ``n_removed``, ``n_spans`` and ``kept`` to the doc_id of ``docs`` (key, doc_id, text).
 
     The spans count words between ASCII white space, of which the kept ones are joined by one space,
     or else UTF-8 bytes.  ``kept`` is binary, as bytes may be cut within a character.
@@ -83,5 +83,5 @@ def cut_out(docs: DataFrame, key: Column, spans: DataFrame, words: bool) -> Data
                 rows.append((len(units), sum(b) - sum(a), len(a), b" ".join(w for k in kept for w in k) if words else b"".join(kept)))
             yield pd.DataFrame(rows, columns=["n_units", "n_removed", "n_spans", "kept"])
 
-    return (docs.select("doc_id", "text", key.alias("key")).join(spans, "key", "left")
+    return (docs.join(spans, "key", "left")
             .select("doc_id", cut("text", "starts", "ends").alias("cut")).select("doc_id", "cut.*"))

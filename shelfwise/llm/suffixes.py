@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import spans
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import keyed, stored
 
 LENGTH = 50
 #: Bytes of the short strings whose least hash names the group.
@@ -98,7 +98,7 @@ def in_later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray, size: np.ndarray,
             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, start and size of each stretch of the pieces ``data[at:at + size]`` that an earlier document has."""
+    """Piece, start and size of each stretch of the pieces ``data[at:at + size]`` that an earlier document has."""
     n = size - length + 1
     of = np.repeat(np.arange(len(doc)), n)
     place = np.arange(len(of)) + np.repeat(at - (np.cumsum(n) - n), n)
@@ -117,7 +117,7 @@ def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray
     covered = np.sort(np.concatenate([np.empty(0, np.int64), *covered]))
     begin, sizes = stretches(place[covered], of[covered], length)
     begin = covered[begin]
-    return doc[of[begin]], start[of[begin]] + place[begin] - at[of[begin]], sizes
+    return of[begin], start[of[begin]] + place[begin] - at[of[begin]], sizes
 
 
 def slices(starts: np.ndarray, end: int) -> list[tuple[np.ndarray, int, int]]:
@@ -128,9 +128,9 @@ def slices(starts: np.ndarray, end: int) -> list[tuple[np.ndarray, int, int]]:
 
 
 def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans of bytes (key, starts, ends) covered by strings of ``length`` bytes that also start in a document of smaller key.
+    """Spans of bytes (key, starts, ends) covered by strings of ``length`` bytes that also start in an earlier document.
 
-    ``docs`` has key and text.  What a block of texts has more than once is sent for its first document only,
+    ``docs`` has key, place (where the document stands among all; equal places are not earlier) and text.  What a block of texts has more than once is sent for its first document only,
     so a passage of very many documents is no heavier than another.
     """
     groups = spans.groups_for(docs, GROUP_CHARS)
@@ -142,40 +142,40 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         block, held = [], 0
 
         def rows(block):
-            data = b"".join(t for _, _, t in block)
-            text, ends = np.frombuffer(data, np.uint8), np.cumsum([len(t) for _, _, t in block])
+            data = b"".join(t for *_, t in block)
+            text, ends = np.frombuffer(data, np.uint8), np.cumsum([len(t) for *_, t in block])
             whole = np.ones(len(text), bool)  # strings that don't run into the next text
             for k in range(1, length):
                 whole[ends - k] = False
             places = np.flatnonzero(whole[:len(text) - length + 1])
             of = np.searchsorted(ends, places, side="right")
-            docs = np.array([d for d, _, _ in block], np.int64)
-            offsets = np.array([o for _, o, _ in block]) - np.append(0, ends[:-1])
+            keys, docs = (np.array([b[i] for b in block], np.int64) for i in (0, 1))
+            offsets = np.array([b[2] for b in block]) - np.append(0, ends[:-1])
             later = in_later(rolling(text, places, length), docs[of])
             first, sizes = stretches(places[later], of[later], length)
             at, by = places[later][first], of[later][first]
-            yield spans.places(docs[by], at + offsets[by], sizes, groups).assign(seeds=None, texts=None)
+            yield spans.places(keys[by], at + offsets[by], sizes, groups).assign(ranks=None, seeds=None, texts=None)
             places, of = places[~later], of[~later]
             seed = least_seeds(text, length)[places]
             first, size = stretches(places, of, length, seed)
             at, by, seed = places[first], of[first], seed[first] * _C
-            doc, start, sent = docs[by], at + offsets[by], np.arange(len(at))
+            start, sent = at + offsets[by], np.arange(len(at))
             sent = sent[np.argsort((seed[sent] >> shift).astype(np.int32), kind="stable")]
             there, first = np.unique(seed[sent] >> shift, return_index=True)
             # With the group's own bits, three more bytes of the seed tell the few seeds of a group apart.
             rest = ((seed << np.uint64(64 - int(shift))) >> np.uint64(40)).astype(np.uint32)
             columns = {n: [spans.squeeze(x) for x in np.split(v[sent], first[1:])] for n, v in (
-                ("docs", doc), ("starts", start.astype(np.int32)), ("sizes", size.astype(np.int32)), ("seeds", rest))}
+                ("docs", keys[by]), ("starts", start.astype(np.int32)), ("sizes", size.astype(np.int32)), ("ranks", docs[by]), ("seeds", rest))}
             texts = [zstandard.compress(b"".join([data[a:a + s] for a, s in zip(at[x].tolist(), size[x].tolist(), strict=True)]), 1)
                      for x in np.split(sent, first[1:])]
             yield pd.DataFrame({"part": there.astype(np.int32), **columns, "texts": texts})
 
         for batch in batches:
-            for key, text in zip(batch["key"], batch["text"], strict=True):
+            for key, place, text in zip(batch["key"], batch["place"], batch["text"], strict=True):
                 text = (text or "").encode("utf-8", "replace")
                 for offset in range(0, len(text) - length + 1, BLOCK_BYTES):
-                    block.append((key, offset, text[offset:offset + BLOCK_BYTES + length - 1]))
-                    held += len(block[-1][2])
+                    block.append((key, place, offset, text[offset:offset + BLOCK_BYTES + length - 1]))
+                    held += len(block[-1][3])
                     if held >= BLOCK_BYTES:
                         yield from rows(block)
                         block, held = [], 0
@@ -189,8 +189,8 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         known = rows.loc[~new, ["part", "docs", "starts", "sizes"]]
         if not new.any():
             return known
-        doc, start, size, seed = (spans.expand(list(rows[n][new]), k) for n, k in (
-            ("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("seeds", np.uint32)))
+        key, start, size, doc, seed = (spans.expand(list(rows[n][new]), k) for n, k in (
+            ("docs", np.int64), ("starts", np.int32), ("sizes", np.int32), ("ranks", np.int64), ("seeds", np.uint32)))
         data = np.frombuffer(b"".join(zstandard.decompress(x) for x in rows["texts"][new]), np.uint8)
         size = size.astype(np.int64)
         at = np.cumsum(size) - size
@@ -201,10 +201,10 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         shared = np.sort(order[(doc[order][first] != doc[order][last])[np.cumsum(first) - 1]])
         if not len(shared):
             return known
-        found = matches(data, *(x[shared] for x in (doc, start, at, size)), length)
-        return pd.concat([spans.places(*found, groups), known])
+        piece, starts, sizes = matches(data, *(x[shared] for x in (doc, start, at, size)), length)
+        return pd.concat([spans.places(key[shared][piece], starts, sizes, groups), known])
 
-    sent = docs.select("key", "text").mapInPandas(cut, f"{spans.PLACES}, seeds binary, texts binary")
+    sent = docs.select("key", "place", "text").mapInPandas(cut, f"{spans.PLACES}, ranks binary, seeds binary, texts binary")
     return spans.united(sent.groupBy("part").applyInPandas(compare, spans.PLACES))
 
 
@@ -212,8 +212,9 @@ def first_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` (doc_id, text) without what an earlier document has: n_units (bytes), n_removed, n_spans, kept.
 
     Texts are taken as UTF-8; null ones are empty, and texts shorter than ``length`` bytes lose nothing.
-    Null ids count as the last.  Rows that repeat an id are copies and lose nothing to each other.
+    Null ids count as the last.  Rows that share an id, or have none, stand at one place and lose nothing to each other.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    found = stored(docs.sparkSession, later_copies(docs.select(key.alias("key"), "text"), length), "copies")
-    return spans.cut_out(docs, key, found, words=False)
+    rows = keyed(docs.select("doc_id", "text")).select("key", "row.*")
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("place")
+    found = stored(docs.sparkSession, later_copies(rows.select("key", place, "text"), length), "copies")
+    return spans.cut_out(rows, found, words=False)

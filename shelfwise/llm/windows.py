@@ -12,10 +12,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwise.llm import spans
-from shelfwise.llm.common import Remembered, stored, word_code
+from shelfwise.llm.common import Remembered, keyed, stored, word_code
 
 WINDOW = 35
 BLOCK_WORDS = 1 << 20
@@ -37,7 +36,7 @@ def repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of words (key, starts, ends) covered by windows that occur more than once in ``docs`` (key, text).
 
     Two windows count as equal if their 64-bit hashes are.  Each block of texts sends every hash only once,
-    so a passage of very many documents is no heavier than another.  Rows that share a key share their spans.
+    so a passage of very many documents is no heavier than another.  No two rows share a key.
     """
     groups = spans.groups_for(docs)
     shift = np.uint64(64 - (groups - 1).bit_length())
@@ -105,8 +104,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text) without their repeated passages: n_units (words), n_removed, n_spans, kept.
 
     Words are runs of characters other than ASCII white space.  Null texts have none, and texts shorter
-    than the window lose none.  Repeated rows are copies of each other.
+    than the window lose none.  Repeated rows are copies of each other, whatever their ids.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
-    found = stored(docs.sparkSession, repeated(docs.select(key.alias("key"), "text"), window), "repeated")
-    return spans.cut_out(docs, key, found, words=True)
+    rows = keyed(docs.select("doc_id", "text")).select("key", "row.*")
+    found = stored(docs.sparkSession, repeated(rows.select("key", "text"), window), "repeated")
+    return spans.cut_out(rows, found, words=True)

@@ -53,6 +53,16 @@ def test_later_copies(docs, texts):
         assert (got[k].n_removed, bytes(got[k].kept)) == (len(gone), bytes(c for i, c in enumerate(data) if i not in gone))
 
 
+def test_rows_that_share_an_id_lose_only_their_own_text(spark):
+    shared, clean = passage(1, 60), [passage(i, 90) for i in (2, 3, 4)]
+    rows = [(1, shared), (None, f"{shared} {clean[0]}"), (None, clean[1]), (5, f"{shared} {clean[0][:40]}"), (5, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for cut, copies_left in ((windows.without_repeats(docs), 0), (suffixes.first_copies(docs), 1)):
+        kept = [bytes(r.kept).decode() for r in cut.collect()]
+        assert clean[1] in kept and clean[2] in kept
+        assert sum(shared in k for k in kept) == copies_left
+
+
 @pytest.mark.parametrize("node", [200, 4])  # the second makes nodes split, and compares them block by block
 def test_similar_texts(spark, docs, texts, monkeypatch, node):
     monkeypatch.setattr(similarity, "NODE", node)
