@@ -92,16 +92,15 @@ def meeting_places(spark: SparkSession, sets: DataFrame, runs: int) -> DataFrame
         one = F.pmod(F.xxhash64("path", F.lit(1)), F.lit(left))
         two = F.pmod(one + 1 + F.pmod(F.xxhash64("path", F.lit(2)), F.lit(left - 1)), F.lit(left))
         free = F.array_except(F.sequence(F.lit(0), F.lit(TOKENS - 1)), "used")
-        below = (large.select("rep", F.col("path").alias("parent"), F.col("n").alias("of"), "used", F.explode(
-                     F.transform(F.array(one, two), lambda x: free[x.cast("int")])).alias("token"))
+        drawn = (large.select("rep", "path", "n", "used", F.transform(F.array(one, two), lambda x: free[x.cast("int")]).alias("drawn"))
                  .join(sets.select("rep", "tokens"), "rep")
-                 .select("rep", "parent", "of", F.xxhash64("parent", "token", F.col("tokens")[F.col("token")]).alias("path"),
-                         F.concat("used", F.array("token")).alias("used")))
+                 .select("rep", "path", "n", F.transform("drawn", lambda x: F.struct(
+                     F.xxhash64("path", x, F.col("tokens")[x]).alias("path"), F.concat("used", F.array(x)).alias("used"))).alias("below")))
         # A node that keeps over half of its sets together is too alike to be split: it is compared as it is.
-        alike = (below.groupBy("parent", "of", "path").agg(F.count("*").alias("kept")).groupBy("parent", "of")
-                 .agg(F.max("kept").alias("kept")).where("2 * kept > of").select("parent"))
-        places.append(large.join(alike, F.col("path") == F.col("parent"), "left_semi").select("rep", "path", "n"))
-        nodes = counted(below.join(alike, "parent", "left_anti").select("rep", "path", "used"))
+        kept = [drawn.groupBy("path", "n", F.col("below")[i]["path"]).agg(F.count("*").alias("kept")) for i in (0, 1)]
+        alike = kept[0].unionByName(kept[1].toDF(*kept[0].columns)).where("2 * kept > n").select("path").distinct()
+        places.append(large.join(alike, "path", "left_semi").select("rep", "path", "n"))
+        nodes = counted(drawn.join(alike, "path", "left_anti").select("rep", F.inline("below")))
     every = places[0]
     for more in places[1:]:
         every = every.unionByName(more)
