@@ -106,7 +106,7 @@ def brand_from_title(parsed: DataFrame) -> DataFrame:
 
 def _brand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for parts in parse_batches(batches):
-        yield parts.assign(jsonld=parts["jsonld"].map(brand_from_blocks).astype(object))
+        yield parts.drop(columns="parse_failed").assign(jsonld=parts["jsonld"].map(brand_from_blocks).astype(object))
 
 
 def page_brands(crawl: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ NON_TEXT_ELEMENTS = frozenset({"script", "style", "template"})
 _ASCII_SPACES = "\x20\x0a\x09\x0c\x0d"
 
 PARSED_SCHEMA = ("url string, jsonld array<string>, title string, meta_brand array<string>, "
-                 "microdata_brand string")
+                 "microdata_brand string, parse_failed boolean")
 
 
 class _Capture:
@@ -134,7 +134,6 @@ class BrandPartsParser(HTMLParser):
             self.micro = None
 
     def finish(self) -> dict:
-        self.close()
         self._flush()
         self._close_to(0)
         micro = None
@@ -146,14 +145,15 @@ class BrandPartsParser(HTMLParser):
 
 
 def parse_page(html: str) -> dict:
-    """Brand-bearing parts of one page; a page that cannot be parsed yields empty parts."""
+    """Brand-bearing parts of one page; if its markup cannot be read on, those complete by then, and ``parse_failed``."""
+    parser, failed = BrandPartsParser(), False
     try:
-        parser = BrandPartsParser()
         parser.feed(html)
-        return parser.finish()
+        parser.close()
     except Exception:
-        return {"jsonld": [], "title": None, "meta_brand": [None] * len(META_BRAND_KINDS),
-                "microdata_brand": None}
+        failed = True
+        parser.script = parser.title = parser.micro = None
+    return {**parser.finish(), "parse_failed": failed}
 
 
 def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,6 +165,7 @@ def parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "title": [p["title"] for p in parts],
             "meta_brand": [p["meta_brand"] for p in parts],
             "microdata_brand": [p["microdata_brand"] for p in parts],
+            "parse_failed": [p["parse_failed"] for p in parts],
         })
 
 
