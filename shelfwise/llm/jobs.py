@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, mixing, packing, quality, similarity, suffixes, toxicity, windows
+from shelfwise.llm import collocations, decontamination, filter_audit, licenses, mixing, packing, quality, similarity, suffixes, toxicity, windows
 from shelfwise.llm.common import fold_of, keyed, stored
 from shelfwise.session import work_path
 
@@ -88,3 +88,21 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = found.where("n_links > 0").groupBy("class_key").agg(F.min("doc_id").alias("class_id"))
     return (found.where("n_links > 0").join(names, "class_key").select("doc_id", "class_id", "n_links")
             .unionByName(found.where("n_links = 0").select("doc_id", F.col("doc_id").alias("class_id"), "n_links")))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each document names, and where."""
+    return licenses.licenses(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most firmly."""
+    return collocations.collocations(read(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common filters remove from each language, in every order, and how much of it was good or toxic."""
+    fails = filter_audit.document_failures(read(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    labels = (read(spark, tables_dir, "labels").groupBy("doc_id")
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    return filter_audit.interactions(fails.join(labels, "doc_id", "left"), "ABCDE")
