@@ -4,8 +4,8 @@ Only the longest windows are counted: at each word of a piece of text, the word
 padded with nulls at the end of the piece.  A ROLLUP over the window's columns then sums the counts of
 all shorter phrases, as each occurrence of a phrase begins exactly one window.
 
-A phrase that occurs often enough has only words and pairs of words that do.  So words and pairs are
-counted first, and windows end where the next pair is too rare.  That changes no count that matters.
+All parts of a phrase that occurs often enough do so too.  So pairs and triples of words are counted
+first, by their hashes, and windows end where the next one is too rare.  That changes no count that matters.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ LEAST = 100
 TOP = 2000
 # Words that a task holds at once.
 BLOCK_WORDS = 1 << 20
-# Bits of the table of frequent words or pairs that every task gets (8 MB).  A corpus with more of them
+# Lengths of the runs of words that are counted before the windows, from 2 up.
+CHECKED = (2, 3)
+# Bits of the table of frequent runs that every task gets (8 MB).  A corpus with more of them
 # than the table can tell apart keeps more rare windows, which costs time but changes no result.
 TABLE_BITS = 26
 # Parts in which the best phrases of a language are looked for side by side.
@@ -71,67 +73,62 @@ def hashes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.fromiter((0, *(xxh3_64_intdigest(w, seed) for w in words)), np.uint64, len(words) + 1)
 
 
-def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ first >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + second
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> np.uint64(32)
-
-
 def listed(table: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Whether each hash may be one of those that ``table`` was made of."""
     place = found >> np.uint64(64 - (len(table) * 64 - 1).bit_length())
     return table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1
 
 
-def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """Table of the words of ``texts`` (lang, text) that occur ``least`` times or more; of pairs of such ``words`` if given.
+def run_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each run of ``length`` codes within a piece; 0 where a piece ends before."""
+    n = max(len(codes) - length + 1, 0)
+    mixed, whole = np.full(n, length, np.uint64), np.ones(n, bool)
+    for i in range(length):
+        mixed = (mixed ^ codes[i:n + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        whole &= codes[i:n + i] > 0
+    return np.where(whole, mixed, 0)
+
+
+def frequent(texts: DataFrame, least: int, lengths: tuple[int, ...] = CHECKED) -> np.ndarray:
+    """Table of the runs of so many words that ``texts`` (lang, text) has ``least`` times or more.
 
     The table has a fixed size, whatever the number of texts.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for lang, own, text in blocks(batches):
-            codes = hashes(lang, own)
-            if known is None:
-                n = np.bincount(text, minlength=len(codes))[1:]
-                yield pa.record_batch({"hash": codes[1:].view(np.int64), "n": n})
-            else:
-                fit = listed(known, codes)
-                fit[0] = False
-                there = fit[text[:-1]] & fit[text[1:]]
-                pairs, n = np.unique(pair_hashes(codes[text[:-1][there]], codes[text[1:][there]]), return_counts=True)
-                yield pa.record_batch({"hash": pairs.view(np.int64), "n": n})
+            codes = hashes(lang, own)[text]
+            for length in lengths:
+                runs, n = np.unique(run_hashes(codes, length), return_counts=True)
+                yield pa.record_batch({"hash": runs[runs > 0].view(np.int64), "n": n[runs > 0]})
 
     place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
-    rows = (texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63))")).alias("bits"))
-            .toPandas())
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63))")
+    cells = (texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+             .groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    rows = stored(texts.sparkSession, cells, "frequent").toPandas()
     table = np.zeros(2**(TABLE_BITS - 6), np.int64)
     table[rows["cell"]] = rows["bits"]
     return table.view(np.uint64)
 
 
-def longest_windows(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int = LONGEST) -> DataFrame:
-    """Counts ``n`` of the windows (lang, w1, w2, ...) of ``texts``; those that begin with a rare word have nulls only."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, pairs))
+def longest_windows(texts: DataFrame, table: np.ndarray, longest: int = LONGEST) -> DataFrame:
+    """Counts ``n`` of the windows (lang, w1, w2, ...) of ``texts``, which end where a run isn't in ``table``."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
     names = [f"w{i}" for i in range(1, longest + 1)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_pairs = shared.value
+        known = shared.value
         for lang, own, text in blocks(batches):
-            codes = hashes(lang, own)
-            fit = listed(known, codes)
-            fit[0] = False
-            lead = np.where(fit[text], text, 0)
-            goes_on = np.zeros(len(text) + longest, bool)
-            both = np.flatnonzero((lead[:-1] > 0) & (lead[1:] > 0))
-            goes_on[both] = listed(known_pairs, pair_hashes(codes[lead[both]], codes[lead[both + 1]]))
-            lead = np.pad(lead, (0, longest))
-            columns, whole = [lead[:len(text)]], np.ones(len(text), bool)
+            codes, lead = hashes(lang, own)[text], np.pad(text, (0, longest))
+            often = {}
+            for length in CHECKED:
+                runs = run_hashes(codes, length)
+                often[length] = np.pad(listed(known, runs) & (runs > 0), (0, len(lead) - len(runs)))
+            columns, whole = [text], np.ones(len(text), bool)
             for k in range(1, longest):
-                whole = whole & goes_on[k - 1:k - 1 + len(text)]
+                length = min(k + 1, max(CHECKED))
+                whole = whole & often[length][k + 1 - length:][:len(text)]
                 columns.append(np.where(whole, lead[k:k + len(text)], 0))
             columns = [c[text > 0] for c in columns]
             counted = pa.table(dict(zip(names, columns, strict=True))).group_by(names, use_threads=False).aggregate([([], "count_all")])
@@ -150,8 +147,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -
     breaks.  Null texts are empty; a null language is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    words = frequent(texts, least)
-    windows = longest_windows(texts, words, frequent(texts, least, words), longest)
+    windows = longest_windows(texts, frequent(texts, least), longest)
     names = [f"w{i}" for i in range(1, longest + 1)]
     # Bits of the columns that are summed over: none for the longest phrases, all but the language's for the total.
     summed = F.grouping_id()
