@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.headers import (ensure_columns as ensure_op, header_collisions as collisions_op,
+from shelfwise.operators.headers import (catalog_lines, ensure_columns as ensure_op, header_collisions as collisions_op,
                                          normalize_headers as headers_op, split_by_header_check)
 from shelfwise.plans.sql_fragments import key, lower_strip, title
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read, write_table
 from shelfwise.sources.tables import Tables, scan_catalog, table_path
+from shelfwise.sources.workbooks import workbook_rows
 
 _ALIASES = ("('famille', 'Famille'), ('sous famille', 'Sous-famille'), ('sous-famille', 'Sous-famille'), "
             "('segment', 'Segment'), ('désignation', 'Désignation'), ('marque', 'Marque'), "
@@ -116,3 +117,19 @@ def catalog_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def catalog_scan(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of the delivered catalogue lines (parquet or CSV) with the declared schema."""
     return scan_catalog(spark, table_path(tables_dir, "catalog_rows"), fmt)
+
+
+def workbook_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode delivered workbooks into catalogue lines; unusable files go to a quarantine table with the reason.
+
+    Both tables are written under ``out_dir`` (default: a fresh folder under the session's checkpoint folder).
+    """
+    return ingest_workbooks(Tables(spark, tables_dir).raw_workbooks, out_dir or work_path(spark, "workbook_scan", unique=True))
+
+
+def ingest_workbooks(workbooks: DataFrame, out_dir: str) -> DataFrame:
+    """Store the lines of ``workbooks`` (source_file, content), for example those of ``workbook_files``, as a table."""
+    rows = write_and_read(workbook_rows(workbooks), work_path(workbooks.sparkSession, "workbook_rows", unique=True))
+    lines, rejected = catalog_lines(rows)
+    write_table(rejected, f"{out_dir}/quarantine")
+    return write_and_read(lines, f"{out_dir}/catalog")

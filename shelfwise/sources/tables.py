@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 S, L, I, D, TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
+B = T.BinaryType()
 
 
 def _schema(*fields) -> T.StructType:
@@ -25,6 +26,8 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("subfamily", L), ("segment", L), ("unit_price", D), ("ingested_at", TS)),
     # Raw header cells of each delivered file.
     "sheet_headers": _schema(("source_file", S), ("position", I), ("header", S)),
+    # Deliveries as the xlsx files themselves.
+    "raw_workbooks": _schema(("source_file", S), ("delivered_at", TS), ("content", B)),
     # Category taxonomy: one name per (level, code).
     "category_codes": _schema(("code", L), ("level", S), ("name", S)),
     # Designations with known categories, for training.
