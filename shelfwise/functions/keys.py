@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strip_ws
 
-_EXPONENT = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d{1,9})$"
+_EXPONENT = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?)(?=\d)0*(\d*)$"
+# Spreadsheets store numbers up to 1.8E308, so a greater exponent is no rendering of a barcode.
+LARGEST_EXPONENT = 308
 
 
 def _integer(s: Column) -> Column:
-    """Digits of the integer that a number in exponent form denotes, or null; no width is assumed."""
-    sign, whole, decimals, exponent = (F.regexp_extract(s, _EXPONENT, i) for i in range(1, 5))
+    """Digits of the integer that a number in exponent form denotes; null for others and beyond ``LARGEST_EXPONENT``."""
+    sign, whole, decimals, way, power = (F.regexp_extract(s, _EXPONENT, i) for i in range(1, 6))
     decimals = F.regexp_replace(decimals, "0+$", "")
-    digits, shift = F.concat(whole, decimals), exponent.try_cast("int") - F.length(decimals)
+    digits = F.concat(whole, decimals)
+    power = F.when(power == "", 0).when(F.length(power) < 10, power.try_cast("int")).otherwise(10**9)
+    shift = F.when(way == "-", -power).otherwise(power) - F.length(decimals)
     kept = F.greatest(F.length(digits) + shift, F.lit(0))
-    moved = (F.when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), shift)))
+    moved = (F.when(digits.rlike("^0*$"), "0").when((way != "-") & (power > LARGEST_EXPONENT), F.lit(None))
+             .when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), F.least(shift, F.lit(LARGEST_EXPONENT)))))
              .when(F.substring(digits, kept + 1, F.length(digits)).rlike("^0*$"), F.substring(digits, F.lit(1), kept)))
     plain = F.regexp_replace(moved, "^0+", "")
     return F.when(plain == "", "0").when(sign != "-", plain)
@@ -27,7 +32,7 @@ def normalize_key(col: Column) -> Column:
 
     Surrounding white space is removed; a number in exponent form such as
     ``3.01234567890E12`` is rewritten as the integer it denotes (null when it
-    is not an integer); otherwise one trailing ``.0`` (a spreadsheet float
+    is not an integer or its exponent is above 308); otherwise one trailing ``.0`` (a spreadsheet float
     rendering) is removed.  Blank or null gives null, so it never joins.
     Leading zeros still present are kept.
     """

@@ -6,6 +6,8 @@ JVM functions lack; those run as Arrow-batched pandas UDFs over whole columns.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ _WS_RUN = rf"(?U){WS_CLASS}+"
 _CASED = r"\p{Lu}\p{Ll}\p{Lt}"
 
 
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
 @F.pandas_udf(T.StringType())
 def _nfkc(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC")
@@ -33,6 +38,11 @@ def _nfkd(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKD")
 
 
+def storable(text: str) -> str:
+    """``text`` with halves of split characters, which JSON can hold but no table can, replaced by U+FFFD."""
+    return text if text.isascii() else _HALF_CHARACTER.sub("\ufffd", text)
+
+
 def unicode_normalize(col: Column, form: str) -> Column:
     """Unicode normal form ``NFKC`` or ``NFKD`` of a string column."""
     if form == "NFKC":

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import WS_CLASS, strip_ws
+from shelfwise.functions.text import WS_CLASS, storable, strip_ws
 from shelfwise.functions.urls import url_host
 from shelfwise.sources.pages import parse_batches, usable_pages
 
@@ -71,7 +71,7 @@ def brand_from_blocks(blocks) -> str | None:
         except (ValueError, RecursionError):  # the JSON parser's own depth limit
             continue
         if name:
-            return name
+            return storable(name)
     return None
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +85,35 @@ def hashed_trigrams(df: DataFrame, text_col: str) -> DataFrame:
 # An encoder adds the vector column ``features`` to a table, made from the text column that it is
 # given and nothing else.  Null text must give a vector too.
 Encoder = Callable[[DataFrame, str], DataFrame]
+# A text model turns an array of texts into an array with one vector each.
+BatchModel = Callable[[np.ndarray], np.ndarray]
+
+
+def trigram_model(dimensions: int = 256) -> Callable[[], BatchModel]:
+    """A light text model: signed counts of runs of three bytes, hashed to few dimensions, scaled to length 1."""
+    def load() -> BatchModel:
+        def vectors(texts: np.ndarray) -> np.ndarray:
+            out = np.zeros((len(texts), dimensions), np.float32)
+            for row, text in zip(out, texts, strict=True):
+                data = f" {text.lower()} ".encode()
+                for i in range(len(data) - 2):
+                    code = zlib.crc32(data[i:i + 3])
+                    row[code % dimensions] += 1 if code >> 31 else -1
+            return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+        return vectors
+    return load
+
+
+def batch_encoder(load: Callable[[], BatchModel], batch_size: int = 256) -> Encoder:
+    """Encoder that runs a text model, for example a neural one, on ``batch_size`` texts at a time.
+
+    ``load`` is called once in each worker process and returns the model.  Null is read as the empty text.
+    """
+    vectors = predict_batch_udf(load, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+
+    def encode(df: DataFrame, text_col: str) -> DataFrame:
+        return df.withColumn("features", array_to_vector(vectors(F.coalesce(F.col(text_col), F.lit("")))))
+    return encode
 
 
 def embed_text(df: DataFrame, text_col: str = "designation", encoder: Encoder = hashed_words) -> DataFrame:
@@ -113,15 +143,20 @@ def _index_labels(df: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
     return df
 
 
-def train_models(training: DataFrame, max_iter: int = 1000, encoder: Encoder = hashed_words) -> PipelineModel:
+def train_models(training: DataFrame, max_iter: int = 1000, encoder: Encoder = hashed_words,
+                 tasks: int | None = None) -> PipelineModel:
     """Fit the three classifiers on shared features; returns one model holding labels and weights.
 
+    Each step of a fit runs as ``tasks`` tasks, by default one for each task slot of the cluster,
+    however the input was stored.  Only features and label numbers are dealt out.
+
     ``regParam = 1/n`` with standardization off matches an L2 penalty of
     ``C = 1`` on the summed log-loss.
     """
     vocab = label_vocabularies(training)
     features = (encoder(_index_labels(training.select("designation", *LEVELS), vocab), "designation")
-                .select("features", *[f"{lvl}_idx" for lvl in LEVELS]))
+                .select("features", *[f"{lvl}_idx" for lvl in LEVELS])
+                .repartition(tasks or training.sparkSession.sparkContext.defaultParallelism))
     n = training.count()
 
     def fit(lvl):
@@ -300,30 +335,30 @@ def stratified_split(training: DataFrame, fraction: float = TEST_FRACTION, seed:
     rows gives ``floor(fraction * n)`` plus at most one more (largest
     remainders first).  Within a stratum the rows with the smallest seeded
     hash of ``row_id`` are chosen, so the split ignores partitioning and row
-    order.  Ranking uses (stratum, hash bucket) partitions, so a stratum
-    holding a third of the data is still spread over many tasks.
+    order.  That choice is one cut in the order of hashes: counts per hash
+    bucket tell in which bucket it lies, and only that bucket's rows are
+    ranked.  Every row is then compared with the cut of its stratum.
     """
     h = F.xxhash64(F.lit(seed), F.col("row_id"))
-    keyed = training.withColumns({"__h": h, "__b": F.shiftrightunsigned(h, 64 - int(math.log2(SPLIT_BUCKETS)))})
-    sizes = {r[0]: r[1] for r in keyed.groupBy(strata).count().collect()}
-    total = sum(sizes.values())
-    want = math.ceil(fraction * total - 1e-9)
-    base = {k: math.floor(fraction * n + 1e-9) for k, n in sizes.items()}
-    rest = want - sum(base.values())
-    order = sorted(sizes, key=lambda k: (-(fraction * sizes[k] - base[k]), str(k)))
-    quota = {k: base[k] + (1 if i < rest else 0) for i, k in enumerate(order)}
-    quota_df = training.sparkSession.createDataFrame([(k, q) for k, q in quota.items()],
-                                                     f"{strata} string, __quota long")
-    buckets = (keyed.groupBy(strata, "__b").agg(F.count(F.lit(1)).alias("__n"))
-               .withColumn("__before", F.sum("__n").over(
-                   Window.partitionBy(strata).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))))
-    ranked = (keyed.join(F.broadcast(buckets), [strata, "__b"])
-              .join(F.broadcast(quota_df), strata, "left")
-              .withColumn("__r", F.row_number().over(Window.partitionBy(strata, "__b").orderBy("__h", "row_id")))
-              .withColumn("__pos", F.coalesce(F.col("__before"), F.lit(0)) + F.col("__r")))
-    return (ranked.withColumn("split", F.when(F.col("__pos") <= F.coalesce(F.col("__quota"), F.lit(0)),
-                                              F.lit("test")).otherwise(F.lit("train")))
-            .drop("__h", "__b", "__n", "__before", "__quota", "__r", "__pos"))
+    place = F.struct(F.shiftrightunsigned(h, 64 - int(math.log2(SPLIT_BUCKETS))).alias("bucket"), h.alias("hash"), F.col("row_id").alias("row_id"))
+    places = training.select(strata, place.alias("place"))
+    counts = places.groupBy(strata, F.col("place.bucket").alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per stratum: how many of its rows are tested.
+    sizes = counts.groupBy(strata).agg(F.sum("n").alias("size")).withColumn("least", F.floor(fraction * F.col("size") + 1e-9))
+    every = Window.partitionBy(F.lit(0))
+    spare = F.ceil(fraction * F.sum("size").over(every) - 1e-9) - F.sum("least").over(every)
+    turn = F.row_number().over(every.orderBy(F.desc(fraction * F.col("size") - F.col("least")), strata))
+    quotas = sizes.select(strata, (F.col("least") + (turn <= spare).cast("int")).alias("quota"))
+
+    before = F.coalesce(F.sum("n").over(Window.partitionBy(strata).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cut_bucket = (counts.withColumn("before", before).join(quotas, strata)
+                  .where((F.col("before") < F.col("quota")) & (F.col("quota") <= F.col("before") + F.col("n")))
+                  .select(strata, "bucket", (F.col("quota") - F.col("before")).alias("left")))
+    cuts = (places.withColumn("bucket", F.col("place.bucket")).join(cut_bucket, [strata, "bucket"])
+            .withColumn("rank", F.row_number().over(Window.partitionBy(strata).orderBy("place")))
+            .where("rank = left").select(strata, F.col("place").alias("__cut")))
+    return (training.join(cuts, strata, "left")
+            .withColumn("split", F.when(place <= F.col("__cut"), F.lit("test")).otherwise(F.lit("train"))).drop("__cut"))
 
 
 def evaluate_accuracy(split: DataFrame, max_iter: int = 1000, encoder: Encoder = hashed_words) -> DataFrame:

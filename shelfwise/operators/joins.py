@@ -1,21 +1,23 @@
-"""Join helpers for lookups against dimension-like tables."""
+"""Join of the catalogue with tables that hold one row per barcode."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-def selective_key(needs, key, row_id) -> "F.Column":
-    """Join key that only lets rows needing a lookup match.
+from shelfwise.functions.keys import normalize_key
 
-    A row that needs the lookup keeps its key (prefixed ``k``); any other row
-    gets a unique key built from its row id (prefixed ``r``) that matches
-    nothing.  The whole table then passes through one join exchange, and rows
-    without a usable key spread evenly over partitions instead of all
-    hashing to the single partition of a null key.
-    """
-    return F.when(needs, F.concat(F.lit("k"), key)).otherwise(F.concat(F.lit("r"), row_id.cast("string")))
 
+def join_known(catalog: DataFrame, known: DataFrame, needs: Column, row_id_col: str = "row_id") -> DataFrame:
+    """Left join of ``catalog`` with ``known`` (ean and further columns, one row per barcode) where ``needs`` holds.
 
-def lookup_side_key(key) -> "F.Column":
-    """The right-side counterpart of ``selective_key``."""
-    return F.concat(F.lit("k"), key)
+    A line that needs nothing or has no usable barcode gets a key of its own, built from its row id,
+    that matches nothing.  So the whole table passes through one exchange, and such lines spread
+    evenly instead of all going to the partition of a null key.  A barcode that very many lines need
+    is split at run time by adaptive execution, as ``known`` has only one row for it.
+    """
+    key = normalize_key(F.col("ean"))
+    wanted = F.when(needs & key.isNotNull(), F.concat(F.lit("k"), key)).otherwise(F.concat(F.lit("r"), F.col(row_id_col).cast("string")))
+    return (catalog.withColumn("__jk", wanted)
+            .join(known.select(F.concat(F.lit("k"), F.col("ean")).alias("__jk"), *[c for c in known.columns if c != "ean"]), "__jk", "left")
+            .drop("__jk"))

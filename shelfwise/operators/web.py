@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import normalize_key
 from shelfwise.functions.missing import web_missing
 from shelfwise.functions.text import strip_ws
 from shelfwise.functions.urls import normalize_url
-from shelfwise.operators.joins import lookup_side_key, selective_key
+from shelfwise.operators.joins import join_known
 
 # Prefix of the stand-in designation written for a barcode whose brand was found.
 DESIGNATION_PREFIX = "Produit "
@@ -75,39 +75,40 @@ def resolve_brand(hits_with_urls: DataFrame, brands: DataFrame, keys: DataFrame
     return out.withColumn("designation", synthesize_designation(F.col("brand")))
 
 
+def web_columns(resolved: DataFrame) -> DataFrame:
+    """Resolutions by barcode, as ``fill_from_web`` reads them."""
+    extra = [F.col("searched").alias("__searched")] if "searched" in resolved.columns else []
+    return resolved.select("ean", F.col("brand").alias("__brand"), F.col("designation").alias("__designation"), *extra)
+
+
+def needs_web() -> Column:
+    """Whether a line lacks its brand or designation."""
+    return web_missing(F.col("brand")) | web_missing(F.col("designation"))
+
+
+def fill_from_web(joined: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """Write what ``web_columns`` joined to each line into its missing cells."""
+    missing = {c: web_missing(F.col(c)) for c in ("brand", "designation")}
+    if keep_keys:
+        key = normalize_key(F.col("ean"))
+        joined = joined.withColumns({"web_key": key, "web_pending": key.isNotNull() & needs_web(), "web_found": F.col("__brand").isNotNull(),
+                                     **({"web_searched": F.coalesce("__searched", F.lit(False))} if "__searched" in joined.columns else {})})
+    filled = {f"{c}_filled": lacks & F.col(f"__{c}").isNotNull() for c, lacks in missing.items()}
+    return (joined.withColumns(filled)
+            .withColumns({c: F.when(F.col(f"{c}_filled"), F.col(f"__{c}")).otherwise(F.col(c)) for c in missing})
+            .drop("__brand", "__designation", "__searched"))
+
+
 def web_fill(catalog: DataFrame, resolved: DataFrame, row_id_col: str = "row_id",
              keep_keys: bool = False) -> DataFrame:
-    """Write resolved brands (and ``Produit <brand>``) into missing cells; present cells never change.
+    """Write resolved brands and designations into missing cells; present cells never change.
 
-    ``resolved`` holds at most one row per barcode.  Only pending rows (usable
-    key, something missing) can match (see ``selective_key``), so the stage is
-    one pass with one join exchange.  Values are written as found, without
-    title casing.  Adds ``designation_filled`` and ``brand_filled``; with
-    ``keep_keys`` also ``web_key``, ``web_pending``, ``web_found`` and (if
+    ``resolved`` (ean, brand, designation) holds at most one row per barcode; a null there fills nothing.
+    Values are written as found, without title casing.  Adds ``designation_filled`` and
+    ``brand_filled``; with ``keep_keys`` also ``web_key``, ``web_pending``, ``web_found`` and (if
     ``resolved`` has it) ``web_searched``, for counting keys afterwards.
     """
-    staged = catalog.withColumns({"__key": normalize_key(F.col("ean")),
-                                  "__bm": web_missing(F.col("brand")),
-                                  "__dm": web_missing(F.col("designation"))})
-    pending = F.col("__key").isNotNull() & (F.col("__bm") | F.col("__dm"))
-    staged = staged.withColumn("__jk", selective_key(pending, F.col("__key"), F.col(row_id_col)))
-    extra = [F.col("searched").alias("__searched")] if keep_keys and "searched" in resolved.columns else []
-    found = resolved if keep_keys else resolved.where(F.col("brand").isNotNull())
-    found = found.select(lookup_side_key(F.col("ean")).alias("__jk"), F.col("brand").alias("__brand"), *extra)
-    both = staged.join(found, "__jk", "left")
-    b_fill = F.col("__bm") & F.col("__brand").isNotNull()
-    d_fill = F.col("__dm") & F.col("__brand").isNotNull()
-    out = (both.withColumns({"brand_filled": b_fill, "designation_filled": d_fill})
-            .withColumns({"brand": F.when(F.col("brand_filled"), F.col("__brand")).otherwise(F.col("brand")),
-                          "designation": F.when(F.col("designation_filled"),
-                                                synthesize_designation(F.col("__brand")))
-                          .otherwise(F.col("designation"))}))
-    if keep_keys:
-        out = out.withColumns({"web_key": F.col("__key"), "web_pending": pending,
-                               "web_found": F.col("__brand").isNotNull()})
-        if extra:
-            out = out.withColumn("web_searched", F.coalesce(F.col("__searched"), F.lit(False)))
-    return out.drop("__key", "__bm", "__dm", "__jk", "__brand", "__searched")
+    return fill_from_web(join_known(catalog, web_columns(resolved), needs_web(), row_id_col), keep_keys)
 
 
 def web_stage_stats(filled: DataFrame) -> DataFrame:

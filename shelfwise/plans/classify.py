@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.missing import CATEGORY_PLACEHOLDER
 from shelfwise.functions.text import lower_strip, strip_ws
@@ -16,6 +19,7 @@ from shelfwise.plans.sql_fragments import strip
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read
 from shelfwise.sources.tables import Tables, table_path
+from shelfwise.sources.versions import VersionedTable
 
 # Reference SQL: labelled rows with text and all labels, labels stripped.
 TRAINING_ROWS_SQL = f"""
@@ -116,6 +120,32 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(split, work_path(spark, "split", unique=True))
 
 
+# Columns of the lasting table of text vectors.
+VECTOR_SCHEMA = T.StructType().add("encoder", "string").add("designation", "string").add("features", T.ArrayType(T.FloatType()))
+
+
+def vector_store(spark: SparkSession, tables_dir: str, encoder: C.Encoder | None = None, name: str = "trigrams",
+                 store_dir: str | None = None) -> DataFrame:
+    """Vectors of all designations by the encoder called ``name``, from a lasting table at ``store_dir``.
+
+    Only texts that the table lacks for this encoder are encoded, so a costly model reads each
+    distinct text once.  Vectors have length 1, or are all zero.  Without ``store_dir`` this run starts
+    its own table.
+    """
+    t = Tables(spark, tables_dir)
+    store = VersionedTable(spark, store_dir or work_path(spark, "text_vectors", unique=True), VECTOR_SCHEMA)
+    texts = t.catalog_rows.select("designation").unionByName(t.labelled_products.select("designation")).na.drop().distinct()
+    texts = write_and_read(texts, work_path(spark, "designations", unique=True))
+    known = store.read().where(F.col("encoder") == name)
+    lacking = texts.join(known, "designation", "left_anti")
+    if not lacking.isEmpty():
+        encoded = (encoder or C.batch_encoder(C.trigram_model()))(lacking, "designation")
+        unit = Normalizer(inputCol="features", outputCol="unit", p=2.0).transform(encoded)
+        vectors = unit.select(F.lit(name).alias("encoder"), "designation", vector_to_array("unit", "float32").alias("features"))
+        store.add_new(write_and_read(vectors, work_path(spark, "new_vectors", unique=True)), ["encoder", "designation"])
+    return store.read().where(F.col("encoder") == name).join(texts, "designation", "left_semi").select(*VECTOR_SCHEMA.names)
+
+
 def classify_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogue rows whose family is missing, with the designation the model reads."""
     return C.classify_candidates(_decoded(Tables(spark, tables_dir))).select(

@@ -9,7 +9,8 @@ from shelfwise.operators.headers import (catalog_lines, ensure_columns as ensure
 from shelfwise.plans.sql_fragments import key, lower_strip, title
 from shelfwise.session import work_path
 from shelfwise.sources.sink import write_and_read, write_table
-from shelfwise.sources.tables import Tables, scan_catalog, table_path
+from shelfwise.sources.tables import SCHEMAS, Tables, scan_catalog, table_path
+from shelfwise.sources.versions import VersionedTable
 from shelfwise.sources.workbooks import workbook_rows
 
 _ALIASES = ("('famille', 'Famille'), ('sous famille', 'Sous-famille'), ('sous-famille', 'Sous-famille'), "
@@ -105,13 +106,16 @@ def catalog_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write the catalogue table and read it back.
 
     A named ``out_dir`` is the caller's table location: writing there again
-    replaces the earlier table.  Without one, a fresh folder under the
+    publishes a new version of the table (see ``VersionedTable``), and a write that
+    fails leaves the earlier one.  Without one, a fresh folder under the
     session's checkpoint folder is used.
     """
     if out_dir is None:
         return write_and_read(Tables(spark, tables_dir).catalog_rows,
                               f"{work_path(spark, 'catalog_sink', unique=True)}/catalog")
-    return write_and_read(Tables(spark, tables_dir).catalog_rows, f"{out_dir}/catalog", replace=True)
+    table = VersionedTable(spark, f"{out_dir}/catalog", SCHEMAS["catalog_rows"])
+    table.replace(Tables(spark, tables_dir).catalog_rows)
+    return table.read()
 
 
 def catalog_scan(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:

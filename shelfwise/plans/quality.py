@@ -9,7 +9,7 @@ from shelfwise.functions.keys import normalize_key
 from shelfwise.functions.text import fold_text as fold_expr, title_case as title_expr
 from shelfwise.operators.categories import canonicalize_missing as canonical_op, decode_categories as decode_op
 from shelfwise.operators.quality import REPORT_COLUMNS, completeness_profile as profile_op, \
-    flag_empty_cells as flags_op
+    flag_categories, flag_empty_cells as flags_op
 from shelfwise.plans.sql_fragments import canonical, fold, key, pct, report_empty, title
 from shelfwise.sources.tables import Tables
 
@@ -121,9 +121,11 @@ def flag_empty_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty and filled counts and shares of the six report columns."""
-    return profile_op(decoded_catalog(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return profile_op(flag_categories(t.catalog_rows, t.category_codes))
 
 
 def completeness_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness profile per delivered file and column."""
-    return profile_op(decoded_catalog(spark, tables_dir), group_cols=["source_file"]).drop("column_found")
+    t = Tables(spark, tables_dir)
+    return profile_op(flag_categories(t.catalog_rows, t.category_codes), group_cols=["source_file"]).drop("column_found")

@@ -11,9 +11,10 @@ from shelfwise.operators import web as W
 from shelfwise.session import work_path
 from shelfwise.sources import pages as P
 from shelfwise.sources.responses import search_hits as hits_op
-from shelfwise.sources.sink import table_exists, write_and_read, write_table
+from shelfwise.sources.sink import write_and_read
 from shelfwise.plans.sql_fragments import key, strip, web_missing
 from shelfwise.sources.tables import SCHEMAS, Tables
+from shelfwise.sources.versions import VersionedTable
 
 # Result links considered per barcode.
 TOP_LINKS = 3
@@ -91,7 +92,12 @@ def page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable crawled page parsed once into its brand-bearing parts."""
-    return P.page_parse(Tables(spark, tables_dir).crawled_pages)
+    return P.page_parse(Tables(spark, tables_dir).crawled_pages).drop("parse_failed")
+
+
+def broken_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable pages whose markup could not be read to the end, so that a brand may have been missed."""
+    return P.page_parse(Tables(spark, tables_dir).crawled_pages).where("parse_failed").select("url")
 
 
 def brand_from_jsonld(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,11 +129,11 @@ def page_brand_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolved_brands(t: Tables, keys: DataFrame) -> DataFrame:
     """Brand, rank and stand-in designation for each of ``keys``.
 
-    The links of these keys are stored first, so only the pages that they lead to are parsed.
+    The links of these keys are stored first, so few other pages than those that they lead to are parsed.
     """
     hits = hits_op(t.search_responses, TOP_LINKS).join(keys.select("ean"), "ean", "left_semi")
     wanted = write_and_read(W.hit_urls(hits), work_path(t.spark, "wanted_links", unique=True))
-    return W.resolve_brand(wanted, B.page_brands(P.page_scan(t.crawled_pages, wanted)), keys)
+    return W.resolve_brand(wanted, B.page_brands(P.likely_wanted(t.crawled_pages, wanted)), keys)
 
 
 def all_resolutions(t: Tables) -> DataFrame:
@@ -205,23 +211,24 @@ def resolve_unseen(t: Tables, keys: DataFrame, results_dir: str) -> DataFrame:
 
     A new table starts with ``prior_resolutions``.  Misses are kept too, but not
     barcodes without a successful search, so that a later run tries them again.
-    Stored rows and files stay as they are.  Returns what this run resolved, the
+    Stored rows and files stay as they are, and runs at the same time add each barcode only once.  Returns what this run resolved, the
     barcodes to try again included.
     """
-    if not table_exists(t.spark, results_dir):
-        write_table(t.prior_resolutions, results_dir, append=True)
-    unseen = keys.select("ean").join(results_table(t.spark, results_dir), "ean", "left_anti")
+    results = results_table(t.spark, results_dir)
+    if not results.exists():
+        results.publish(t.prior_resolutions, after=0)
+    unseen = keys.select("ean").join(results.read(), "ean", "left_anti")
     unseen = write_and_read(unseen, work_path(t.spark, "unseen_barcodes", unique=True))
     fresh = write_and_read(
         resolved_brands(t, unseen).select("ean", F.current_timestamp().alias("resolved_at"), "brand", "designation"),
         work_path(t.spark, "new_resolutions", unique=True))
-    write_table(fresh.join(W.searched_keys(t.search_responses), "ean", "left_semi"), results_dir, append=True)
+    results.add_new(fresh.join(W.searched_keys(t.search_responses), "ean", "left_semi"), "ean")
     return fresh
 
 
-def results_table(spark: SparkSession, results_dir: str) -> DataFrame:
+def results_table(spark: SparkSession, results_dir: str) -> VersionedTable:
     """The results of all runs so far: ean, resolved_at, brand and designation."""
-    return spark.read.schema(SCHEMAS["prior_resolutions"]).parquet(results_dir)
+    return VersionedTable(spark, results_dir, SCHEMAS["prior_resolutions"])
 
 
 def _pending(t: Tables) -> DataFrame:
@@ -239,7 +246,7 @@ def reuse_resolved(spark: SparkSession, tables_dir: str, results_dir: str | None
     results_dir = results_dir or work_path(spark, "resolutions", unique=True)
     keys = _pending(t)
     fresh = resolve_unseen(t, keys, results_dir)
-    remembered = (results_table(spark, results_dir).join(keys, "ean", "left_semi")
+    remembered = (results_table(spark, results_dir).read().join(keys, "ean", "left_semi")
                   .join(fresh.select("ean"), "ean", "left_anti"))
     return (remembered.select("ean", "brand", "designation", F.lit(True).alias("reused"))
             .unionByName(fresh.select("ean", "brand", "designation", F.lit(False).alias("reused"))))
@@ -256,5 +263,5 @@ def resolution_memory(spark: SparkSession, tables_dir: str, results_dir: str | N
     for _ in range(2):
         resolve_unseen(t, keys, results_dir)
     earlier = t.prior_resolutions.select("ean", F.lit(False).alias("added"))
-    return (results_table(spark, results_dir).join(earlier, "ean", "left")
+    return (results_table(spark, results_dir).read().join(earlier, "ean", "left")
             .select("ean", "resolved_at", "brand", "designation", F.coalesce("added", F.lit(True)).alias("added")))

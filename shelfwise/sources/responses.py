@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import strip_ws
+from shelfwise.functions.text import storable, strip_ws
+
 
 def _parsed(body: str | None) -> dict:
     """The object that a body holds; empty for other values and anything that is not valid JSON."""
@@ -29,7 +30,7 @@ def _parsed(body: str | None) -> dict:
 
 
 def _text(value) -> str | None:
-    return value if isinstance(value, str) else None
+    return storable(value) if isinstance(value, str) else None
 
 
 @F.pandas_udf(T.StructType().add("found", "boolean").add("product_name", "string").add("brands", "string"))

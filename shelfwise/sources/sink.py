@@ -1,4 +1,4 @@
-"""Table output: write, replacing or extending earlier output, then read back what was written."""
+"""Table output: write, then read back what was written."""
 
 from __future__ import annotations
 
@@ -14,17 +14,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                replace: bool = False, append: bool = False) -> None:
+                append: bool = False) -> None:
     """Write ``df`` as a new table at ``path``.
 
-    An existing table there is an error unless the caller asks to ``replace``
-    it or to ``append`` to it, which leaves its files as they are.  No index
+    An existing table there is an error unless the caller asks to ``append``
+    to it, which leaves its files as they are (``VersionedTable`` replaces tables).  No index
     column is added; column names, types, nulls and text are kept as they are.
     The write is one task per partition, so it scales with the cluster; a
     failed task is retried without leaving partial output behind.
     """
-    mode = "overwrite" if replace else "append" if append else "errorifexists"
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode("append" if append else "errorifexists").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     if partition_by:
@@ -42,11 +41,11 @@ def read_back(spark: SparkSession, path: str, like: DataFrame | None = None, fmt
     return reader.load(path)
 
 
-def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` and return the table read back from storage.
 
     Reading back cuts the lineage: later stages and reports start from the
     stored table instead of recomputing the plan that produced it.
     """
-    write_table(df, path, fmt, replace=replace)
+    write_table(df, path, fmt)
     return read_back(df.sparkSession, path, like=df, fmt=fmt)

@@ -155,3 +155,47 @@ def test_training_takes_another_encoder(spark, small):
     assert {(r.encoder, r.level) for r in rows} == {(e, lvl) for e in ("letters", "words") for lvl in C.LEVELS}
     accuracy = {(r.encoder, r.level): r.accuracy for r in rows}
     assert accuracy["words", "family"] > accuracy["letters", "family"]
+
+
+def test_split_of_few_and_uneven_families(spark):
+    sizes = {"a": 1, "b": 4, "c": 7, "d": 500, "e": 1, "f": 2}
+    rows = spark.createDataFrame([(i, f) for i, f in enumerate(f for f, n in sizes.items() for _ in range(n))], "row_id long, family string")
+    tested = {r.family: r.t for r in C.stratified_split(rows).groupBy("family").agg(F.count_if(F.col("split") == "test").alias("t")).collect()}
+    assert sum(tested.values()) == math.ceil(0.2 * sum(sizes.values())) and all(abs(tested[f] - 0.2 * n) <= 1 for f, n in sizes.items())
+    assert C.stratified_split(rows.limit(0)).count() == 0
+
+
+@pytest.fixture
+def length_and_vowels():
+    """A tiny text model, made up for the tests; workers get it by value, as it has no module of theirs."""
+    def load():
+        return lambda texts: np.array([[len(t), sum(c in "aeiou" for c in t), 1] for t in texts], np.float32)
+    return load
+
+
+def test_training_on_a_model_passed_by_the_caller(spark, length_and_vowels):
+    encoder = C.batch_encoder(length_and_vowels, batch_size=3)
+    rows = spark.createDataFrame([(t, t[0], t[0], t[0]) for t in ("aaaa", "aaaaa", "aaa", "bbbb", "bbbbb", "bbb")], "designation string, family string, subfamily string, segment string")
+    model = C.train_models(rows, encoder=encoder, tasks=2)
+    asked = spark.createDataFrame([("aaaa",), ("bbbb",), (None,)], "designation string")
+    got = {r.designation: r.family_label for r in C.predict(model, asked, encoder=encoder).collect()}
+    assert got["aaaa"] == "a" and got["bbbb"] == "b" and got[None] in ("a", "b")
+
+
+def test_vector_store_encodes_each_text_once(spark, tables, tmp_path, length_and_vowels):
+    from conftest import catalog_row
+    from shelfwise.plans.classify import vector_store
+
+    def fails():
+        raise RuntimeError("nothing is left to encode")
+
+    folder = tables(catalog_rows=[catalog_row(1, designation="Sel"), catalog_row(2, designation="Sel "), catalog_row(3), catalog_row(4, designation="")],
+                    labelled_products=[(1, "Sel", None, None, None), (2, "Riz", "f", "s", "g")])
+    encoder, out = C.batch_encoder(length_and_vowels), str(tmp_path / "vectors")
+    first = {r.designation: r.features for r in vector_store(spark, folder, encoder, "tiny", out).collect()}
+    assert set(first) == {"Sel", "Sel ", "", "Riz"} and first["Sel"] == pytest.approx([3 / 11**0.5, 1 / 11**0.5, 1 / 11**0.5])
+    again = {r.designation: r.features for r in vector_store(spark, folder, C.batch_encoder(fails), "tiny", out).collect()}
+    assert again == first
+    other = vector_store(spark, folder, name="trigrams", store_dir=out).collect()
+    assert {(r.encoder, r.designation) for r in other} == {("trigrams", d) for d in first} and {len(r.features) for r in other} == {256}
+    assert vector_store(spark, folder, C.batch_encoder(fails), "tiny", out).count() == 4

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import normalize_key
+from shelfwise.functions.quantity import parse_pack_format
 from shelfwise.functions.urls import normalize_url
-from shelfwise.operators.brands import brand_from_blocks
+from shelfwise.operators.brands import brand_from_blocks, page_brands
 from shelfwise.operators.categories import decode_categories
 from shelfwise.operators.classify import consistent_paths
 from shelfwise.sources.responses import product_records, search_hits
@@ -17,7 +18,9 @@ from shelfwise.sources.responses import product_records, search_hits
 
 def test_keys_in_exponent_form(spark):
     keys = {"1E20": "1" + "0" * 20, "1E-9": None, "-3E5": None, "3.01234567890E12": "3012345678900", "120E-1": "12",
-            "125E-1": None, "0E5": "0", "9007199254740993E0": "9007199254740993", "E5": "E5"}
+            "125E-1": None, "0E5": "0", "9007199254740993E0": "9007199254740993", "E5": "E5", "1E0000000012": "1" + "0" * 12,
+            "1E308": "1" + "0" * 308, "1E309": None, "1E23456789": None, "1E999999999": None, "1E99999999999999999999": None,
+            "0E99999999999": "0", "1E-99999999999": None, "10E-01": "1", "1E": "1E"}
     got = spark.createDataFrame([(k,) for k in keys], "ean string").select("ean", normalize_key(F.col("ean"))).collect()
     assert dict(map(tuple, got)) == keys
 
@@ -63,3 +66,20 @@ def test_a_label_newer_than_the_model_is_never_chosen(spark):
     vocab = {"family": ["a"], "subfamily": ["b"], "segment": ["c"]}
     scored = spark.createDataFrame([(1, [0.1], [0.1], [0.1])], "row_id int, family_probs array<double>, subfamily_probs array<double>, segment_probs array<double>")
     assert [tuple(r) for r in consistent_paths(scored, [("A", "b", "c"), ("a", "b", "c")], vocab).collect()] == [(1, "a", "b", "c")]
+
+
+def test_halves_of_split_characters_fail_no_job(spark):
+    half = "Miel \\ud83d"  # half an emoji, as broken JSON writers store it
+    product = f'{{"status": 1, "product": {{"product_name": "{half}", "brands": "\\ud83d\\ude00 {half}"}}}}'
+    rows = spark.createDataFrame([("1", None, product)], "ean string, fetched_at timestamp, body string")
+    assert [tuple(r) for r in product_records(rows).collect()] == [("1", True, "Miel \ufffd", "\U0001f600 Miel \ufffd")]
+    rows = spark.createDataFrame([("1", None, 200, f'{{"items": [{{"link": "{half}"}}]}}')], "ean string, fetched_at timestamp, http_status int, body string")
+    assert [r.link for r in search_hits(rows).collect()] == ["Miel \ufffd"]
+    page = f'<script type="application/ld+json">{{"@type": "Product", "brand": "{half}"}}</script>'
+    pages = spark.createDataFrame([("u", 200, page)], "url string, http_status int, html string")
+    assert [r.brand for r in page_brands(pages).collect()] == ["Miel \ufffd"]
+
+
+def test_pack_sizes_in_digits_of_other_scripts(spark):
+    rows = spark.createDataFrame([("\u0663 x \u0662\u0660 g",), ("\U0001d7d9\u06f5 kg",)], "d string")
+    assert [tuple(r.p) for r in rows.select(parse_pack_format(F.col("d")).alias("p")).collect()] == [("count_x_value", 3.0, 20.0, "g"), ("single", 1.0, 15.0, "kg")]

@@ -137,15 +137,15 @@ def test_reuse_resolved_results_table(spark, tables, tmp_path):
     out = str(tmp_path / "results")
     answer = {r.ean: (r.brand, r.reused) for r in W.reuse_resolved(spark, folder, results_dir=out).collect()}
     assert answer == {"0001": ("Lulu", False), "0002": (None, False), "0003": (None, False), "0004": ("Old", True)}
-    stored = {r.ean: r.brand for r in spark.read.parquet(out).collect()}
+    stored = {r.ean: r.brand for r in W.results_table(spark, out).read().collect()}
     # Prior rows stay; new hits and new misses are kept; the failed search (0003) is left out to be retried.
     assert stored == {"0004": "Old", "0999": None, "0001": "Lulu", "0002": None}
     # A second run starts from that table: its files stay, and only the failed search is tried again.
-    files = {f: os.path.getmtime(os.path.join(out, f)) for f in os.listdir(out) if f.startswith("part-")}
+    files = {f: f.stat().st_mtime for f in (tmp_path / "results" / "data").rglob("part-*")}
     again = {r.ean: (r.brand, r.reused) for r in W.reuse_resolved(spark, folder, results_dir=out).collect()}
     assert again == {"0001": ("Lulu", True), "0002": (None, True), "0003": (None, False), "0004": ("Old", True)}
-    assert files.items() <= {f: os.path.getmtime(os.path.join(out, f)) for f in os.listdir(out)}.items()
-    assert spark.read.parquet(out).count() == 4
+    assert files and files == {f: f.stat().st_mtime for f in files}
+    assert W.results_table(spark, out).read().count() == 4
     memory = {r.ean: (r.brand, r.added, r.resolved_at == T0) for r in W.resolution_memory(spark, folder).collect()}
     assert memory == {"0004": ("Old", False, True), "0999": (None, False, True), "0001": ("Lulu", True, False),
                       "0002": (None, True, False)}
