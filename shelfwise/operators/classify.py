@@ -39,6 +39,11 @@ NUM_FEATURES = 4096
 # Accented Latin letters and the plain letters they fold to, for tokens.
 _ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
+# Training stops once a step improves the loss by less than this share.  Smaller values took twice as
+# long or more and did not raise the hold-out accuracy.
+TOLERANCE = 3e-3
+# Training rows that one task works on in each step; every task sends a whole gradient to be summed.
+ROWS_PER_TASK = 50_000
 # Fraction of each family held out for evaluation, and the split seed.
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
@@ -147,23 +152,23 @@ def train_models(training: DataFrame, max_iter: int = 1000, encoder: Encoder = h
                  tasks: int | None = None) -> PipelineModel:
     """Fit the three classifiers on shared features; returns one model holding labels and weights.
 
-    Each step of a fit runs as ``tasks`` tasks, by default one for each task slot of the cluster,
-    however the input was stored.  Only features and label numbers are dealt out.
+    Each step of a fit runs as ``tasks`` tasks, by default one for each ``ROWS_PER_TASK`` rows and four
+    at least, however the input was stored.  Only features and label numbers are dealt out.
 
     ``regParam = 1/n`` with standardization off matches an L2 penalty of
     ``C = 1`` on the summed log-loss.
     """
     vocab = label_vocabularies(training)
+    n = training.count()
     features = (encoder(_index_labels(training.select("designation", *LEVELS), vocab), "designation")
                 .select("features", *[f"{lvl}_idx" for lvl in LEVELS])
-                .repartition(tasks or training.sparkSession.sparkContext.defaultParallelism))
-    n = training.count()
+                .repartition(tasks or max(4, n // ROWS_PER_TASK)))
 
     def fit(lvl):
         lr = LogisticRegression(featuresCol="features", labelCol=f"{lvl}_idx", predictionCol=f"{lvl}_pred",
                                 probabilityCol=f"{lvl}_prob", rawPredictionCol=f"{lvl}_raw",
                                 family="multinomial", maxIter=max_iter, regParam=1.0 / max(n, 1),
-                                elasticNetParam=0.0, standardization=False, tol=1e-4)
+                                elasticNetParam=0.0, standardization=False, tol=TOLERANCE)
         return lr.fit(features)
 
     # The three fits are independent: submit them as concurrent Spark jobs
