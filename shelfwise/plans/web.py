@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import strip_ws
 from shelfwise.operators import brands as B
 from shelfwise.operators import web as W
+from shelfwise.operators.joins import likely_among
 from shelfwise.session import work_path
 from shelfwise.sources import pages as P
 from shelfwise.sources.responses import search_hits as hits_op
@@ -133,7 +134,7 @@ def resolved_brands(t: Tables, keys: DataFrame) -> DataFrame:
     """
     hits = hits_op(t.search_responses, TOP_LINKS).join(keys.select("ean"), "ean", "left_semi")
     wanted = write_and_read(W.hit_urls(hits), work_path(t.spark, "wanted_links", unique=True))
-    return W.resolve_brand(wanted, B.page_brands(P.likely_wanted(t.crawled_pages, wanted)), keys)
+    return W.resolve_brand(wanted, B.page_brands(likely_among(t.crawled_pages, wanted, "url")), keys)
 
 
 def all_resolutions(t: Tables) -> DataFrame:

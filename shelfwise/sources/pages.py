@@ -15,11 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import likely_among
+
 # The <meta> tags that may name a brand, in priority order: (attribute, value).
 META_BRAND_KINDS = (("property", "product:brand"), ("property", "og:brand"), ("name", "brand"),
                     ("itemprop", "brand"))
-# Size of the table of wanted URLs that every task gets (2 MB).
-URL_TABLE_BITS = 24
 JSONLD_TYPE = "application/ld+json"
 
 # Elements that never have content (closed as soon as they open).
@@ -176,24 +176,10 @@ def usable_pages(crawl: DataFrame) -> DataFrame:
     return crawl.where((F.col("http_status") < 400) & F.col("html").isNotNull())
 
 
-def likely_wanted(crawl: DataFrame, urls: DataFrame) -> DataFrame:
-    """Pages of ``crawl`` whose URL is among ``urls.url``, and a few others, found where the pages lie.
-
-    Every task gets a table of ``URL_TABLE_BITS`` that marks the hashes of the wanted URLs.  Its size
-    is fixed, so it can always be broadcast, and no HTML is shuffled.  Where very many URLs are
-    wanted more other pages come through, but none is ever lost.
-    """
-    place = F.shiftrightunsigned(F.xxhash64("url"), 64 - URL_TABLE_BITS)
-    marks = (urls.where(F.col("url").isNotNull()).select(place.alias("place"))
-             .groupBy(F.shiftright("place", 6).alias("__cell")).agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("__marks")))
-    return (crawl.withColumns({"__place": place, "__cell": F.shiftright(place, 6)}).join(F.broadcast(marks), "__cell")
-            .where(F.expr("(shiftrightunsigned(__marks, int(__place & 63)) & 1) = 1")).select(*crawl.columns))
-
-
 def page_scan(crawl: DataFrame, urls: DataFrame) -> DataFrame:
     """Usable pages whose URL (exact, case-sensitive) is among ``urls.url``, each once."""
     wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    return likely_wanted(usable_pages(crawl), wanted).join(wanted, "url", "left_semi").select("url", "http_status", "html")
+    return likely_among(usable_pages(crawl), wanted, "url").join(wanted, "url", "left_semi").select("url", "http_status", "html")
 
 
 def page_parse(crawl: DataFrame) -> DataFrame:
