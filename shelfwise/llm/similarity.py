@@ -6,12 +6,15 @@ tokens name; nodes with many sets are split again by further tokens, and the set
 node, or in one too alike to be split, are compared exactly.  Each node draws its own two tokens, and a
 pair has to share only one of them, so splits part few pairs, and other ones in each run.  Runs are
 repeated until a pair at the threshold is found with the target recall, however often its nodes are split.
+
+Where sets meet, their sampled tokens are compared first, which are far smaller.  Whole sets are only
+made of texts that share enough of these with another, and sent where those two meet first.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import Remembered, connected_components, shingles, stored, word_code
+from shelfwise.operators.joins import likely_among
 
 THRESHOLD = 0.8
 RECALL = 0.9999
@@ -29,17 +33,31 @@ TOKENS, SPLITS = 96, 16
 NODE, BLOCK = 200, 1000
 
 
+def least_shared(threshold: float, recall: float) -> int:
+    """Sampled tokens that a pair at the threshold shares at least, but for half of what ``recall`` lets slip."""
+    lost = 0.0
+    for shared in range(TOKENS + 1):
+        lost += chance_to_share(shared, threshold)
+        if lost > (1 - recall) / 2:
+            return shared
+    return TOKENS
+
+
+def chance_to_share(shared: int, similarity: float) -> float:
+    return math.comb(TOKENS, shared) * similarity**shared * (1 - similarity)**(TOKENS - shared)
+
+
 def runs_needed(threshold: float, recall: float) -> int:
     """Runs in which a pair at the threshold meets at least once with the chance ``recall``, even if all its nodes are split.
 
     All runs draw from the same tokens, so the chance is averaged over how many of them the pair shares.
     """
-    cases = []
+    cases, least = [], least_shared(threshold, recall)
     for shared in range(TOKENS + 1):
-        meets = 1.0
+        meets = float(shared >= least)
         for used in range(SPLITS, 0, -1):
             meets = 1 - (1 - max(shared - used, 0) / (TOKENS - used) * meets) ** 2
-        cases.append((math.comb(TOKENS, shared) * threshold**shared * (1 - threshold)**(TOKENS - shared), 1 - shared / TOKENS * meets))
+        cases.append((chance_to_share(shared, threshold), 1 - shared / TOKENS * meets))
     for runs in range(1, TOKENS - 2 * SPLITS):
         if sum(chance * missed**runs for chance, missed in cases) <= 1 - recall:
             return runs
@@ -124,6 +142,38 @@ class Marks:
         return counts
 
 
+def likely(path: int, rows: pd.DataFrame, least: int) -> pd.DataFrame | None:
+    """Those sets that meet another at ``path``, and at no smaller one, with which they share ``least`` sampled tokens."""
+    rows = rows.drop_duplicates("rep")
+    if len(rows) < 2:
+        return None
+    tokens, side, near, met = np.stack(rows["tokens"]), rows["side"].to_numpy(), np.zeros(len(rows), bool), None
+    for i in range(len(rows) - 1):
+        same = np.count_nonzero(tokens[i + 1:] == tokens[i], axis=1) >= least
+        same &= (side[i + 1:] != side[i]) | (side[i + 1:] < 0)
+        if same.any():
+            met = met or Marks([x[x < path] for x in (np.asarray(x, np.int64) for x in rows["paths"])])
+            same &= met.common(i)[i + 1:] == 0
+            near[i] |= same.any()
+            near[i + 1:] |= same
+    return rows[near].drop(columns="tokens") if near.any() else None
+
+
+def by_task(batches: Iterator[pd.DataFrame], look: Callable[[int, pd.DataFrame], pd.DataFrame | None]) -> Iterator[pd.DataFrame]:
+    """What ``look`` finds in the rows of each (path, a, b), which stand together."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        task = batch[["path", "a", "b"]].to_numpy()
+        starts = np.append(0, np.flatnonzero((task[1:] != task[:-1]).any(axis=1)) + 1)
+        found = [look(task[a][0], batch.iloc[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+        rest = batch.iloc[starts[-1]:]
+        if found := [x for x in found if x is not None]:
+            yield pd.concat(found)
+    if rest is not None and len(rest) and (found := look(rest["path"].iloc[0], rest)) is not None:
+        yield found
+
+
 def compare(path: int, rows: pd.DataFrame, threshold: float) -> pd.DataFrame | None:
     """Links of the sets that meet at ``path``: rep, number of linked documents, least rep linked directly or not.
 
@@ -154,6 +204,11 @@ def compare(path: int, rows: pd.DataFrame, threshold: float) -> pd.DataFrame | N
     return pd.DataFrame({"rep": rep[found], "links": links[found], "least": rep[group[found]]}) if found.any() else None
 
 
+def together(rows: DataFrame) -> DataFrame:
+    """Rows of one task (path, a, b) side by side."""
+    return rows.repartition("path", "a", "b").sortWithinPartitions("path", "a", "b")
+
+
 def similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """(key, class_key, n_links) for every row of ``docs`` (key, text); no key is null.
 
@@ -171,8 +226,13 @@ def similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD,
     own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
     tasks = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(
         F.col("path").alias("path"), F.least(own, b).alias("a"), F.greatest(own, b).alias("b"), F.when(own == b, -1).otherwise(own).alias("side")))
-    wanted = (places.select("rep", "path", tasks.alias("tasks")).groupBy("rep")
-              .agg(F.collect_set("path").alias("paths"), F.flatten(F.collect_list("tasks")).alias("tasks"))
+    meeting = (places.select("rep", "path", tasks.alias("tasks")).groupBy("rep")
+               .agg(F.collect_set("path").alias("paths"), F.flatten(F.collect_list("tasks")).alias("tasks"))
+               .join(sets.select("rep", "tokens"), "rep").select("rep", "paths", "tokens", F.inline("tasks")))
+    least, task = least_shared(threshold, recall), "path long, a int, b int, side int"
+    near = stored(spark, together(meeting).mapInPandas(lambda batches: by_task(batches, lambda path, rows: likely(path, rows, least)),
+                                                       f"rep long, paths array<long>, {task}"), "near")
+    wanted = (near.groupBy("rep").agg(F.first("paths").alias("paths"), F.collect_list(F.struct("path", "a", "b", "side")).alias("tasks"))
               .join(sets.select("rep", "copies", "digest"), "rep"))
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,25 +244,11 @@ def similar(spark: SparkSession, docs: DataFrame, threshold: float = THRESHOLD,
             right = [xxh3_128_digest(x) == d for x, d in zip(found, batch.pop("digest"), strict=True)]  # ids may repeat
             yield batch.assign(hashes=found)[right]
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            task = batch[["path", "a", "b"]].to_numpy()
-            cuts = np.flatnonzero((task[1:] != task[:-1]).any(axis=1)) + 1
-            starts = np.append(0, cuts)
-            found = [compare(task[a][0], batch.iloc[a:b], threshold) for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            rest = batch.iloc[starts[-1]:]
-            if found := [x for x in found if x is not None]:
-                yield pd.concat(found)
-        if rest is not None and len(rest) and (found := compare(rest["path"].iloc[0], rest, threshold)) is not None:
-            yield found
-
-    met = (docs.select(F.col("key").alias("rep"), "text").join(wanted, "rep")
+    met = (likely_among(docs.select(F.col("key").alias("rep"), "text"), near, "rep").join(wanted, "rep")
            .mapInPandas(hashes, "rep long, paths array<long>, tasks array<struct<path: long, a: int, b: int, side: int>>, copies long, hashes binary")
-           .select("rep", "paths", "copies", "hashes", F.explode("tasks").alias("task")).select("*", "task.*").drop("task"))
-    links = stored(spark, met.repartition("path", "a", "b").sortWithinPartitions("path", "a", "b")
-                   .mapInPandas(pairs, "rep long, links long, least long"), "similar")
+           .select("rep", "paths", "copies", "hashes", F.inline("tasks")))
+    links = stored(spark, together(met).mapInPandas(lambda batches: by_task(batches, lambda path, rows: compare(path, rows, threshold)),
+                                                    "rep long, links long, least long"), "similar")
     classes = connected_components(spark, links.select(F.col("rep").alias("a"), F.col("least").alias("b")))
     per_set = (sets.select("digest", "rep", "copies").join(links.groupBy("rep").agg(F.sum("links").alias("links")), "rep", "left")
                .join(classes.withColumnRenamed("node", "rep"), "rep", "left")
