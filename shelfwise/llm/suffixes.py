@@ -1,9 +1,9 @@
 """Remove later copies of long strings, found by the order of suffixes; the first copy stays.
 
 In the sorted order of all suffixes of a corpus, the longest earlier match of a place starts at the
-nearest suffix before or after it that belongs to an earlier document.  Only matches of at least a
-given length count, so suffixes are compared up to that length, and equal ones stand in the order of
-their documents: a place has an earlier match exactly if its run of equals begins with an earlier document.
+nearest suffix before or after it that belongs to an earlier document.  These lengths are the
+longest-previous-factor array; places where it reaches the given length are removed.  Only that much
+matters, so suffixes are compared up to that length, and equal ones stand in the order of their documents.
 
 A corpus is too large to sort at once.  Each place is sent to the group that the least hash of any
 short string in its stretch names; equal stretches name the same group.  Neighbouring places mostly
@@ -33,18 +33,36 @@ SLICE = 1 << 18
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 
 
-def has_earlier(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Whether the ``length`` bytes of ``data`` at each start also begin at a start of a smaller document."""
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value, the position of the nearest smaller one before it, or -1.
+
+    All values between a place and the one that it points to are no smaller, so pointers can jump along pointers.
+    """
+    values, to = np.append(np.iinfo(np.int64).min, values), np.arange(-1, len(values))
+    to[0] = 0
+    while len(open_ := np.flatnonzero(values[to] >= values)[1:]):
+        to[open_] = to[to[open_]]
+    return to[1:] - 1
+
+
+def previous_factors(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """How many bytes from each start, up to ``length``, also begin at one of the starts of a smaller document.
+
+    In the order of suffixes, the longest earlier match of a place is the nearest suffix of a smaller
+    document before or after it.
+    """
     padded = -(-length // 8) * 8
     texts = np.zeros((len(starts), padded), np.uint8)
     texts[:, :length] = data[starts[:, None] + np.arange(length)]
-    columns = texts.view(">u8").astype(np.uint64)
-    order = np.lexsort((docs, *columns.T[::-1]))
-    new = np.append(True, (columns[order][1:] != columns[order][:-1]).any(axis=1))
-    smallest = docs[order][new][np.cumsum(new) - 1]
-    earlier = np.empty(len(starts), bool)
-    earlier[order] = docs[order] > smallest
-    return earlier
+    order = np.lexsort((docs, *texts.view(">u8").astype(np.uint64).T[::-1]))
+    texts, docs = texts[order], docs[order]
+    longest = np.zeros(len(starts), np.int64)
+    for near in (previous_smaller(docs), len(docs) - 1 - previous_smaller(docs[::-1])[::-1]):
+        there = (near >= 0) & (near < len(docs))
+        differs = texts[there] != texts[near[there]]
+        common = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+        longest[order[there]] = np.maximum(longest[order[there]], common)
+    return longest
 
 
 def rolling(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
@@ -85,15 +103,20 @@ def maybe_repeated(hashes: np.ndarray, bits: int = 23) -> np.ndarray:
     return np.flatnonzero(np.bincount(slots, minlength=1 << bits)[slots] > 1)
 
 
-def in_later(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether a smaller document has the same hash."""
+def in_earlier(data: np.ndarray, places: np.ndarray, docs: np.ndarray, hashes: np.ndarray, length: int) -> np.ndarray:
+    """Ascending numbers of the ``places`` whose next ``length`` bytes also start at a place of a smaller document.
+
+    Most places match nothing: their ``hashes`` rule those out before any text is sorted.
+    """
     order = maybe_repeated(hashes)
     order = order[np.argsort(hashes[order])]
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
-    later = np.zeros(len(hashes), bool)
-    if len(order):
-        later[order] = docs[order] > np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    return later
+    first = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)])
+    sizes = np.diff(np.append(first, len(order)))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    # Equal strings have equal hashes, so each slice of hashes can be sorted alone.
+    found = [x[previous_factors(data, places[x], docs[x], length) >= length]
+             for x in (order[a:b] for _, a, b in slices(np.cumsum(sizes) - sizes, len(order)))]
+    return np.sort(np.concatenate([np.empty(0, np.int64), *found]))
 
 
 def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray, size: np.ndarray,
@@ -102,19 +125,9 @@ def matches(data: np.ndarray, doc: np.ndarray, start: np.ndarray, at: np.ndarray
     n = size - length + 1
     of = np.repeat(np.arange(len(doc)), n)
     place = np.arange(len(of)) + np.repeat(at - (np.cumsum(n) - n), n)
-    # Most places match nothing: hashes, a slice of pieces at a time, rule those out before any text is sorted.
     hashes = np.concatenate([rolling(data[at[x[0]]:at[x[-1]] + size[x[-1]]], place[a:b] - at[x[0]], length)
                              for x, a, b in slices(np.cumsum(n) - n, len(of))])
-    order = maybe_repeated(hashes)
-    order = order[np.argsort(hashes[order])]
-    new = np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]
-    first = np.flatnonzero(new)
-    often = np.repeat(np.diff(np.append(first, len(order))) > 1, np.diff(np.append(first, len(order))))
-    order, new = order[often], new[often]
-    # Equal strings have equal hashes, so each slice of hashes can be sorted alone.
-    covered = [x[has_earlier(data, place[x], doc[of[x]], length)] for x in
-               (order[a:b] for _, a, b in slices(np.flatnonzero(new), len(order)))]
-    covered = np.sort(np.concatenate([np.empty(0, np.int64), *covered]))
+    covered = in_earlier(data, place, doc[of], hashes, length)
     begin, sizes = stretches(place[covered], of[covered], length)
     begin = covered[begin]
     return of[begin], start[of[begin]] + place[begin] - at[of[begin]], sizes
@@ -151,7 +164,8 @@ def later_copies(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             of = np.searchsorted(ends, places, side="right")
             keys, docs = (np.array([b[i] for b in block], np.int64) for i in (0, 1))
             offsets = np.array([b[2] for b in block]) - np.append(0, ends[:-1])
-            later = in_later(rolling(text, places, length), docs[of])
+            later = np.zeros(len(places), bool)
+            later[in_earlier(text, places, docs[of], rolling(text, places, length), length)] = True
             first, sizes = stretches(places[later], of[later], length)
             at, by = places[later][first], of[later][first]
             yield spans.places(keys[by], at + offsets[by], sizes, groups).assign(ranks=None, seeds=None, texts=None)

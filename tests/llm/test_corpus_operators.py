@@ -53,6 +53,16 @@ def test_later_copies(docs, texts):
         assert (got[k].n_removed, bytes(got[k].kept)) == (len(gone), bytes(c for i, c in enumerate(data) if i not in gone))
 
 
+def test_previous_factors():
+    rng = np.random.default_rng(2)
+    data = rng.integers(0, 2, 400, np.uint8)
+    starts, docs = np.arange(380), rng.integers(0, 9, 380)
+    got = suffixes.previous_factors(data, starts, docs, 12)
+    for i in starts:
+        common = [next((k for k in range(12) if data[i + k] != data[j + k]), 12) for j in starts[docs < docs[i]]]
+        assert got[i] == max(common, default=0)
+
+
 def test_rows_that_share_an_id_lose_only_their_own_text(spark):
     shared, clean = passage(1, 60), [passage(i, 90) for i in (2, 3, 4)]
     rows = [(1, shared), (None, f"{shared} {clean[0]}"), (None, clean[1]), (5, f"{shared} {clean[0][:40]}"), (5, clean[2])]
