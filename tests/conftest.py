@@ -13,8 +13,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from shelfwise.session import build_session  # noqa: E402
-from shelfwise.sources.tables import SCHEMAS  # noqa: E402
+from shelfwise.session import build_session
+from shelfwise.sources.tables import SCHEMAS
 
 
 def data_dir(name: str) -> str:

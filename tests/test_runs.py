@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from conftest import catalog_row, data_dir
 from shelfwise.operators import quality as QO
 from shelfwise.plans import enrich, ingest, quality, quantity, web
-from shelfwise.sources.sink import write_and_read
 from shelfwise.sources.tables import Tables
 
 
