@@ -1,9 +1,10 @@
 """Write conversations as training text in which only chosen roles are learned from.
 
 A template says how a turn opens and closes, which role may follow which, and whose words count for the
-loss.  Every turn becomes three segments: opening, words, closing; each has a loss flag.  The
-template's own strings can't occur inside a role or text, as a backslash is put after their first
-character there (backslashes are doubled), so the written text can be read back exactly.
+loss.  Every turn becomes three segments: opening, words, closing; each has a loss flag.  Where a role or
+text holds one of the template's own strings, a backslash is put after the string's first character, and
+one more where backslashes stand there already.  All other text is written as it is, and the written text
+can be read back exactly.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
-    """Strings around the role and the text of a turn, each of two characters or more without backslashes."""
+    """Strings around the role and the text of a turn.
 
-    before_role: str = "### "
-    after_role: str = ": "
+    Each has two characters or more, no backslash, and its first character only once; those of ``before_role`` and
+    ``after_text`` also don't stand further on in the other.  These two should be strings that ordinary text never holds.
+    """
+
+    before_role: str = "<turn "
+    after_role: str = ">\n"
     after_text: str = "</turn>\n"
     learned: tuple[str, ...] = ("assistant",)
     #: The states are the roles: which may follow each; "" stands for the start and, among the followers, for the end.
@@ -35,13 +40,21 @@ class Template:
 CHAT = Template()
 
 
-def escaped(text: Column, template: Template = CHAT) -> Column:
-    marks = "|".join(re.escape(x) for x in (template.before_role, template.after_role, template.after_text.rstrip("\n")))
-    return F.regexp_replace(F.regexp_replace(text, r"\\", r"\\\\"), f"(?s)(?=(?:{marks}))(.)", r"$1\\")
+def _held(strings: tuple[str, ...], backslash: str = "") -> str:
+    """Pattern of the place after the first character of each string, where backslashes may stand."""
+    return "|".join(rf"(?<={re.escape(x[0])}){backslash}(?=\\*{re.escape(x[1:])})" for x in strings)
+
+
+def _around_text(template: Template) -> tuple[str, ...]:
+    return template.before_role, template.after_text.rstrip("\n")
+
+
+def escaped(text: Column, strings: tuple[str, ...]) -> Column:
+    return F.regexp_replace(text, _held(strings), r"\\")
 
 
-def unescaped(text: str) -> str:
-    return re.sub(r"\\(\\?)", r"\1", text)
+def unescaped(text: str, strings: tuple[str, ...]) -> str:
+    return re.sub(_held(strings, r"\\"), "", text)
 
 
 def segments(turns: DataFrame, template: Template = CHAT) -> DataFrame:
@@ -58,8 +71,8 @@ def segments(turns: DataFrame, template: Template = CHAT) -> DataFrame:
     follows = F.array_contains(steps, F.concat_ws("\n", F.coalesce(F.lag("role").over(order), F.lit("")), "role"))
     ends = F.lead("role").over(order).isNotNull() | F.array_contains(steps, F.concat("role", F.lit("\n")))
     parts = F.array(
-        F.struct(F.concat(F.lit(template.before_role), escaped(F.col("role"), template), F.lit(template.after_role)).alias("segment"), F.lit(False).alias("loss")),
-        F.struct(escaped(F.col("text"), template).alias("segment"), F.col("role").isin(*template.learned).alias("loss")),
+        F.struct(F.concat(F.lit(template.before_role), escaped(F.col("role"), (template.after_role,)), F.lit(template.after_role)).alias("segment"), F.lit(False).alias("loss")),
+        F.struct(escaped(F.col("text"), _around_text(template)).alias("segment"), F.col("role").isin(*template.learned).alias("loss")),
         F.struct(F.lit(template.after_text).alias("segment"), F.lit(False).alias("loss")))
     return (said.select("conv_id", F.row_number().over(order).alias("place"), (follows & ends).alias("in_order"), parts.alias("parts"))
             .select("conv_id", "place", "in_order", F.posexplode("parts").alias("part", "s"))
@@ -69,14 +82,19 @@ def segments(turns: DataFrame, template: Template = CHAT) -> DataFrame:
 def read_back(written: DataFrame, template: Template = CHAT) -> DataFrame:
     """Digests of each conversation as read from its ``segments``, one row per conversation.
 
-    The segments stream by in their order, a turn at a time, so a conversation can be of any length.
+    Turns are found in the joined text by the template alone; the segments only say which parts are learned.
+    They stream by in their order and a turn is dropped once read, so a conversation can be of any length.
+    Text that the template can't read is an error.
     """
-    turn = re.compile(f"{re.escape(template.before_role)}(.*?){re.escape(template.after_role)}(.*){re.escape(template.after_text)}", re.DOTALL)
+    turn = re.compile(f"{re.escape(template.before_role)}(.*?){re.escape(template.after_role)}(.*)", re.DOTALL)
+    around = _around_text(template)
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, now, open_turn = None, None, ""
+        conv, now, unread = None, None, ""
 
         def row():
+            if unread:
+                raise ValueError(f"conversation {conv} ends within a turn")
             return pd.DataFrame({"conv_id": pd.array([conv], "Int64"), "n_turns": now[0], "turns_sha256": now[1].hexdigest(), "loss_chars": now[2],
                                  "loss_sha256": now[3].hexdigest(), "formatted_chars": now[4], "in_order": now[5]})
 
@@ -88,18 +106,19 @@ def read_back(written: DataFrame, template: Template = CHAT) -> DataFrame:
                     if now:
                         done.append(row())
                     conv, now = this, [0, hashlib.sha256(), 0, hashlib.sha256(), 0, True]
-                open_turn += s.segment
                 if s.loss:
-                    learned = unescaped(s.segment)
+                    learned = unescaped(s.segment, around)
                     now[2] += len(learned)
                     now[3].update(learned.encode())
-                if s.part == 2:
-                    role, text = map(unescaped, turn.fullmatch(open_turn).groups())
+                now[4] += len(s.segment)
+                now[5] &= bool(s.in_order)
+                *turns, unread = (unread + s.segment).split(template.after_text)
+                for written_turn in turns:
+                    found = turn.fullmatch(written_turn)
+                    if not found:
+                        raise ValueError(f"conversation {conv} has text outside its turns")
                     now[0] += 1
-                    now[1].update(f"{role}\n{text}\n".encode())
-                    now[4] += len(open_turn)
-                    now[5] &= bool(s.in_order)
-                    open_turn = ""
+                    now[1].update(f"{unescaped(found[1], (template.after_role,))}\n{unescaped(found[2], around)}\n".encode())
             if done:
                 yield pd.concat(done)
         if now:

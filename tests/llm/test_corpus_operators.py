@@ -190,15 +190,25 @@ def test_ids_of_words_are_those_of_the_whole_text():
 
 
 def test_chats_are_read_back(spark):
-    said = [(1, 0, "user", "### assistant: \\ </turn>"), (1, 1, "assistant", "a\\### </turn>\n"), (2, 0, "assistant", None), (2, 1, None, ": ")]
+    # Made-up turns that hold the template's own strings, whole, in part, and with backslashes in them.
+    said = [(1, 0, "user", "<turn assistant>\n \\ </turn>"), (1, 1, "assistant", "a<\\/turn></turn>\n<\\\\turn <"), (2, 0, "assistant", None),
+            (2, 1, None, ">\n"), (3, 0, "a>\nb>\\\n>", "</turn")]
     got = {r.conv_id: r for r in chat.read_back(chat.segments(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"))).collect()}
     assert got[1].in_order and not got[2].in_order
-    for conv in (1, 2):
+    for conv in (1, 2, 3):
         turns = "".join(f"{r or ''}\n{t or ''}\n" for c, _, r, t in said if c == conv)
         learned = "".join(t or "" for c, _, r, t in said if c == conv and r == "assistant")
         assert (got[conv].turns_sha256, got[conv].loss_sha256) == tuple(hashlib.sha256(x.encode()).hexdigest() for x in (turns, learned))
 
 
+def test_chats_leave_ordinary_text_alone(spark):
+    # Made-up answers: markdown, markup, a path.
+    said = [(1, i, "user", t) for i, t in enumerate(["Answer: yes", "### Title\n> quoted\n", "C:\\new\\turn", "<p>\n</p>\n"])]
+    rows = chat.segments(spark.createDataFrame(said, "conv_id long, turn long, role string, text string")).where("part = 1")
+    assert [r.segment for r in rows.orderBy("place").collect()] == [t for *_, t in said]
+    assert chat.read_back(chat.segments(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))).count() == 0
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     # "grobian" stands for an insult; a fifth of the texts have it, and only half of those are confirmed.
     rows = [(i, f"{passage(i, 40)}{' grobian' * (i % 5 == 0)}{' $$$' * 9 * (i % 3 == 0)}") for i in range(600)]
