@@ -8,12 +8,15 @@ compared, by a bit-parallel edit distance.  Case and white space are ignored on
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.common import stored
+
 #: Errors allowed for each character of an item.
 ERROR_RATE = 0.05
 #: Characters of test items that are looked up in one pass, to bound what each task holds.
@@ -88,11 +91,12 @@ class Finder:
         return sorted((i, errors) for item, errors in found.items() for i in self._ids[item])
 
 
-def items_found(spark: SparkSession, text: Column, items: DataFrame, rate: float = ERROR_RATE) -> Column:
-    """Array of (item_id, errors) for the ``items`` (item_id, text) that occur in each whole text.
+def item_passes(spark: SparkSession, text: Column, items: DataFrame, rate: float = ERROR_RATE, pass_chars: int = PASS_CHARS) -> list[Column]:
+    """Arrays of (item_id, errors) for the ``items`` (item_id, text) that occur in each whole text, one array for each pass.
 
-    The items are sent to the tasks in passes of bounded size.  Null and empty texts hold no items; an
-    item without an id or text is left out; items with the same text are all reported.
+    A pass looks for items of about ``pass_chars`` characters.  Evaluate each in tasks of its own, so that no task holds the
+    items of two.  Null and empty texts hold no items; an item without an id or text is left out; items with
+    the same text are all reported.  There is always one pass, even without items.
     """
     def look_up(part: list[tuple[int, str]]) -> Column:
         shared = spark.sparkContext.broadcast(part)
@@ -103,12 +107,30 @@ def items_found(spark: SparkSession, text: Column, items: DataFrame, rate: float
             for texts in batches:
                 yield pd.Series([[{"item_id": i, "errors": e} for i, e in finder.find(t)] for t in texts], dtype=object)
 
-        return found(text)
+        # The result never varies, but Spark would search texts again for each filter on it that it moves down.
+        return found.asNondeterministic()(text)
 
     passes, part, held = [], [], 0
     for row in items.where("item_id is not null and text is not null").select("item_id", "text").distinct().toLocalIterator():
         part.append((row.item_id, row.text))
         held += len(row.text)
-        if held >= PASS_CHARS:
+        if held >= pass_chars:
             passes, part, held = [*passes, look_up(part)], [], 0
-    return F.concat(*passes, look_up(part))
+    return [*passes, look_up(part)] if part or not passes else passes
+
+
+def leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, pass_chars: int = PASS_CHARS) -> DataFrame:
+    """(doc_id, item_id, errors) for each of the ``items`` (item_id, text) in each of ``docs`` (doc_id, text).
+
+    Repeated documents are all reported.
+    """
+    found = [docs.select("doc_id", found.alias("found")).select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.errors")
+             for found in item_passes(docs.sparkSession, F.col("text"), items, rate, pass_chars)]
+    return reduce(DataFrame.unionAll, found)
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE, pass_chars: int = PASS_CHARS) -> DataFrame:
+    """The ``docs`` (text and any other columns) that hold none of the ``items``; null and empty texts stay."""
+    for i, found in enumerate(item_passes(docs.sparkSession, F.col("text"), items, rate, pass_chars)):
+        docs = (stored(docs.sparkSession, docs, "clean") if i else docs).where(F.size(found) == 0)
+    return docs

@@ -59,9 +59,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document and test item found in it; documents without any test item have no row."""
-    found = decontamination.items_found(spark, F.col("text"), read(spark, tables_dir, "benchmark"))
-    return (read(spark, tables_dir, "documents").select("doc_id", found.alias("found"))
-            .select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.errors"))
+    return decontamination.leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,13 +151,24 @@ def test_edit_distance_matches_a_table():
         assert decontamination.errors_in(item, text, len(item)) == min(row)
 
 
-def test_leaks_are_found_with_errors(spark):
+@pytest.mark.parametrize("pass_chars", [4_000_000, 300])  # the second takes several passes
+def test_leaks_are_found_with_errors(spark, pass_chars):
     items = [passage(i, 30) for i in range(5)]
     changed = items[1].replace("word", "w0rd", 4).upper()
-    docs = spark.createDataFrame([(f"x {items[0]} y",), (changed,), (passage(77, 300),), (None,), ("",)], "text string")
+    texts = [f"x {items[0]} y {items[4]}", changed, passage(77, 300), None, ""]
+    docs = spark.createDataFrame([*enumerate(texts), (None, items[2])], "doc_id long, text string")
     table = spark.createDataFrame([*enumerate(items), (8, None), (9, " "), (None, "word")], "item_id long, text string")
-    got = docs.select(decontamination.items_found(spark, F.col("text"), table).alias("f")).collect()
-    assert [[tuple(x) for x in r.f] for r in got] == [[(0, 0)], [(1, 4)], [], [], []]
+    got = decontamination.leaks(docs, table, pass_chars=pass_chars)
+    assert {tuple(r) for r in got.collect()} == {(0, 0, 0), (0, 4, 0), (1, 1, 4), (None, 2, 0)} and got.count() == 4
+    clean = decontamination.without_leaks(docs, table, pass_chars=pass_chars)
+    assert sorted(r.doc_id for r in clean.collect()) == [2, 3, 4]
+    assert decontamination.leaks(docs, table.limit(0)).count() == decontamination.leaks(docs.limit(0), table).count() == 0
+
+
+def test_texts_are_searched_once(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = decontamination.leaks(docs, docs.withColumnRenamed("doc_id", "item_id"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_packed_ids_are_read_back():
