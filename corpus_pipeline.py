@@ -35,8 +35,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = decontamination.items_found(spark, F.col("text"), jobs.read(spark, tables_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    return decontamination.without_leaks(docs, jobs.read(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
