@@ -119,13 +119,14 @@ def fit_on_tables(docs: DataFrame, labels: DataFrame, learn: Column, max_toxic:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic), both limited to ids for which ``learn`` holds.
 
     At most ``max_toxic`` confirmed texts and about ``max_unlabelled`` others are drawn, by a hash of
-    their id.  The class prior is the toxic share among the labels of those ids, taken a fifth lower:
-    too high a prior makes toxic texts harmless, while one of over half the true share sorts them right.
+    their id; rows that share an id are drawn together.  The class prior is the toxic share among the labels of
+    those ids, with one label of each kind added so that it is never 0 or 1, taken a fifth lower: too high a prior
+    makes toxic texts harmless, while one of over half the true share sorts them right.
     """
     draw = F.xxhash64("doc_id")
     labels = labels.where(learn & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     counts = labels.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    prior = min(max(0.8 * (counts.toxic or 0) / max(counts.n, 1), 0.001), 0.5)
+    prior = 0.8 * ((counts.toxic or 0) + 1) / (counts.n + 2)
     # The ids are at most max_toxic rows of 8 bytes, so they can be sent to every task.
     confirmed = F.broadcast(labels.where("toxic = 1").select("doc_id").distinct().orderBy(draw).limit(max_toxic)
                             .select("doc_id", F.lit(True).alias("confirmed")))
