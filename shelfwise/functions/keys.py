@@ -40,3 +40,24 @@ def normalize_key(col: Column) -> Column:
     plain = F.regexp_replace(s, r"\.0$", "")
     key = F.when(s.rlike(_EXPONENT) & s.rlike(r"^[+-]?\.?\d"), _integer(s)).otherwise(plain)
     return F.when(key == "", F.lit(None).cast("string")).otherwise(key)
+
+
+def shown_digits(col: Column) -> Column:
+    """How many digits of its integer a barcode typed in exponent form shows; null for other forms.
+
+    ``3.0123E12`` shows 5 of 13 digits.  Leading zeros don't count.
+    """
+    s = strip_ws(col)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(s, _EXPONENT, 2), F.regexp_extract(s, _EXPONENT, 3)), "^0+", "")
+    return F.when(s.rlike(_EXPONENT), F.length(digits))
+
+
+def barcode_of(key: Column) -> Column:
+    """The 13-digit barcode that a key stands for once leading zeros are restored; null if its check digit is wrong.
+
+    The digits, weighted 1, 3, 1, 3 and so on, must add up to a multiple of 10, and not all be zero.
+    """
+    code = F.when(key.rlike(r"\A[0-9]{1,13}\z"), F.lpad(key, 13, "0"))
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(13)), F.lit(0),
+                        lambda so_far, i: so_far + F.substring(code, i, F.lit(1)).try_cast("int") * F.when(i % 2 == 0, 3).otherwise(1))
+    return F.when((total % 10 == 0) & (code != "0" * 13), code)

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import strip_ws
 from shelfwise.operators import brands as B
+from shelfwise.operators import fetching
 from shelfwise.operators import web as W
 from shelfwise.operators.joins import likely_among
+from shelfwise.operators.lookup import lookup_fill
 from shelfwise.session import work_path
 from shelfwise.sources import pages as P
+from shelfwise.sources.responses import answered_keys, product_records
 from shelfwise.sources.responses import search_hits as hits_op
 from shelfwise.sources.sink import write_and_read
 from shelfwise.plans.sql_fragments import key, strip, web_missing
@@ -266,3 +269,20 @@ def resolution_memory(spark: SparkSession, tables_dir: str, results_dir: str | N
     earlier = t.prior_resolutions.select("ean", F.lit(False).alias("added"))
     return (results_table(spark, results_dir).read().join(earlier, "ean", "left")
             .select("ean", "resolved_at", "brand", "designation", F.coalesce("added", F.lit(True)).alias("added")))
+
+
+def fetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Barcodes to look up or search and pages to fetch before the next run, with the lines that wait for each.
+
+    ``kind`` is ``lookup``, ``search`` or ``page``.  Barcodes that an earlier run resolved need no search.
+    """
+    t = Tables(spark, tables_dir)
+    # Stored before it is filtered: Spark would repeat the whole fill in each filter that it moves down.
+    filled = write_and_read(lookup_fill(t.catalog_rows.select("row_id", "ean", "designation", "brand"), product_records(t.product_responses))
+                            .select("row_id", "ean", "designation", "brand"), work_path(spark, "looked_up_lines", unique=True))
+    pending = W.pending_keys(W.web_candidates(filled)).join(t.prior_resolutions, "ean", "left_anti").select("ean", "pending_rows")
+    pending = write_and_read(pending, work_path(spark, "waiting_barcodes", unique=True))
+    fetched = P.usable_pages(t.crawled_pages).select("url")
+    return (fetching.to_look_up(t.catalog_rows, answered_keys(t.product_responses))
+            .unionByName(fetching.to_search(pending, W.searched_keys(t.search_responses)))
+            .unionByName(fetching.to_fetch(pending, _hit_urls(t), resolved_brands(t, pending), fetched)))

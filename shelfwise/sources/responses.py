@@ -17,18 +17,35 @@ from pyspark.sql import types as T
 from shelfwise.functions.text import storable, strip_ws
 
 
-def _parsed(body: str | None) -> dict:
-    """The object that a body holds; empty for other values and anything that is not valid JSON."""
+def _value(body: str | None):
+    """What a body holds; ``ValueError`` or ``RecursionError`` for anything that is not valid JSON."""
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
+    return json.loads(body or "", parse_constant=refuse)
+
+
+def _parsed(body: str | None) -> dict:
+    """The object that a body holds; empty for other values and anything that is not valid JSON."""
     try:
-        value = json.loads(body or "", parse_constant=refuse)
+        value = _value(body)
     except (ValueError, RecursionError):
         return {}
     return value if isinstance(value, dict) else {}
 
 
+@F.pandas_udf(T.BooleanType())
+def _readable(bodies: pd.Series) -> pd.Series:
+    def readable(body: str | None) -> bool:
+        try:
+            _value(body)
+        except (ValueError, RecursionError):
+            return False
+        return True
+
+    return bodies.map(readable).astype(bool)
+
+
 def _text(value) -> str | None:
     return storable(value) if isinstance(value, str) else None
 
@@ -75,6 +92,12 @@ def product_records(responses: DataFrame) -> DataFrame:
     return latest.select("ean", _product("body").alias("p")).select("ean", "p.*")
 
 
+def answered_keys(responses: DataFrame) -> DataFrame:
+    """Barcodes whose latest response is valid JSON, whatever it says."""
+    latest = latest_per_key(responses.select(strip_ws(F.col("ean")).alias("ean"), "fetched_at", "body"), "ean")
+    return latest.where(_readable("body")).select("ean")
+
+
 def clamp_num(num: int) -> int:
     """Number of result links considered per search, clamped to 1..10."""
     return min(max(int(num), 1), 10)

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 from conftest import catalog_row
-from shelfwise.plans import classify, ingest, quality, quantity, web
+from shelfwise.plans import barcodes, classify, ingest, quality, quantity, web
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -48,3 +48,35 @@ def test_pack_size_counters(spark, tables):
     folder = tables(catalog_rows=[catalog_row(1, designation="Miel 500 g"), catalog_row(2, designation="Miel 500 g", quantity="?"),
                                   catalog_row(3, designation="Miel 2x20cl", quantity=" "), catalog_row(4, designation="Miel")])
     assert rows(quantity.quantity_stage_stats(spark, folder)) == [(4, 2)]
+
+
+def test_damaged_barcodes_are_restored(spark, tables):
+    typed = {1: "3012345678902", 2: "3.01234567890E12", 3: "3.0123E12", 4: "12345670", 5: "12345670.0", 6: "12345671", 7: None, 8: "0", 9: "5.0E12",
+             10: "4999999999999", 11: "3.012345678902E12", 12: "1E200", 13: "+3.01234568E12", 14: "2.00000000002E12", 15: "12345678901234"}
+    folder = tables(catalog_rows=[catalog_row(i, ean) for i, ean in typed.items()],
+                    product_responses=[(" 3012399999992 ", T0, None), ("2000000000015", T0, None)], search_responses=[("3012345678902", T0, 200, None)])
+    got = {r.row_id: (r.key, r.barcode, r.state) for r in barcodes.repair_barcodes(spark, folder).collect()}
+    whole = "3012345678902"
+    assert got == {
+        1: (whole, whole, "intact"), 2: ("3012345678900", whole, "restored"), 3: ("3012300000000", whole, "restored"),
+        4: ("12345670", "0000012345670", "restored"), 5: ("12345670", "0000012345670", "restored"), 6: ("12345671", None, "invalid"),
+        7: (None, None, "missing"), 8: ("0", None, "invalid"), 9: ("5000000000000", "4999999999999", "restored"),
+        10: ("4999999999999", "4999999999999", "intact"), 11: (whole, whole, "intact"), 12: ("1" + "0" * 200, None, "invalid"),
+        13: ("3012345680000", whole, "restored"), 14: ("2000000000020", "2000000000015", "restored"), 15: ("12345678901234", None, "invalid")}
+
+
+def test_what_is_still_to_fetch(spark, tables):
+    def hits(*links):
+        return json.dumps({"items": [{"link": x} for x in links]})
+
+    page = '<meta name="brand" content="Val">'
+    named = json.dumps({"status": 1, "product": {"product_name": "Miel", "brands": "Lulu"}})
+    folder = tables(
+        catalog_rows=[catalog_row(i, ean, "inconnu", "non cree") for i, ean in enumerate(["1", "1.0", "2", "3", "4", "5", "6", None])] + [catalog_row(9, "7", "Sel", "Val")],
+        product_responses=[("1", T0, "{"), ("2", T0, '{"status": 0}'), ("3", T0, named), ("4", T0, "[]"), ("5", T0, None), ("6", T0, "NaN")],
+        search_responses=[("1", T0, 200, hits("https://a.fr/1", "//b.fr", "https://c.fr")), ("2", T0, 200, hits("HTTP://x.fr", "HTTP://x.fr", "/none")),
+                          ("4", T0, 500, None), ("5", T0, 200, hits("//b.fr", "mailto:a@b.fr", "https://:80/"))],
+        crawled_pages=[("https://a.fr/1", T0, 404, page), ("https://b.fr", T0, 200, page), ("https://c.fr", T0, 500, None)],
+        prior_resolutions=[("6", T0, None, None)])
+    assert rows(web.fetch_list(spark, folder)) == sorted([
+        ("lookup", "1", 2), ("lookup", "5", 1), ("lookup", "6", 1), ("search", "4", 1), ("page", "https://a.fr/1", 2), ("page", "HTTP://x.fr", 1)], key=str)

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from shelfwise.plans import classify, ingest, lookup, quality, quantity, web
+from shelfwise.plans import barcodes, classify, ingest, lookup, quality, quantity, web
 
 TABLES = ["catalog_rows", "sheet_headers", "category_codes", "labelled_products", "product_responses",
           "search_responses", "crawled_pages", "prior_resolutions"]
@@ -20,6 +20,7 @@ CASES = {
     "fold_text": (quality.fold_text, quality.FOLDED_TEXT_SQL),
     "title_case": (quality.title_case, quality.TITLE_CASED_SQL),
     "normalize_keys": (quality.normalize_keys, quality.BARCODE_KEYS_SQL),
+    "repair_barcodes": (barcodes.repair_barcodes, barcodes.REPAIRED_BARCODES_SQL),
     "decode_categories": (quality.decode_categories, quality.DECODED_CATEGORIES_SQL),
     "canonicalize_missing": (quality.canonicalize_missing, quality.CANONICAL_CELLS_SQL),
     "flag_empty_cells": (quality.flag_empty_cells, quality.EMPTY_FLAGS_SQL),
