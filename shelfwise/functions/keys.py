@@ -13,18 +13,30 @@ LARGEST_EXPONENT = 308
 
 
 def _integer(s: Column) -> Column:
-    """Digits of the integer that a number in exponent form denotes; null for others and beyond ``LARGEST_EXPONENT``."""
-    sign, whole, decimals, way, power = (F.regexp_extract(s, _EXPONENT, i) for i in range(1, 6))
-    decimals = F.regexp_replace(decimals, "0+$", "")
-    digits = F.concat(whole, decimals)
-    power = F.when(power == "", 0).when(F.length(power) < 10, power.try_cast("int")).otherwise(10**9)
-    shift = F.when(way == "-", -power).otherwise(power) - F.length(decimals)
-    kept = F.greatest(F.length(digits) + shift, F.lit(0))
-    moved = (F.when(digits.rlike("^0*$"), "0").when((way != "-") & (power > LARGEST_EXPONENT), F.lit(None))
-             .when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), F.least(shift, F.lit(LARGEST_EXPONENT)))))
-             .when(F.substring(digits, kept + 1, F.length(digits)).rlike("^0*$"), F.substring(digits, F.lit(1), kept)))
-    plain = F.regexp_replace(moved, "^0+", "")
-    return F.when(plain == "", "0").when(sign != "-", plain)
+    """Digits of the integer that a number in exponent form denotes; null for others and beyond ``LARGEST_EXPONENT``.
+
+    The parts are bound to a name by ``transform``: written out wherever they are used, they would make more code
+    than Spark can compile.
+    """
+    parts = F.struct(*[F.regexp_extract(s, _EXPONENT, i).alias(name) for i, name in enumerate(("sign", "whole", "decimals", "way", "power"), 1)])
+
+    def numbers(p: Column) -> Column:
+        decimals = F.regexp_replace(p["decimals"], "0+$", "")
+        power = F.when(p["power"] == "", 0).when(F.length(p["power"]) < 10, p["power"].try_cast("int")).otherwise(10**9)
+        return F.struct(p["sign"].alias("sign"), F.concat(p["whole"], decimals).alias("digits"),
+                        ((p["way"] != "-") & (power > LARGEST_EXPONENT)).alias("beyond"),
+                        (F.when(p["way"] == "-", -power).otherwise(power) - F.length(decimals)).alias("shift"))
+
+    def moved(n: Column) -> Column:
+        digits, shift = n["digits"], n["shift"]
+        kept = F.greatest(F.length(digits) + shift, F.lit(0))
+        whole = (F.when(digits.rlike("^0*$"), "0").when(n["beyond"], F.lit(None))
+                 .when(shift >= 0, F.concat(digits, F.repeat(F.lit("0"), F.least(shift, F.lit(LARGEST_EXPONENT)))))
+                 .when(F.substring(digits, kept + 1, F.length(digits)).rlike("^0*$"), F.substring(digits, F.lit(1), kept)))
+        plain = F.regexp_replace(whole, "^0+", "")
+        return F.when(plain == "", "0").when(n["sign"] != "-", plain)
+
+    return F.transform(F.transform(F.array(parts), numbers), moved)[0]
 
 
 def normalize_key(col: Column) -> Column:
