@@ -199,3 +199,36 @@ def test_vector_store_encodes_each_text_once(spark, tables, tmp_path, length_and
     other = vector_store(spark, folder, name="trigrams", store_dir=out).collect()
     assert {(r.encoder, r.designation) for r in other} == {("trigrams", d) for d in first} and {len(r.features) for r in other} == {256}
     assert vector_store(spark, folder, C.batch_encoder(fails), "tiny", out).count() == 4
+
+
+def test_training_takes_few_jobs_and_finds_the_weights(spark):
+    """A job per optimiser step would send far too much to the driver once there are many labels and tasks."""
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+
+    words = ["pommes", "poires", "lait", "beurre", "savon", "lessive"]
+    rows = spark.createDataFrame([(f"{w} {i % 7} kg", "ab"[k % 2], "abc"[k % 3], w) for k, w in enumerate(words) for i in range(60)],
+                                 "designation string, family string, subfamily string, segment string")
+    before = last_job()
+    model = C.train_models(rows, tasks=3)
+    assert last_job() - before < 30
+    got = C.predict(model, rows).collect()
+    assert all((r.family_label, r.subfamily_label, r.segment_label) == (r.family, r.subfamily, r.segment) for r in got)
+
+
+def test_sparse_and_dense_vectors_train_alike(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from shelfwise.operators import softmax
+    vectors = [([0.0, 1.0, 0.0], 0), ([1.0, 0.0, 0.5], 1), ([0.0, 0.5, 1.0], 2), ([0.0, 0.0, 0.0], 1)] * 50
+    dense = spark.createDataFrame([(Vectors.dense(v), y) for v, y in vectors], ["features", "y"]).coalesce(1)
+    sparse = spark.createDataFrame([(Vectors.sparse(3, [(i, x) for i, x in enumerate(v) if x]), y) for v, y in vectors], ["features", "y"]).coalesce(1)
+    a, b = (softmax.fit(rows, ["y"], [3], 0.005, 1000)[0] for rows in (dense, sparse))
+    assert a == pytest.approx(b, abs=1e-3)
+    # At the least loss, its slope is zero.
+    x, y = np.array([[*v, 1] for v, _ in vectors]), np.eye(3)[[y for _, y in vectors]]
+    p = np.exp(x @ a) / np.exp(x @ a).sum(axis=1, keepdims=True)
+    assert np.abs(x.T @ (p - y) / len(x) + 0.005 * a * [[1], [1], [1], [0]]).max() < 2e-3
+    model = softmax.as_model(spark, a)
+    assert model.coefficientMatrix.toArray() == pytest.approx(a[:-1].T) and model.interceptVector.toArray() == pytest.approx(a[-1])
+    assert not model.isSet("lowerBoundsOnCoefficients")
