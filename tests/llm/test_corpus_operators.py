@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import chat, decontamination, jobs, mixing, packing, quality, similarity, sketches, suffixes, toxicity, windows
+from shelfwise.llm import chat, common, decontamination, jobs, mixing, packing, quality, similarity, sketches, suffixes, toxicity, windows
 
 WORDS = [f"word{i}" for i in range(400)]
 DOCS = "doc_id long, text string, key string, size string"
@@ -53,6 +53,16 @@ def test_later_copies(docs, texts):
         assert (got[k].n_removed, bytes(got[k].kept)) == (len(gone), bytes(c for i, c in enumerate(data) if i not in gone))
 
 
+def test_copies_of_texts_are_stored_small(docs):
+    assert all(".zstd." in f for f in common.keyed(docs).inputFiles())
+
+
+def test_one_sort_orders_by_two_numbers():
+    first = np.array([1, 0, 1, 0, 2])
+    for second in ([5, -3, -5, 7, 0], [2**63 - 1, 4, -2**63, 3, 0]):  # the latter don't fit into one number with the first
+        assert suffixes.by_two(first, np.array(second)).tolist() == sorted(range(5), key=lambda i: (first[i], second[i]))
+
+
 def test_previous_factors():
     rng = np.random.default_rng(2)
     data = rng.integers(0, 2, 400, np.uint8)
