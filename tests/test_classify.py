@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -232,3 +233,12 @@ def test_sparse_and_dense_vectors_train_alike(spark):
     model = softmax.as_model(spark, a)
     assert model.coefficientMatrix.toArray() == pytest.approx(a[:-1].T) and model.interceptVector.toArray() == pytest.approx(a[-1])
     assert not model.isSet("lowerBoundsOnCoefficients")
+
+
+def test_models_read_only_the_weights_of_a_text(spark):
+    from shelfwise.operators import softmax
+    weights = np.zeros((101, 3), np.float32)
+    weights[:5] = np.arange(15).reshape(5, 3) - 7
+    found = softmax.as_model(spark, weights).coefficientMatrix
+    assert isinstance(found, DenseMatrix)
+    assert np.allclose(found.toArray().T, weights[:-1], atol=1e-12)
