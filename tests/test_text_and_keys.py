@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import normalize_key
 from shelfwise.functions.missing import report_empty
-from shelfwise.functions.text import fold_text, title_case
+from shelfwise.functions.text import fold_text, strip_ws, title_case
 from shelfwise.operators.headers import normalize_headers
 
 
@@ -62,3 +62,12 @@ def test_header_aliases_and_title_case(spark):
     got = {r.position: (r.column_name, r.recognized) for r in normalize_headers(headers).collect()}
     assert got == {1: ("Désignation", True), 2: ("EAN", True), 3: ("Sous-famille", True),
                    4: ("Prix Ttc", False), 5: ("Designation", False), 6: ("", False), 7: ("Code Barre", False)}
+
+
+def test_strip_all_white_space_without_patterns(spark):
+    """Most steps strip their cells, and a pattern would be tried at every character."""
+    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    texts = [f"{spaces}a{spaces}b{spaces}", spaces, "", "a\n", "\u200ba\u180e", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws(F.col("t")).alias("s"))
+    assert all(r.s == (r.t and r.t.strip()) for r in df.collect())
+    assert "regexp" not in df._jdf.queryExecution().toString()
