@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
+from shelfwise.operators.joins import join_known
 from shelfwise.plans import classify, ingest, lookup, quality, quantity, web
 
 JOBS = [
@@ -51,3 +54,21 @@ def test_pages_are_parsed_in_one_pass(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert len(re.findall(r"MapInPandas", plan)) == 1
     assert len(re.findall(r"ArrowEvalPython \[_resolve_relative", plan)) <= 1
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_lines_of_one_barcode_in_one_file_are_filled_by_many_tasks(spark, broadcast):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    lines = spark.range(0, 800, 1, 1).select(F.col("id").alias("row_id"), F.lit("3400000000005").alias("ean"),
+                                             F.lit("miel").alias("designation"), F.lit(None).cast("string").alias("brand"))
+    known = spark.createDataFrame([("3400000000005", "Val")], "ean string, found string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = [r["count"] for r in join_known(lines, known, F.col("brand").isNull()).where("found = 'Val'")
+                 .groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 800 and max(sizes) < 200
